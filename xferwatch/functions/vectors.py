@@ -1,0 +1,37 @@
+"""Feature-vector expressions, unrolled into plain arithmetic.
+
+Vectors here are short (one indicator per protocol, then size and duration), so
+each element is its own column expression.  Unrolled arithmetic stays inside
+whole-stage code generation, where higher-order array functions would not.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def squared_distance(xs: Sequence[Column], centre: Sequence[float]) -> Column:
+    """Sum of squared differences between columns and a constant centre."""
+    if len(xs) != len(centre):
+        raise ValueError(f"dimension mismatch: {len(xs)} columns, centre of {len(centre)}")
+    total = None
+    for x, c in zip(xs, centre):
+        d = x - F.lit(float(c))
+        term = d * d
+        total = term if total is None else total + term
+    return total if total is not None else F.lit(0.0)
+
+
+def euclidean(xs: Sequence[Column], centre: Sequence[float]) -> Column:
+    """Euclidean distance between columns and a constant centre."""
+    return F.sqrt(squared_distance(xs, centre))
+
+
+def array_distance(a: Column, b: Column) -> Column:
+    """Euclidean distance between two array columns of equal length."""
+    return F.sqrt(
+        F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, t: acc + t)
+    )
