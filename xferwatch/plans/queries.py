@@ -9,12 +9,20 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import rollups
-from ..settings import use_utc
+from ..functions.percentiles import approx_percentiles
+from ..functions.timefmt import day_label, time_bucket, time_label
+from ..operators import features, model_reports, rollups, scoring
+from ..settings import ANOMALY_PERCENT, THRESHOLD_PERCENTS, use_utc
+from ..sources import cursor
+from ..sources.model_store import ScoringModel, inline_model, read_model_tables
+from ..sources.model_store import cluster_thresholds as cluster_thresholds_of
 from ..sources.tables import table
-from ..sources.transfer_log import earliest_insert
+from ..sources.transfer_log import earliest_insert, in_range, non_null, outbound, scorable
 
 
 def _log(spark: SparkSession, tables: str, name: str = "transfer_log") -> DataFrame:
@@ -78,3 +86,215 @@ def approx_duration_percentiles_per_hour(spark: SparkSession, tables: str) -> Da
 def earliest_insert_time(spark: SparkSession, tables: str) -> DataFrame:
     """Earliest insert time over all rows: where a first incremental run starts."""
     return earliest_insert(_log(spark, tables))
+
+
+# Features and the stored model ---------------------------------------------
+
+# End of the training window of the stored model (exclusive), UTC.
+TRAINING_END = dt.datetime(2026, 3, 22, tzinfo=dt.timezone.utc)
+
+
+def _model(spark: SparkSession, tables: str, percents=(ANOMALY_PERCENT,)) -> ScoringModel:
+    return inline_model(read_model_tables(spark, tables), percents)
+
+
+def _training_rows(spark: SparkSession, tables: str, end=TRAINING_END) -> DataFrame:
+    return in_range(scorable(_log(spark, tables)), None, end)
+
+
+def protocol_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct protocols of the training window, numbered in code-point order."""
+    return features.vocabulary_frame(spark, features.fit_vocabulary(_training_rows(spark, tables)))
+
+
+def feature_moments(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean and population deviation of each training feature: the scaler."""
+    train = _training_rows(spark, tables)
+    protocols = [p for p, _ in features.fit_vocabulary(train)]
+    return features.moments(train, protocols)
+
+
+def _distinct_scorable(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
+    base = ["transfer_id", "protocol", "file_size", "transfer_time", "inserted_at"]
+    wanted = base + [c for c in cols if c not in base]
+    return scorable(_log(spark, tables)).select(*wanted).dropDuplicates(["transfer_id"])
+
+
+def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw feature vector of every usable outbound transfer under the stored vocabulary."""
+    model = _model(spark, tables, ())
+    rows = _distinct_scorable(spark, tables)
+    return rows.select(
+        "transfer_id",
+        F.array(*features.raw_feature_columns(model.protocols)).alias("features"),
+        features.unknown_protocol(model.protocols).alias("unknown_protocol"),
+    )
+
+
+def standardized_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Standardised feature vector of every usable outbound transfer."""
+    model = _model(spark, tables, ())
+    rows = _distinct_scorable(spark, tables)
+    return rows.select("transfer_id", F.array(*scoring.standardized(model)).alias("z"))
+
+
+def nearest_centroid_assignment(spark: SparkSession, tables: str) -> DataFrame:
+    """Nearest stored centroid and the distance to it, per usable outbound transfer."""
+    model = _model(spark, tables, ())
+    rows = _distinct_scorable(spark, tables)
+    return scoring.assign(rows, model, keep=["transfer_id"]).select("transfer_id", "cluster", "distance")
+
+
+def unseen_protocol_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Outbound protocol values the stored vocabulary lacks: how often and when."""
+    model = _model(spark, tables, ())
+    rows = non_null(outbound(_log(spark, tables)), "protocol")
+    return (
+        rows.where(features.unknown_protocol(model.protocols))
+        .groupBy("protocol")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("inserted_at").alias("first_seen"),
+            F.max("inserted_at").alias("last_seen"),
+        )
+    )
+
+
+def cluster_distance_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and smallest, mean and largest stored training distance per cluster."""
+    m = read_model_tables(spark, tables)
+    stats = m.distances.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("distance").alias("min_distance"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+    return (
+        m.centroids.select("cluster")
+        .join(stats, "cluster", "left")
+        .select("cluster", F.coalesce("rows", F.lit(0)).alias("rows"), "min_distance", "mean_distance",
+                "max_distance")
+    )
+
+
+def cluster_thresholds(spark: SparkSession, tables: str) -> DataFrame:
+    """Type-6 p75..p100 of each cluster's stored training distances."""
+    t = cluster_thresholds_of(read_model_tables(spark, tables), THRESHOLD_PERCENTS)
+    return t.select("cluster", *[f"p{p}" for p in THRESHOLD_PERCENTS])
+
+
+def approx_cluster_thresholds(spark: SparkSession, tables: str) -> DataFrame:
+    """Sketch-based p99 of each cluster's stored distances, rank error <= n/10000."""
+    m = read_model_tables(spark, tables)
+    return approx_percentiles(m.distances, ["cluster"], "distance", [ANOMALY_PERCENT], prefix="p")
+
+
+def cluster_extremes(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten largest and ten smallest stored distances of each cluster, with its size."""
+    return model_reports.cluster_extremes(read_model_tables(spark, tables).distances, 10)
+
+
+def centroid_raw_units(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stored centroid in raw units, with its dominant protocol."""
+    return model_reports.centroid_raw_units(spark, _model(spark, tables, ()))
+
+
+def model_artifact_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Five consistency checks over the four stored model tables."""
+    return model_reports.artifact_checks(read_model_tables(spark, tables))
+
+
+# Scoring -------------------------------------------------------------------
+
+
+def _scored(spark: SparkSession, tables: str, *cols: str, percent: int = ANOMALY_PERCENT) -> DataFrame:
+    model = _model(spark, tables, (percent,))
+    rows = _distinct_scorable(spark, tables, *cols)
+    return scoring.score(rows, model, percent=percent)
+
+
+def scored_transfers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable outbound transfer with cluster, distance, threshold and verdict."""
+    return _scored(spark, tables).select(
+        "transfer_id", "inserted_at", "protocol", "cluster", "distance", "threshold", "is_anomaly",
+        "unknown_protocol",
+    )
+
+
+def time_slice_scoring(spark: SparkSession, tables: str,
+                       start=dt.datetime(2026, 3, 25, tzinfo=dt.timezone.utc),
+                       end=dt.datetime(2026, 3, 26, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Anomaly documents of the transfers inserted in ``[start, end)``."""
+    model = _model(spark, tables)
+    rows = in_range(scorable(_log(spark, tables)), start, end)
+    return scoring.anomaly_documents(scoring.score(rows, model))
+
+
+def scoring_batch_counts(spark: SparkSession, tables: str,
+                         end=dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Rows checked and anomalies found from the stored cursor to ``end``."""
+    model = _model(spark, tables)
+    start = cursor.read_cursor_table(table(spark, tables, "scan_cursor"))
+    rows = in_range(scorable(_log(spark, tables)), start, end)
+    counts = scoring.batch_counts(scoring.score(rows, model))
+    return counts.select(
+        F.lit(start).cast("timestamp").alias("slice_start"),
+        F.lit(end).cast("timestamp").alias("slice_end"),
+        "rows_checked", "anomalies", "unknown_protocols",
+    )
+
+
+def clustering_cost_and_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Sum of squared and mean distance of the training window to the stored centroids."""
+    model = _model(spark, tables, ())
+    assigned = scoring.assign(_training_rows(spark, tables), model, keep=[])
+    return assigned.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("distance") * F.col("distance")).alias("cost"),
+        F.avg("distance").alias("score"),
+    )
+
+
+def anomaly_counts_by_percentile(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomalies at each threshold percentile p75..p100, over distinct usable transfers."""
+    model = _model(spark, tables, THRESHOLD_PERCENTS)
+    assigned = scoring.assign(_distinct_scorable(spark, tables), model, keep=["transfer_id"])
+    flags = [
+        F.count_if(scoring.is_anomalous(F.col("distance"), scoring.threshold_of(F.col("_pos"), model, p))).alias(f"a{p}")
+        for p in THRESHOLD_PERCENTS
+    ]
+    one = assigned.agg(F.count(F.lit(1)).alias("scored"), *flags)
+    entries = F.array(*[
+        F.struct(F.lit(p).alias("p"), F.col(f"a{p}").alias("anomalies"), F.col("scored").alias("scored"))
+        for p in THRESHOLD_PERCENTS
+    ])
+    return one.select(F.inline(entries))
+
+
+def _rates(scored: DataFrame, bucket, by: str) -> DataFrame:
+    return (
+        scored.select(bucket.alias("bucket"), by, "is_anomaly")
+        .groupBy("bucket", by)
+        .agg(F.count(F.lit(1)).alias("scored"), F.count_if("is_anomaly").alias("anomalies"))
+        .withColumn("anomaly_rate", F.col("anomalies") / F.col("scored"))
+    )
+
+
+def anomalies_per_protocol_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Scored and anomalous transfers and the rate, per hour and protocol."""
+    return _rates(_scored(spark, tables), time_label(time_bucket("inserted_at", "hour")), "protocol")
+
+
+def anomalies_per_account_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Scored and anomalous transfers and the rate, per day and customer account."""
+    return _rates(_scored(spark, tables, "account"), day_label("inserted_at"), "account")
+
+
+def anomalies_per_api_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Scored and anomalous transfers and the rate, per day and API."""
+    return _rates(_scored(spark, tables, "api"), day_label("inserted_at"), "api")
+
+
+def top_distance_transfers_per_cluster(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten scored transfers farthest from their centre, per cluster."""
+    return model_reports.top_per_cluster(_scored(spark, tables), 10)
