@@ -48,14 +48,27 @@ def floor_rank_percentiles(
     """
     keys = list(keys)
     counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_copies"))
+    return floor_rank_from_counts(counted, keys, value, "_copies", percents, prefix)
+
+
+def floor_rank_from_counts(
+    counted: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    copies: str,
+    percents: Sequence[int] = (50, 90, 99),
+    prefix: str = "percentile",
+) -> DataFrame:
+    """Floor-rank percentiles from ``(keys, value, copies)`` rows, one per distinct value."""
+    keys = list(keys)
     group = Window.partitionBy(*_cols(keys))
     running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.select(
         *keys,
         value,
-        "_copies",
-        F.sum("_copies").over(running).alias("_upto"),
-        F.sum("_copies").over(group).alias("_n"),
+        F.col(copies).alias("_copies"),
+        F.sum(copies).over(running).alias("_upto"),
+        F.sum(copies).over(group).alias("_n"),
     )
     picks = []
     for p in percents:

@@ -117,8 +117,8 @@ def score(df: DataFrame, model: ScoringModel, keep: Sequence[str] | None = None,
     ).withColumn("is_anomaly", is_anomalous(F.col("distance"), F.col("threshold")))
 
 
-def anomaly_documents(scored: DataFrame) -> DataFrame:
-    """One document per distinct anomalous transfer.
+def anomaly_documents(scored: DataFrame, *extra: Column) -> DataFrame:
+    """One document per distinct anomalous transfer, plus any ``extra`` columns.
 
     Repeated rows of a transfer are exact copies and score the same, so the
     de-duplication runs after the anomaly filter, over the few anomalous rows.
@@ -131,6 +131,7 @@ def anomaly_documents(scored: DataFrame) -> DataFrame:
             F.col("file_size").alias("sizeoffile"),
             F.col("transfer_time").alias("timetotransfer"),
             time_label(time_bucket("inserted_at", "second")).alias("insertedat"),
+            *extra,
         )
         .dropDuplicates(["transfer_id"])
     )

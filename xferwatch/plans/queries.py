@@ -16,11 +16,23 @@ from pyspark.sql import functions as F
 
 from ..functions.percentiles import approx_percentiles
 from ..functions.timefmt import day_label, time_bucket, time_label
-from ..operators import features, model_reports, rollups, scoring
-from ..settings import ANOMALY_PERCENT, THRESHOLD_PERCENTS, use_utc
-from ..sources import cursor
-from ..sources.model_store import ScoringModel, inline_model, read_model_tables
+from ..operators import arrival, clustering, features, model_reports, rollups, scoring, split
+from ..settings import (
+    ANOMALY_PERCENT,
+    ASSIGN_ROUND_DIGITS,
+    KMEANS_RUNS,
+    LLOYD_ROUNDS,
+    THRESHOLD_PERCENTS,
+    K,
+    scratch_dir,
+    use_utc,
+)
+from ..sources import cursor, documents
+from ..sources.model_store import ModelTables, ScoringModel, inline_model, load_model, read_model_tables, save_model
 from ..sources.model_store import cluster_thresholds as cluster_thresholds_of
+from ..streaming import rollup_stream, scoring_stream
+from ..streaming.sources import read_log_stream
+from . import jobs
 from ..sources.tables import table
 from ..sources.transfer_log import earliest_insert, in_range, non_null, outbound, scorable
 
@@ -298,3 +310,290 @@ def anomalies_per_api_day(spark: SparkSession, tables: str) -> DataFrame:
 def top_distance_transfers_per_cluster(spark: SparkSession, tables: str) -> DataFrame:
     """The ten scored transfers farthest from their centre, per cluster."""
     return model_reports.top_per_cluster(_scored(spark, tables), 10)
+
+
+# Writing jobs, read back ---------------------------------------------------
+
+
+def rollup_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The three per-second rollup views of peak traffic, written as documents and read back."""
+    out = scratch_dir(spark, "rollup-documents")
+    jobs.rollup_documents_job(spark, _log(spark, tables, "spike_log"), out)
+    return jobs.read_rollup_documents(spark, out)
+
+
+def document_sink_write(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-second protocol volume of peak traffic as typed documents with stable ids."""
+    out = scratch_dir(spark, "document-sink")
+    view = rollups.protocol_volume(_log(spark, tables, "spike_log"), "second")
+    documents.write_documents(view, out, "protocolview", ["insertedat", "protocol"])
+    return documents.read_documents(spark, out, "protocolview", jobs.ROLLUP_FIELDS["protocolview"])
+
+
+def anomaly_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomaly documents of the whole log under the stored model, written and read back."""
+    out = scratch_dir(spark, "anomaly-scoring")
+    jobs.anomaly_scoring_job(spark, _log(spark, tables), read_model_tables(spark, tables), out)
+    return jobs.read_anomaly_documents(spark, out)
+
+
+def model_save_and_reload(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored model saved as one new version and loaded back, per cluster."""
+    root = scratch_dir(spark, "model-store")
+    version = save_model(spark, root, read_model_tables(spark, tables))
+    m = load_model(spark, root, version)
+    p = m.vocabulary.count()
+    hist = m.distances.groupBy("cluster").agg(F.count(F.lit(1)).alias("history_rows"))
+    return m.centroids.join(hist, "cluster", "left").select(
+        "cluster",
+        "centroid",
+        F.size("centroid").alias("dims"),
+        F.lit(p).cast("int").alias("vocabulary_size"),
+        F.coalesce("history_rows", F.lit(0)).alias("history_rows"),
+    )
+
+
+def threshold_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-cluster p99/p100 of the training window against the stored centroids.
+
+    The refreshed distance history is saved with the stored vocabulary, scaler
+    and centroids as a new model version.
+    """
+    stored = read_model_tables(spark, tables)
+    model = inline_model(stored, ())
+    assigned = scoring.assign(_training_rows(spark, tables), model, keep=[]).select("cluster", "distance")
+    history = assigned.checkpoint(eager=True)
+    refreshed = ModelTables(stored.vocabulary, stored.scaler, stored.centroids, history)
+    save_model(spark, scratch_dir(spark, "model-store"), refreshed)
+    t = cluster_thresholds_of(refreshed, (99, 100))
+    return t.select("cluster", F.col("n").alias("rows"), "p99", "p100")
+
+
+# Training ------------------------------------------------------------------
+
+
+def _fitted_summary(spark: SparkSession, fitted: clustering.FittedModel) -> DataFrame:
+    rows = fitted.summary.collect()
+    return spark.createDataFrame(
+        [(r.cluster, r.centroid, r.rows, r.p99) for r in rows],
+        "cluster int, centroid array<double>, rows bigint, p99 double",
+    )
+
+
+def deterministic_model_training(spark: SparkSession, tables: str) -> DataFrame:
+    """Reproducible model: sorted vocabulary, population scaler, 13 clusters, 3 Lloyd rounds."""
+    fitted = clustering.fit(_training_rows(spark, tables), k=K, method="lloyd", rounds=LLOYD_ROUNDS)
+    try:
+        save_model(spark, scratch_dir(spark, "model-store"), fitted.tables)
+        return _fitted_summary(spark, fitted)
+    finally:
+        fitted.release()
+
+
+def deterministic_train_and_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomalies from the training cut on, under the reproducible model trained before it."""
+    fitted = clustering.fit(_training_rows(spark, tables), k=K, method="lloyd", rounds=LLOYD_ROUNDS)
+    try:
+        model = inline_model(fitted.tables)
+    finally:
+        fitted.release()
+    rows = in_range(scorable(_log(spark, tables)), TRAINING_END, None)
+    return scoring.anomaly_documents(scoring.score(rows, model, round_digits=ASSIGN_ROUND_DIGITS))
+
+
+def deterministic_k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17)) -> DataFrame:
+    """Cost, mean distance and non-empty clusters of reproducible fits for several k."""
+    ts = clustering.prepare(_training_rows(spark, tables))
+    try:
+        out = []
+        for k in ks:
+            seeds = clustering.first_distinct_vectors(ts.rows, k)
+            centroids = clustering.lloyd(ts, seeds, LLOYD_ROUNDS)
+            d = clustering.assign_rows(ts, centroids, ASSIGN_ROUND_DIGITS)
+            r = d.agg(
+                F.sum(F.col("distance") * F.col("distance")).alias("cost"),
+                F.avg("distance").alias("score"),
+                F.count_distinct("cluster").alias("clusters"),
+            ).collect()[0]
+            out.append((k, float(r.cost), float(r.score), int(r.clusters)))
+        return spark.createDataFrame(out, "k int, cost double, score double, clusters int")
+    finally:
+        ts.release()
+
+
+def kmeans_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """MLlib k-means, k = 13, best of 10 seeded runs by cost, on the training window."""
+    fitted = clustering.fit(_training_rows(spark, tables), k=K, method="mllib", runs=KMEANS_RUNS)
+    try:
+        best_seed = min(fitted.runs, key=lambda t: t[1])[0]
+        return _fitted_summary(spark, fitted).select(
+            "*", F.lit(fitted.cost).alias("cost"), F.lit(fitted.score).alias("score"),
+            F.lit(best_seed).alias("seed"),
+        )
+    finally:
+        fitted.release()
+
+
+def k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17), runs: int = KMEANS_RUNS) -> DataFrame:
+    """MLlib fits for several k on one persisted training set: cost and mean distance."""
+    ts = clustering.prepare(_training_rows(spark, tables))
+    try:
+        out = []
+        for k in ks:
+            centres, _ = clustering.mllib_kmeans(ts, k, runs)
+            r = clustering.clustering_cost(ts, centres).collect()[0]
+            out.append((k, float(r.cost), float(r.score), len(centres)))
+        return spark.createDataFrame(out, "k int, cost double, score double, clusters int")
+    finally:
+        ts.release()
+
+
+def model_training_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Train with MLlib on the whole log, save a model version, report per-cluster rows and p99."""
+    report = jobs.model_training_job(spark, _log(spark, tables), scratch_dir(spark, "model-store"))
+    return report.summary
+
+
+def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct usable outbound transfer's side of a reproducible 70/30 split."""
+    rows = scorable(_log(spark, tables)).select("transfer_id").dropDuplicates(["transfer_id"])
+    return rows.select("transfer_id", split.side("transfer_id").alias("side"))
+
+
+def holdout_train_and_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the reproducible model on the 70% side and report anomalies on the 30% side."""
+    usable = scorable(_log(spark, tables))
+    train, test = split.split(usable)
+    fitted = clustering.fit(train, k=K, method="lloyd", rounds=LLOYD_ROUNDS)
+    try:
+        model = inline_model(fitted.tables)
+    finally:
+        fitted.release()
+    return scoring.anomaly_documents(scoring.score(test, model, round_digits=ASSIGN_ROUND_DIGITS))
+
+
+# Ingest and validation -----------------------------------------------------
+
+
+def log_ingest_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """The wide log loaded into a typed table by transfer_id, partitioned by insert date."""
+    use_utc(spark)
+    target = scratch_dir(spark, "typed-log")
+    jobs.log_ingest(spark, f"{tables.rstrip('/')}/transfer_log.parquet", target)
+    return jobs.read_ingested(spark, target)
+
+
+def log_validation_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Outbound transfers the scorer cannot use, with the first failing check."""
+    model = _model(spark, tables, ())
+    out = scratch_dir(spark, "quarantine")
+    jobs.log_validation(spark, _log(spark, tables), model, out)
+    return spark.read.parquet(out)
+
+
+def late_row_report(spark: SparkSession, tables: str, lag=dt.timedelta(minutes=10)) -> DataFrame:
+    """Usable outbound transfers that arrived after a newer row, so a cursor had passed them.
+
+    For each transfer's first arrival: the newest insert time already in the log,
+    how late it was, whether it lies before the stored cursor, and whether a
+    scoring lag of ``lag`` would still have caught it.
+    """
+    log = _log(spark, tables)
+    marked = arrival.newest_before(log)
+    stored_cursor = cursor.read_cursor_table(table(spark, tables, "scan_cursor"))
+    usable = scorable(marked)
+    first = usable.groupBy("transfer_id").agg(
+        F.min_by(F.struct("inserted_at", "protocol", "newest_before", "_row", "_file"),
+                 F.struct("_file_time", "_file", "_row")).alias("a")
+    )
+    late_by = F.unix_micros("a.newest_before") - F.unix_micros("a.inserted_at")
+    return first.where(F.col("a.newest_before") > F.col("a.inserted_at")).select(
+        "transfer_id",
+        F.col("a.inserted_at").alias("inserted_at"),
+        F.col("a.protocol").alias("protocol"),
+        F.col("a._row").alias("arrival_row"),
+        F.col("a.newest_before").alias("newest_before"),
+        (late_by / F.lit(1e6)).alias("late_by_seconds"),
+        (F.col("a.inserted_at") < F.lit(stored_cursor)).alias("before_cursor")
+        if stored_cursor is not None else F.lit(None).cast("boolean").alias("before_cursor"),
+        (late_by > F.lit(int(lag.total_seconds() * 1e6))).alias("missed_with_lag"),
+    )
+
+
+# Streams, run to completion over the table ---------------------------------
+
+
+def _stream_source(spark: SparkSession, tables: str, name: str):
+    use_utc(spark)
+    return read_log_stream(spark, tables, f"{name}.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_protocol_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-second protocol volume of peak traffic kept by a stream, after all rows arrived."""
+    run = scratch_dir(spark, "stream-protocol-volume")
+    src = _stream_source(spark, tables, "spike_log")
+    _run(rollup_stream.volume_stream(spark, src, "protocol", f"{run}/sink", f"{run}/checkpoint",
+                                     available_now=True))
+    return rollup_stream.read_volume(spark, f"{run}/sink", "protocol")
+
+
+def stream_api_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-second API volume of peak traffic kept by a stream, after all rows arrived."""
+    run = scratch_dir(spark, "stream-api-volume")
+    src = _stream_source(spark, tables, "spike_log")
+    _run(rollup_stream.volume_stream(spark, src, "api", f"{run}/sink", f"{run}/checkpoint", available_now=True))
+    return rollup_stream.read_volume(spark, f"{run}/sink", "api")
+
+
+def stream_duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-second duration percentiles of peak traffic kept by a stream."""
+    run = scratch_dir(spark, "stream-percentiles")
+    src = _stream_source(spark, tables, "spike_log")
+    _run(rollup_stream.percentile_stream(spark, src, f"{run}/sink", f"{run}/checkpoint", available_now=True))
+    return rollup_stream.read_percentiles(spark, f"{run}/sink")
+
+
+def stream_rollup_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All three per-second rollup views kept by streams, as one document layout."""
+    run = scratch_dir(spark, "stream-rollups")
+    queries_ = [
+        rollup_stream.percentile_stream(spark, _stream_source(spark, tables, "spike_log"), f"{run}/transferstats",
+                                        f"{run}/checkpoints/transferstats", available_now=True),
+        rollup_stream.volume_stream(spark, _stream_source(spark, tables, "spike_log"), "protocol",
+                                    f"{run}/protocolview", f"{run}/checkpoints/protocolview", available_now=True),
+        rollup_stream.volume_stream(spark, _stream_source(spark, tables, "spike_log"), "api", f"{run}/apiview",
+                                    f"{run}/checkpoints/apiview", available_now=True),
+    ]
+    for q in queries_:
+        _run(q)
+    return (
+        rollups.as_documents("transferstats", rollup_stream.read_percentiles(spark, f"{run}/transferstats"))
+        .unionByName(rollups.as_documents("protocolview",
+                                          rollup_stream.read_volume(spark, f"{run}/protocolview", "protocol")))
+        .unionByName(rollups.as_documents("apiview", rollup_stream.read_volume(spark, f"{run}/apiview", "api")))
+    )
+
+
+def continuous_scoring_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomaly documents kept by scoring the log as a stream against the stored model."""
+    run = scratch_dir(spark, "stream-scoring")
+    model = jobs.load_checked_model(read_model_tables(spark, tables))
+    src = _stream_source(spark, tables, "transfer_log")
+    _run(scoring_stream.scoring_stream(spark, src, model, f"{run}/sink", f"{run}/checkpoint", available_now=True))
+    return scoring_stream.read_stream_anomalies(spark, f"{run}/sink")
+
+
+def stream_anomaly_counts_per_minute(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-minute scored and anomalous distinct transfers, kept by a stream."""
+    run = scratch_dir(spark, "stream-minute-counts")
+    model = jobs.load_checked_model(read_model_tables(spark, tables))
+    src = _stream_source(spark, tables, "transfer_log")
+    _run(scoring_stream.anomaly_counts_stream(spark, src, model, f"{run}/sink", f"{run}/checkpoint",
+                                              available_now=True))
+    return scoring_stream.read_minute_counts(spark, f"{run}/sink")
