@@ -53,6 +53,10 @@ def odd() -> str:
 
 
 def _norm(v):
+    import datetime as dt
+
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

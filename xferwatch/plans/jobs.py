@@ -322,3 +322,42 @@ def log_validation(spark: SparkSession, log: DataFrame, model: ScoringModel, qua
     valid, bad = split_for_scoring(log, model)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return valid
+
+
+# Rollup refresh by day -----------------------------------------------------
+
+
+def refresh_volume_days(spark: SparkSession, log: DataFrame, arrived: DataFrame, docs_path: str,
+                        by: str = "protocol", grain: str = "second") -> list:
+    """Recompute per-``grain`` volume documents for the days newly arrived rows touch.
+
+    ``log`` is the whole log including the arrivals; ``arrived`` are the rows
+    that came in since the last refresh, late ones included.  Only the insert
+    days they touch are read back from the log (a filter on the insert date,
+    which prunes date-partitioned logs) and only those days' documents are
+    replaced, merged by (insertedat, ``by``).  Rerunning with the same arrivals
+    writes the same documents.  Returns the refreshed days.
+    """
+    view = "protocolview" if by == "protocol" else "apiview"
+    days = [r.day for r in arrived.where(F.col("inserted_at").isNotNull())
+            .select(F.to_date("inserted_at").alias("day")).distinct().collect()]
+    if not days:
+        return []
+    touched = log.where(F.to_date("inserted_at").isin(days))
+    vol = rollups.size_volume(touched, by, grain)
+    docs = vol.withColumn("day", F.to_date(F.to_timestamp("insertedat", LABEL_PATTERN)))
+    documents.upsert_documents(spark, docs, docs_path, view, ["insertedat", by], "day")
+    return sorted(days)
+
+
+def write_volume_days(spark: SparkSession, log: DataFrame, docs_path: str, by: str = "protocol",
+                      grain: str = "second") -> None:
+    """Write per-``grain`` volume documents of a log as a day-partitioned document set."""
+    view = "protocolview" if by == "protocol" else "apiview"
+    vol = rollups.size_volume(log, by, grain)
+    docs = vol.withColumn("day", F.to_date(F.to_timestamp("insertedat", LABEL_PATTERN)))
+    documents.upsert_documents(spark, docs, docs_path, view, ["insertedat", by], "day")
+
+
+def read_volume_days(spark: SparkSession, docs_path: str, by: str = "protocol") -> DataFrame:
+    return spark.read.parquet(docs_path).select("insertedat", by, "totaltransfer", "mintransfer", "maxtransfer")
