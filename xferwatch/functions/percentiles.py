@@ -86,6 +86,17 @@ def _type6_index(p: int) -> tuple[Column, Column]:
     return f, frac
 
 
+def type6_position(p: int, n: int) -> tuple[int, float]:
+    """``f = floor(p * (n + 1) / 100)`` and ``pos - f``, in exact integer arithmetic."""
+    scaled = int(p) * (n + 1)
+    return scaled // 100, (scaled % 100) / 100.0
+
+
+# Most groups a per-group selection handles; their bounds travel as a small
+# broadcast table, so their number is checked.
+MAX_GROUPS = 100_000
+
+
 def type6_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -93,120 +104,122 @@ def type6_percentiles(
     percents: Sequence[int],
     prefix: str = "p",
     accuracy: int = SKETCH_ACCURACY,
+    max_groups: int = MAX_GROUPS,
 ) -> DataFrame:
     """Exact type-6 percentiles of ``value`` per group, one column per percent.
 
-    A group may be very large (one cluster can hold a third of all rows), so no
-    group is sorted whole.  Per group, a mergeable quantile sketch brackets each
-    target rank; one pass counts the rows below each bracket; only the rows
-    inside a bracket are ranked by a window, and the exact ranks are
-    ``below + row_number``.  A bracket that misses its target (which the sketch's
-    error bound rules out except for tiny groups) widens to the whole group, so
-    the answer is exact in every case.  Output: ``keys``, ``n`` and
-    ``{prefix}{P}`` for each P.
+    Meant for a bounded number of possibly very large groups (clusters: one can
+    hold a third of all rows), so no group is ever sorted whole:
+
+    1. one aggregation gives each group's size, extremes and, from a mergeable
+       quantile sketch, a narrow value bracket around every target rank;
+    2. one aggregation counts the rows below and up to each bracket;
+    3. only the rows inside a bracket are ranked, by a window per (group,
+       percent), and the exact rank of a row is ``below + row_number``.
+
+    The sketch's rank error (``n / accuracy``) is far inside the bracket, and
+    each bracket is checked against the counts; one that misses widens to its
+    whole group, so the result is exact in every case.  Every step returns at
+    most a few rows per group; the per-group bounds go back to the executors as
+    a broadcast table whose size is the checked group count.  Output: ``keys``,
+    ``n`` and ``{prefix}{P}`` for each P.
     """
     keys = list(keys)
     percents = [int(p) for p in percents]
+    spark = df.sparkSession
+    schema = df.select(*keys).schema
     eps = BRACKET_MARGIN / float(accuracy)
     qs: list[float] = []
     for p in percents:
         qs += [max(0.0, p / 100.0 - eps), min(1.0, p / 100.0 + eps)]
-
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(value).alias("_min"),
-        F.max(value).alias("_max"),
-        F.percentile_approx(value, qs, accuracy).alias("_q"),
-    )
-    bounds = stats.select(
-        *keys,
-        "_n",
-        "_min",
-        "_max",
-        *[F.col("_q")[2 * i].alias(f"_lo{p}") for i, p in enumerate(percents)],
-        *[F.col("_q")[2 * i + 1].alias(f"_hi{p}") for i, p in enumerate(percents)],
-    )
-
-    # Rows below each bracket, and rows up to its top, per group.
     v = F.col(value)
-    counts = (
-        df.join(bounds, keys)
-        .groupBy(*keys)
-        .agg(
-            *[F.count_if(v < F.col(f"_lo{p}")).alias(f"_below{p}") for p in percents],
-            *[F.count_if(v <= F.col(f"_hi{p}")).alias(f"_upto{p}") for p in percents],
-        )
-    )
-    plan = bounds.join(counts, keys)
-    checked = [*keys, "_n", "_min", "_max"]
-    for p in percents:
-        f, _ = _type6_index(p)
-        interior = (f >= 1) & (f < F.col("_n"))
-        ok = (F.col(f"_below{p}") < f) & (F.col(f"_upto{p}") >= f + 1)
-        checked += [
-            F.when(interior & ok, F.col(f"_lo{p}")).alias(f"_lo{p}"),
-            F.when(interior & ok, F.col(f"_hi{p}")).alias(f"_hi{p}"),
-            F.when(interior & ok, F.col(f"_below{p}")).otherwise(F.lit(0)).alias(f"_below{p}"),
-            interior.alias(f"_need{p}"),
-        ]
-    plan = plan.select(*checked)
-
-    # Candidate rows: inside an interior bracket (an unbounded one after a miss).
-    def inside(p: int) -> Column:
-        lo, hi = F.col(f"_lo{p}"), F.col(f"_hi{p}")
-        return F.col(f"_need{p}") & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-
-    tagged = df.join(plan.select(*keys, *[f"_need{p}" for p in percents],
-                                 *[f"_lo{p}" for p in percents],
-                                 *[f"_hi{p}" for p in percents]), keys)
-    any_inside = F.lit(False)
-    for p in percents:
-        any_inside = any_inside | inside(p)
-    candidates = tagged.where(any_inside).select(
-        *keys,
-        v.alias("_v"),
-        F.explode(
-            F.filter(F.array(*[F.when(inside(p), F.lit(p)) for p in percents]), lambda x: x.isNotNull())
-        ).alias("_p"),
-    )
-    ordered = Window.partitionBy(*_cols(keys), F.col("_p")).orderBy("_v")
-    ranked = candidates.select(*keys, "_p", "_v", F.row_number().over(ordered).alias("_rn"))
 
-    below = F.lit(None)
-    for p in percents:
-        below = F.when(F.col("_p") == p, F.col(f"_below{p}")).otherwise(below)
-    offsets = plan.select(*keys, "_n", *[f"_below{p}" for p in percents])
-    picked = (
-        ranked.join(offsets, keys)
-        .select(*keys, "_p", "_v", "_n", (F.col("_rn") + below).alias("_rank"))
-    )
-    fidx = F.lit(None)
-    for p in percents:
-        fidx = F.when(F.col("_p") == p, _type6_index(p)[0]).otherwise(fidx)
-    points = (
-        picked.where((F.col("_rank") == fidx) | (F.col("_rank") == fidx + 1))
-        .groupBy(*keys, "_p")
+    stats = (
+        df.groupBy(*keys)
         .agg(
-            F.max(F.when(F.col("_rank") == fidx, F.col("_v"))).alias("_xf"),
-            F.max(F.when(F.col("_rank") == fidx + 1, F.col("_v"))).alias("_xf1"),
+            F.count(F.lit(1)).alias("_n"),
+            F.min(value).alias("_min"),
+            F.max(value).alias("_max"),
+            F.percentile_approx(value, qs, accuracy).alias("_q"),
         )
+        .limit(max_groups + 1)
+        .collect()
     )
-    wide = points.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_p") == p, F.col("_xf"))).alias(f"_xf{p}") for p in percents],
-        *[F.max(F.when(F.col("_p") == p, F.col("_xf1"))).alias(f"_xg{p}") for p in percents],
-    )
-    out = stats.select(*keys, "_n", "_min", "_max").join(wide, keys, "left")
-    result = [*keys, F.col("_n").alias("n")]
-    for p in percents:
-        f, frac = _type6_index(p)
-        xf, xg = F.col(f"_xf{p}"), F.col(f"_xg{p}")
-        result.append(
-            F.when(f < 1, F.col("_min"))
-            .when(f >= F.col("_n"), F.col("_max"))
-            .otherwise(xf + frac * (xg - xf))
-            .alias(f"{prefix}{p}")
+    if len(stats) > max_groups:
+        raise ValueError(f"more than {max_groups} groups; use a per-row method instead")
+
+    groups = []
+    for r in stats:
+        key = tuple(r[k] for k in keys)
+        n = int(r["_n"])
+        targets = {}
+        for i, p in enumerate(percents):
+            f, frac = type6_position(p, n)
+            if 1 <= f < n:
+                targets[p] = (f, frac, r["_q"][2 * i], r["_q"][2 * i + 1])
+        groups.append((key, n, r["_min"], r["_max"], targets))
+
+    def broadcast_table(rows, fields: str) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(rows, f"{_ddl(schema)}, {fields}"))
+
+    # 2. Counts below and up to every bracket.
+    bracket_rows = [(*key, p, lo, hi) for key, _, _, _, t in groups for p, (_, _, lo, hi) in t.items()]
+    counts: dict[tuple, tuple[int, int]] = {}
+    if bracket_rows:
+        brackets = broadcast_table(bracket_rows, "_p int, _lo double, _hi double")
+        for r in (
+            df.select(*keys, v.alias("_v"))
+            .join(brackets, keys)
+            .groupBy(*keys, "_p")
+            .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+                 F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
+            .collect()
+        ):
+            counts[(tuple(r[k] for k in keys), int(r["_p"]))] = (int(r["_below"]), int(r["_upto"]))
+
+    # 3. Rank the rows inside each (checked, else widened) bracket.
+    rank_rows = []
+    for key, _, _, _, t in groups:
+        for p, (f, _, lo, hi) in t.items():
+            below, upto = counts.get((key, p), (0, 0))
+            if below < f and upto >= f + 1:
+                rank_rows.append((*key, p, lo, hi, below, f))
+            else:
+                rank_rows.append((*key, p, None, None, 0, f))
+    picked: dict[tuple, dict[int, float]] = {}
+    if rank_rows:
+        bounds = broadcast_table(rank_rows, "_p int, _lo double, _hi double, _below bigint, _f bigint")
+        inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (
+            F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+        candidates = df.select(*keys, v.alias("_v")).join(bounds, keys).where(inside)
+        order = Window.partitionBy(*_cols(keys), F.col("_p")).orderBy("_v")
+        ranked = candidates.select(
+            *keys, "_p", "_v", "_f", (F.col("_below") + F.row_number().over(order)).alias("_rank")
         )
-    return out.select(*result)
+        for r in ranked.where((F.col("_rank") == F.col("_f")) | (F.col("_rank") == F.col("_f") + 1)).collect():
+            slot = picked.setdefault((tuple(r[k] for k in keys), int(r["_p"])), {})
+            slot[int(r["_rank"] - r["_f"])] = float(r["_v"])
+
+    out = []
+    for key, n, lo_v, hi_v, t in groups:
+        row = [*key, n]
+        for p in percents:
+            f, frac = type6_position(p, n)
+            if f < 1:
+                row.append(lo_v)
+            elif f >= n:
+                row.append(hi_v)
+            else:
+                xs = picked.get((key, p), {})
+                xf, xg = xs.get(0), xs.get(1)
+                row.append(None if xf is None or xg is None else xf + frac * (xg - xf))
+        out.append(tuple(row))
+    fields = ", ".join(f"{prefix}{p} double" for p in percents)
+    return spark.createDataFrame(out, f"{_ddl(schema)}, n bigint, {fields}")
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def approx_percentiles(

@@ -39,8 +39,8 @@ from ..settings import (
     LLOYD_ROUNDS,
 )
 from ..sources.model_store import ModelTables
-from .features import feature_names, fit_vocabulary, moments, raw_feature_columns, standardized_columns
-from .scoring import nearest
+from .features import feature_names, fit_vocabulary, moments
+from .scoring import _z, d2_field, nearest_sql, numeric_parts, protocol_index
 
 # How many of the lowest row keys to inspect for seeds before falling back to
 # a distributed search over all distinct vectors.
@@ -49,13 +49,18 @@ SEED_SCAN_LIMIT = 65536
 
 @dataclass
 class TrainingSet:
-    """Standardised training rows and the vocabulary and scaler behind them."""
+    """Standardised training rows and the vocabulary and scaler behind them.
+
+    A row is kept as (protocol index, standardised size, standardised
+    duration); its full vector is one-hot in the indicators, so these three
+    values determine it.
+    """
 
     spark: SparkSession
     vocabulary: list[tuple[str, int]]
     means: list[float]
     stdevs: list[float]
-    rows: DataFrame  # transfer_id, z array<double>; persisted
+    rows: DataFrame  # transfer_id, _pidx, _zs, _zt; persisted
 
     @property
     def protocols(self) -> list[str]:
@@ -65,8 +70,30 @@ class TrainingSet:
     def dims(self) -> int:
         return len(self.means)
 
+    def indicator_values(self, j: int) -> tuple[float, float]:
+        """Standardised value of indicator ``j`` when off and when on."""
+        return _z(0.0, self.means[j], self.stdevs[j]), _z(1.0, self.means[j], self.stdevs[j])
+
     def z_columns(self) -> list[Column]:
-        return [F.col("z")[j] for j in range(self.dims)]
+        """The full standardised vector as columns."""
+        cols = []
+        for j in range(len(self.protocols)):
+            off, on = self.indicator_values(j)
+            cols.append(F.when(F.col("_pidx") == F.lit(j), F.lit(on)).otherwise(F.lit(off)))
+        return cols + [F.col("_zs"), F.col("_zt")]
+
+    def vector(self, pidx: int, zs: float, zt: float) -> list[float]:
+        """The full standardised vector of one row, as the columns compute it."""
+        out = []
+        for j in range(len(self.protocols)):
+            off, on = self.indicator_values(j)
+            out.append(on if j == pidx else off)
+        return out + [zs, zt]
+
+    def nearest(self, centroids: Sequence[Sequence[float]], digits: int | None) -> Column:
+        """Struct of the nearest centroid's position and squared distance."""
+        best = F.expr(nearest_sql(self.protocols, self.means, self.stdevs, centroids, digits))
+        return F.struct(best["pos"].alias("pos"), best[d2_field(digits)].alias("d2"))
 
     def release(self) -> None:
         self.rows.unpersist()
@@ -81,39 +108,42 @@ def prepare(train: DataFrame) -> TrainingSet:
         raise ValueError("no training rows")
     means = [float(r.mean) for r in stats]
     stdevs = [float(r.stdev) for r in stats]
-    zs = standardized_columns(raw_feature_columns(protocols), means, stdevs)
-    rows = train.select("transfer_id", F.array(*zs).alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
+    zs, zt = numeric_parts(means, stdevs, len(protocols))
+    rows = train.select(
+        "transfer_id", protocol_index(protocols).alias("_pidx"), zs.alias("_zs"), zt.alias("_zt")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingSet(train.sparkSession, vocab, means, stdevs, rows)
 
 
-def first_distinct_vectors(rows: DataFrame, k: int) -> list[list[float]]:
+def first_distinct_vectors(ts: TrainingSet, k: int) -> list[list[float]]:
     """The first ``k`` distinct vectors walking rows by ascending ``transfer_id``.
 
     The lowest keys are read with a bounded top-n (each task keeps its own n
     smallest); only when they hold fewer than ``k`` distinct vectors does a
     distributed grouping find each distinct vector's smallest key.
     """
+    cols = ["_pidx", "_zs", "_zt"]
     n = max(4 * k, 64)
     while n <= SEED_SCAN_LIMIT:
-        picked = rows.orderBy("transfer_id").limit(n).select("z").collect()
+        picked = ts.rows.orderBy("transfer_id").limit(n).select(*cols).collect()
         seen: list[tuple] = []
         known: set[tuple] = set()
         for r in picked:
-            t = tuple(r.z)
+            t = (r._pidx, r._zs, r._zt)
             if t not in known:
                 known.add(t)
                 seen.append(t)
                 if len(seen) == k:
-                    return [list(v) for v in seen]
-        if len(picked) < n:
-            return [list(v) for v in seen]
+                    break
+        if len(seen) == k or len(picked) < n:
+            return [ts.vector(*t) for t in seen]
         n *= 4
-    firsts = rows.groupBy("z").agg(F.min("transfer_id").alias("first")).orderBy("first").limit(k)
-    return [list(r.z) for r in firsts.collect()]
+    firsts = ts.rows.groupBy(*cols).agg(F.min("transfer_id").alias("first")).orderBy("first").limit(k)
+    return [ts.vector(r._pidx, r._zs, r._zt) for r in firsts.collect()]
 
 
-def _positions(ts: TrainingSet, centroids: Sequence[Sequence[float]], digits: int | None) -> Column:
-    return nearest(ts.z_columns(), centroids, digits)
+def _nearest(ts: TrainingSet, centroids: Sequence[Sequence[float]], digits: int | None) -> Column:
+    return ts.nearest(centroids, digits)
 
 
 def lloyd(
@@ -125,10 +155,13 @@ def lloyd(
 ) -> list[list[float]]:
     """Run a fixed number of Lloyd rounds from the given seeds."""
     centroids = [list(c) for c in seeds]
+    zcols = ts.z_columns()
     for _ in range(rounds):
-        assigned = ts.rows.select(_positions(ts, centroids, assign_digits)["pos"].alias("pos"), "z")
+        assigned = ts.rows.select(_nearest(ts, centroids, assign_digits)["pos"].alias("pos"), *[
+            z.alias(f"z{j}") for j, z in enumerate(zcols)
+        ])
         means = assigned.groupBy("pos").agg(
-            *[F.round(F.avg(F.col("z")[j]), centroid_digits).alias(f"c{j}") for j in range(ts.dims)]
+            *[F.round(F.avg(f"z{j}"), centroid_digits).alias(f"c{j}") for j in range(ts.dims)]
         )
         for r in means.collect():
             centroids[r.pos] = [float(r[f"c{j}"]) for j in range(ts.dims)]
@@ -151,7 +184,9 @@ def mllib_kmeans(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vectors = ts.rows.select(array_to_vector("z").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = ts.rows.select(array_to_vector(F.array(*ts.z_columns())).alias("features")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         best: tuple[float, list[list[float]]] | None = None
         history = []
@@ -169,7 +204,7 @@ def mllib_kmeans(
 
 def assign_rows(ts: TrainingSet, centroids: Sequence[Sequence[float]], digits: int | None = None) -> DataFrame:
     """Each training row's cluster (by position) and Euclidean distance."""
-    best = _positions(ts, centroids, digits)
+    best = _nearest(ts, centroids, digits)
     return ts.rows.select("transfer_id", best.alias("_b")).select(
         "transfer_id", F.col("_b.pos").alias("cluster"), F.sqrt(F.col("_b.d2")).alias("distance")
     )
@@ -238,7 +273,7 @@ def fit(
     ts = prepare(train)
     try:
         if method == "lloyd":
-            seeds = first_distinct_vectors(ts.rows, k)
+            seeds = first_distinct_vectors(ts, k)
             centroids = lloyd(ts, seeds, rounds)
             digits: int | None = ASSIGN_ROUND_DIGITS
             history: list[tuple[int, float]] = []

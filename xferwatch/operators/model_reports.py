@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.model_store import ModelTables, ScoringModel
+from ..sources.model_store import ModelTables, ScoringModel, SmallParts, small_parts
 
 
 def cluster_extremes(distances: DataFrame, k: int = 10) -> DataFrame:
@@ -58,7 +60,18 @@ def centroid_raw_units(spark: SparkSession, model: ScoringModel) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def artifact_checks(m: ModelTables) -> DataFrame:
+CHECKS = (
+    "vocabulary_indices_dense",
+    "scaler_matches_vocabulary",
+    "centroid_dims_match",
+    "history_clusters_known",
+    "every_cluster_has_history",
+)
+
+BLOCKING_CHECKS = CHECKS[:4]
+
+
+def check_model(m: ModelTables, parts: SmallParts | None = None) -> list[tuple[str, bool, int]]:
     """Five named checks that the four model tables fit together.
 
     * ``vocabulary_indices_dense``: protocol_index is exactly 0..P-1 once each;
@@ -69,94 +82,71 @@ def artifact_checks(m: ModelTables) -> DataFrame:
     * ``history_clusters_known``: every history cluster is a centroid cluster;
     * ``every_cluster_has_history``: every centroid cluster has history.
 
-    ``failing`` counts the offending rows or clusters.  Each check is one small
-    aggregation; the history is only ever grouped by cluster.
+    ``failing`` counts the offending rows or clusters.  Vocabulary, scaler and
+    centroids are model-sized (their sizes are checked as they are read); the
+    history is only ever grouped by cluster, in one distributed aggregation.
     """
-    vocab = m.vocabulary.select("protocol", "protocol_index")
-    size_p = vocab.count()
-    size_k = m.centroids.count()
-    P = F.lit(size_p)
-
-    # Vocabulary: an index is bad when out of range or repeated.
-    idx_counts = vocab.groupBy("protocol_index").agg(F.count(F.lit(1)).alias("c"))
-    vocab_bad = idx_counts.agg(
-        F.sum(
-            F.when((F.col("protocol_index") < 0) | (F.col("protocol_index") >= P), F.col("c"))
-            .when(F.col("c") > 1, F.col("c") - 1)
-            .otherwise(0)
-        ).alias("failing")
-    )
-
-    # Scaler: expected feature name at every index 0..P+1.
-    spark = vocab.sparkSession
-    tail = spark.createDataFrame([(size_p, "file_size"), (size_p + 1, "transfer_time")],
-                                 "feature_index int, want string")
-    expected = vocab.select(
-        F.col("protocol_index").alias("feature_index"),
-        F.concat(F.lit("protocol="), F.col("protocol")).alias("want"),
-    ).unionByName(tail)
-    scaler = m.scaler.groupBy("feature_index").agg(
-        F.count(F.lit(1)).alias("c"), F.first("feature").alias("feature")
-    )
-    scaler_bad = expected.join(scaler, "feature_index", "full_outer").agg(
-        F.count_if(
-            F.col("c").isNull() | F.col("want").isNull() | (F.col("c") > 1) | (F.col("feature") != F.col("want"))
-        ).alias("failing")
-    )
-
-    # Centroids: width P+2, no nulls, clusters 0..k-1 once each.
-    cents = m.centroids.select("cluster", "centroid")
-    per_cluster = cents.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.max(
-            F.when(F.col("centroid").isNull(), 1)
-            .when(F.exists("centroid", lambda x: x.isNull()), 1)
-            .otherwise(0)
-        ).alias("has_null"),
-        F.max(F.size("centroid")).alias("width"),
-        F.min(F.size("centroid")).alias("min_width"),
-    )
-    cent_bad = per_cluster.agg(
-        F.count_if(
-            (F.col("c") > 1)
-            | (F.col("has_null") == 1)
-            | (F.col("width") != P + 2)
-            | (F.col("min_width") != P + 2)
-            | (F.col("cluster") < 0)
-            | (F.col("cluster") >= F.lit(size_k))
-        ).alias("failing")
-    )
-
-    hist = m.distances.groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
-    clusters = cents.select("cluster").distinct()
-    unknown = hist.join(clusters, "cluster", "left_anti").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("failing")
-    )
-    no_history = clusters.join(hist, "cluster", "left_anti").agg(F.count(F.lit(1)).alias("failing"))
-
-    def named(name: str, df: DataFrame) -> DataFrame:
-        f = F.coalesce(F.col("failing"), F.lit(0)).cast("bigint")
-        return df.select(F.lit(name).alias("check"), (f == 0).alias("ok"), f.alias("failing"))
-
-    return (
-        named("vocabulary_indices_dense", vocab_bad)
-        .unionByName(named("scaler_matches_vocabulary", scaler_bad))
-        .unionByName(named("centroid_dims_match", cent_bad))
-        .unionByName(named("history_clusters_known", unknown))
-        .unionByName(named("every_cluster_has_history", no_history))
+    vocab, scaler, cents = parts or small_parts(m)
+    p, k = len(vocab), len(cents)
+
+    per_index = Counter(r.protocol_index for r in vocab)
+    vocab_bad = sum(c if (i is None or i < 0 or i >= p) else (c - 1 if c > 1 else 0) for i, c in per_index.items())
+
+    expected = [(r.protocol_index, f"protocol={r.protocol}") for r in vocab] + [(p, "file_size"),
+                                                                                  (p + 1, "transfer_time")]
+    groups: dict = {}
+    for r in scaler:
+        c, f = groups.get(r.feature_index, (0, None))
+        groups[r.feature_index] = (c + 1, r.feature if f is None or (r.feature is not None and r.feature < f) else f)
+    scaler_bad = 0
+    matched = set()
+    for idx, want in expected:
+        if idx in groups:
+            matched.add(idx)
+            c, feature = groups[idx]
+            scaler_bad += 1 if (c > 1 or feature != want) else 0
+        else:
+            scaler_bad += 1
+    scaler_bad += sum(1 for idx in groups if idx not in matched)
+
+    by_cluster: dict = {}
+    for r in cents:
+        by_cluster.setdefault(r.cluster, []).append(r.centroid)
+    cent_bad = 0
+    for cluster, arrays in by_cluster.items():
+        has_null = any(a is None or any(x is None for x in a) for a in arrays)
+        widths = [len(a) for a in arrays if a is not None]
+        bad = (
+            len(arrays) > 1 or has_null or not widths or max(widths) != p + 2 or min(widths) != p + 2
+            or cluster is None or cluster < 0 or cluster >= k
+        )
+        cent_bad += 1 if bad else 0
+
+    known = sorted({r.cluster for r in cents if r.cluster is not None})
+    spark = m.distances.sparkSession
+    centroid_clusters = spark.createDataFrame([(c, True) for c in known], "cluster int, known boolean")
+    history = (
+        m.distances.groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
+        .join(F.broadcast(centroid_clusters), "cluster", "left")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias("unknown_rows"),
+            F.collect_set(F.when(F.col("known"), F.col("cluster"))).alias("with_history"),
+        )
+        .collect()[0]
     )
+    no_history = len(set(known) - set(history.with_history))
+    failing = [vocab_bad, scaler_bad, cent_bad, int(history.unknown_rows), no_history]
+    return [(name, f == 0, int(f)) for name, f in zip(CHECKS, failing)]
 
 
-BLOCKING_CHECKS = (
-    "vocabulary_indices_dense",
-    "scaler_matches_vocabulary",
-    "centroid_dims_match",
-    "history_clusters_known",
-)
+def artifact_checks(m: ModelTables) -> DataFrame:
+    """The five model checks as a table: check, ok, failing."""
+    rows = check_model(m)
+    return m.distances.sparkSession.createDataFrame(rows, "check string, ok boolean, failing bigint")
 
 
-def require_usable(m: ModelTables) -> None:
+def require_usable(m: ModelTables, parts: SmallParts | None = None) -> None:
     """Stop before scoring when one of the first four checks fails."""
-    bad = [r.check for r in artifact_checks(m).collect() if r.check in BLOCKING_CHECKS and not r.ok]
+    bad = [name for name, ok, _ in check_model(m, parts) if name in BLOCKING_CHECKS and not ok]
     if bad:
         raise ValueError(f"model tables do not fit together: {', '.join(bad)}")

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import time_bucket, time_label
+from ..functions import sqltext
 from ..settings import ANOMALY_PERCENT
 from ..sources.model_store import ScoringModel
-from .features import raw_feature_columns, standardized_columns, unknown_protocol
+from .features import raw_feature_columns, standardized_columns
 
 DOCUMENT_SCHEMA = (
     "transfer_id bigint, transportprotocol string, sizeoffile bigint, timetotransfer double, insertedat string"
@@ -34,38 +35,97 @@ def standardized(model: ScoringModel) -> list[Column]:
     return standardized_columns(raw_feature_columns(model.protocols), model.means, model.stdevs)
 
 
-def nearest(
-    zs: Sequence[Column],
-    centroids: Sequence[Sequence[float]],
-    round_digits: int | None = None,
-) -> Column:
-    """Struct ``(pos, d2)`` of the nearest centroid.
+def _z(x: float, mean: float, sd: float) -> float:
+    """One standardised value, as the column expressions compute it."""
+    return (x - mean) / sd if sd > 0 else x - mean
 
-    ``pos`` is the centroid's position in ``centroids`` and ``d2`` the squared
-    distance to it.  Positions are compared by ``d2``, rounded to
-    ``round_digits`` when given; ties go to the lower position.
 
-    The standardised vector and the centroids are arrays, and the distances one
-    ``transform`` over the centroid array.  The expression stays the same small
-    size whatever k and the width are, so the optimizer can copy it into a
-    pushed-down filter without the plan growing with k times the width.
+def indicator_parts(protocols: Sequence[str], means: Sequence[float], stdevs: Sequence[float],
+                    centre: Sequence[float]) -> list[float]:
+    """The indicator part of the squared distance to ``centre``, per protocol index.
+
+    Entry ``i`` is ``sum_j (z_j - centre_j)^2`` over the indicator dimensions
+    for a row whose protocol has index ``i``; entry ``P`` is for a protocol
+    outside the vocabulary (all indicators 0).  The terms are added left to
+    right, exactly as the full sum over the vector would add them.
+    """
+    p = len(protocols)
+    out = []
+    for hot in range(p + 1):
+        total = None
+        for j in range(p):
+            d = _z(1.0 if j == hot else 0.0, means[j], stdevs[j]) - centre[j]
+            total = d * d if total is None else total + d * d
+        out.append(total)
+    return out
+
+
+def protocol_index(protocols: Sequence[str], protocol: str = "protocol") -> Column:
+    """Index of the row's protocol in the vocabulary, or P when it is not there."""
+    out = F.lit(len(protocols))
+    for i, name in reversed(list(enumerate(protocols))):
+        out = F.when(F.col(protocol) == F.lit(name), F.lit(i)).otherwise(out)
+    return out
+
+
+def _standardized_sql(column: str, mean: float, sd: float) -> str:
+    centred = f"(CAST({column} AS DOUBLE) - {sqltext.double(mean)})"
+    return f"({centred} / {sqltext.double(sd)})" if sd > 0 else centred
+
+
+def numeric_parts(means: Sequence[float], stdevs: Sequence[float], p: int) -> tuple[Column, Column]:
+    """Standardised file size and duration."""
+    return (
+        F.expr(_standardized_sql("file_size", means[p], stdevs[p])),
+        F.expr(_standardized_sql("transfer_time", means[p + 1], stdevs[p + 1])),
+    )
+
+
+def squared_distance_sql(protocols: Sequence[str], means: Sequence[float], stdevs: Sequence[float],
+                         centre: Sequence[float], pidx: str = "_pidx", zs: str = "_zs", zt: str = "_zt") -> str:
+    """SQL of the squared distance to ``centre`` from (protocol index, size, duration).
+
+    A vector is one-hot in its indicators, so the indicator part of a distance
+    depends only on the protocol and is a constant looked up by index.  What is
+    left per centroid is a lookup and two squared differences: a small,
+    generated-code expression whatever the vocabulary size.
+    """
+    p = len(protocols)
+    part = f"element_at({sqltext.doubles(indicator_parts(protocols, means, stdevs, centre))}, {pidx} + 1)" if p \
+        else "0.0D"
+    cs, ct = sqltext.double(centre[p]), sqltext.double(centre[p + 1])
+    return f"({part} + ({zs} - {cs}) * ({zs} - {cs}) + ({zt} - {ct}) * ({zt} - {ct}))"
+
+
+def nearest_sql(protocols: Sequence[str], means: Sequence[float], stdevs: Sequence[float],
+                centroids: Sequence[Sequence[float]], round_digits: int | None = None) -> str:
+    """SQL of the struct ``(k, pos[, d2])`` of the nearest centroid.
+
+    ``k`` is the squared distance, rounded to ``round_digits`` when given, and
+    then ``d2`` holds the unrounded one; ties on ``k`` go to the lower position.
+    Reads ``_pidx``, ``_zs`` and ``_zt``.  See ``d2_field``.
     """
     if not centroids:
         raise ValueError("a model needs at least one centroid")
-    z = F.array(*zs)
-    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centroids])
-    d2s = F.transform(
-        centres,
-        lambda c: F.aggregate(F.zip_with(z, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, t: acc + t),
-    )
-    keys = d2s if round_digits is None else F.transform(d2s, lambda d: F.round(d, round_digits))
-    first = F.array_position(keys, F.array_min(keys)).cast("int")
-    return F.struct((first - 1).alias("pos"), F.element_at(d2s, first).alias("d2"))
+    cands = []
+    for i, centre in enumerate(centroids):
+        d2 = squared_distance_sql(protocols, means, stdevs, centre)
+        if round_digits is None:
+            cands.append(f"named_struct('k', {d2}, 'pos', {i})")
+        else:
+            cands.append(f"named_struct('k', round({d2}, {int(round_digits)}), 'pos', {i}, 'd2', {d2})")
+    return cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")"
+
+
+def d2_field(round_digits: int | None) -> str:
+    """Field of ``nearest_sql``'s struct that holds the unrounded squared distance."""
+    return "k" if round_digits is None else "d2"
 
 
 def by_position(pos: Column, values: Sequence[float | int | None], dtype: str = "double") -> Column:
     """Look a value up by 0-based position in a constant array."""
-    return F.element_at(F.array(*[F.lit(v).cast(dtype) for v in values]), pos + 1)
+    literal = sqltext.ints(values) if dtype == "int" else sqltext.doubles(values)
+    return F.element_at(F.expr(literal), pos + 1)
 
 
 def thresholds_by_position(model: ScoringModel, percent: int = ANOMALY_PERCENT) -> list[float | None]:
@@ -81,7 +141,14 @@ def threshold_of(pos: Column, model: ScoringModel, percent: int = ANOMALY_PERCEN
 
 def is_anomalous(distance: Column, threshold: Column) -> Column:
     """Distance positive, and beyond the threshold or with no threshold at all."""
-    return (distance > 0) & (threshold.isNull() | (distance > threshold))
+    return (distance > 0) & F.coalesce(distance > threshold, F.lit(True))
+
+
+def parts(model: ScoringModel) -> list[Column]:
+    """``_pidx``, ``_zs`` and ``_zt`` of a row under a model."""
+    p = len(model.protocols)
+    zs, zt = numeric_parts(model.means, model.stdevs, p)
+    return [protocol_index(model.protocols).alias("_pidx"), zs.alias("_zs"), zt.alias("_zt")]
 
 
 def assign(df: DataFrame, model: ScoringModel, keep: Sequence[str] | None = None,
@@ -89,21 +156,23 @@ def assign(df: DataFrame, model: ScoringModel, keep: Sequence[str] | None = None
     """Nearest centroid and Euclidean distance of every row, plus the unknown flag.
 
     Adds ``cluster``, ``distance``, ``unknown_protocol`` and ``_pos``, the
-    centroid's position in the model (used to look up its threshold).
+    centroid's position in the model (used to look up its threshold).  Each
+    step is its own projection; the optimizer keeps them apart because their
+    outputs are used more than once.
     """
     keep = list(df.columns if keep is None else keep)
-    zs = standardized(model)
-    best = nearest(zs, model.centroids, round_digits)
-    return df.select(
-        *keep,
-        best.alias("_best"),
-        unknown_protocol(model.protocols).alias("unknown_protocol"),
-    ).select(
-        *keep,
-        by_position(F.col("_best.pos"), model.clusters, "int").alias("cluster"),
-        F.sqrt(F.col("_best.d2")).alias("distance"),
-        "unknown_protocol",
-        F.col("_best.pos").alias("_pos"),
+    p = len(model.protocols)
+    best = F.expr(nearest_sql(model.protocols, model.means, model.stdevs, model.centroids, round_digits))
+    return (
+        df.select(*keep, *parts(model))
+        .select(*keep, F.col("_pidx"), best.alias("_best"))
+        .select(
+            *keep,
+            by_position(F.col("_best.pos"), model.clusters, "int").alias("cluster"),
+            F.sqrt(F.col(f"_best.{d2_field(round_digits)}")).alias("distance"),
+            (F.col("_pidx") == F.lit(p)).alias("unknown_protocol"),
+            F.col("_best.pos").alias("_pos"),
+        )
     )
 
 

@@ -21,7 +21,7 @@ from ..operators import clustering, model_reports, rollups, scoring
 from ..settings import ANOMALY_PERCENT, K, KMEANS_RUNS, LLOYD_ROUNDS
 from ..sources import documents
 from ..sources.cursor import CursorStore, earliest_micros
-from ..sources.model_store import ModelTables, ScoringModel, inline_model, save_model
+from ..sources.model_store import ModelTables, ScoringModel, inline_model, save_model, small_parts
 from ..sources.tables import upsert_partitions
 from ..sources.transfer_log import (
     TRANSFER_LOG_SCHEMA,
@@ -129,8 +129,9 @@ class ScoringReport:
 
 def load_checked_model(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> ScoringModel:
     """Check that the model tables fit together, then inline the model."""
-    model_reports.require_usable(tables)
-    return inline_model(tables, percents)
+    parts = small_parts(tables)
+    model_reports.require_usable(tables, parts)
+    return inline_model(tables, percents, parts)
 
 
 def anomaly_documents_of(log: DataFrame, model: ScoringModel, start=None, end=None) -> DataFrame:

@@ -407,7 +407,7 @@ def deterministic_k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17)) -
     try:
         out = []
         for k in ks:
-            seeds = clustering.first_distinct_vectors(ts.rows, k)
+            seeds = clustering.first_distinct_vectors(ts, k)
             centroids = clustering.lloyd(ts, seeds, LLOYD_ROUNDS)
             d = clustering.assign_rows(ts, centroids, ASSIGN_ROUND_DIGITS)
             r = d.agg(

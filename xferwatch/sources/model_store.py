@@ -66,13 +66,27 @@ def read_model_tables(spark: SparkSession, folder: str, prefix: str = "model_")
     return ModelTables(*(table(spark, folder, f"{prefix}{part}") for part in PARTS))
 
 
-def _bounded_collect(df: DataFrame, bound: int, what: str) -> list:
+def bounded_rows(df: DataFrame, bound: int, what: str) -> list:
+    """All rows of a table that must be model-sized; more than ``bound`` is an error."""
     rows = df.limit(bound + 1).collect()
     if len(rows) > bound:
         raise ValueError(f"{what} has more than {bound} rows; it is not model-sized")
     return rows
 
 
+SmallParts = tuple[list, list, list]
+
+
+def small_parts(tables: ModelTables) -> SmallParts:
+    """Vocabulary, scaler and centroid rows, each checked to be model-sized."""
+    return (
+        bounded_rows(tables.vocabulary.select("protocol", "protocol_index"), MAX_VOCABULARY, "vocabulary"),
+        bounded_rows(tables.scaler.select("feature_index", "feature", "mean", "stdev"), MAX_VOCABULARY + 2,
+                     "scaler"),
+        bounded_rows(tables.centroids.select("cluster", "centroid"), MAX_CLUSTERS, "centroids"),
+    )
+
+
 def cluster_thresholds(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> DataFrame:
     """Type-6 percentiles of each centroid cluster's training distances.
 
@@ -87,23 +101,19 @@ def cluster_thresholds(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> Data
     )
 
 
-def inline_model(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> ScoringModel:
+def inline_model(tables: ModelTables, percents=(ANOMALY_PERCENT,), parts: SmallParts | None = None) -> ScoringModel:
     """Check and gather the model-sized parts, and the per-cluster thresholds."""
-    vocab = _bounded_collect(tables.vocabulary.select("protocol", "protocol_index"), MAX_VOCABULARY, "vocabulary")
+    vocab, scaler, cents = parts or small_parts(tables)
     protocols_by_index = sorted((int(r.protocol_index), r.protocol) for r in vocab)
     if [i for i, _ in protocols_by_index] != list(range(len(protocols_by_index))):
         raise ValueError("vocabulary indices are not 0..P-1 without gaps")
     protocols = tuple(p for _, p in protocols_by_index)
     p = len(protocols)
 
-    scaler = _bounded_collect(
-        tables.scaler.select("feature_index", "feature", "mean", "stdev"), MAX_VOCABULARY + 2, "scaler"
-    )
     scaler = sorted(scaler, key=lambda r: r.feature_index)
     if [r.feature_index for r in scaler] != list(range(p + 2)):
         raise ValueError("scaler does not have feature indices 0..P+1")
 
-    cents = _bounded_collect(tables.centroids.select("cluster", "centroid"), MAX_CLUSTERS, "centroids")
     cents = sorted(cents, key=lambda r: r.cluster)
     for r in cents:
         if r.centroid is None or len(r.centroid) != p + 2 or any(x is None for x in r.centroid):

@@ -9,11 +9,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from .transfer_log import TRANSFER_LOG_SCHEMA
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# Declared schemas of the tables the jobs read.
+KNOWN_SCHEMAS: dict[str, StructType | str] = {
+    "transfer_log": TRANSFER_LOG_SCHEMA,
+    "spike_log": TRANSFER_LOG_SCHEMA,
+    "model_vocabulary": "protocol string, protocol_index int",
+    "model_scaler": "feature_index int, feature string, mean double, stdev double",
+    "model_centroids": "cluster int, centroid array<double>",
+    "model_distances": "cluster int, distance double",
+    "scan_cursor": "insertedtime timestamp",
+}
+
+
+def table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read the table ``name`` from a folder of Parquet tables.
+
+    With a declared ``schema`` nothing is inferred from file footers.  Known
+    tables (the logs, the model tables and the cursor) use their declared
+    schema by default.
+    """
+    reader = spark.read
+    schema = schema if schema is not None else KNOWN_SCHEMAS.get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def _fs(spark: SparkSession, path: str):
