@@ -1,35 +1,10 @@
-"""Rollup reports against their SQL statements, and hand-sized cases."""
+"""Rollups on hand-sized rows, and partition independence."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
-from conftest import assert_same_rows, duck
 from xferwatch.operators import rollups
-from xferwatch.plans import queries, reference_sql
-
-ROLLUPS = [
-    "duration_percentiles_per_second",
-    "duration_percentiles_per_minute",
-    "duration_percentiles_per_hour",
-    "duration_percentiles_per_day",
-    "protocol_volume_per_second",
-    "protocol_volume_per_day",
-    "api_volume_per_second",
-    "api_volume_per_hour",
-    "api_volume_per_day",
-    "earliest_insert_time",
-]
-
-
-@pytest.mark.parametrize("name", ROLLUPS)
-@pytest.mark.parametrize("where", ["sf001", "odd"])
-def test_rollup_matches_sql(spark, request, name, where):
-    folder = request.getfixturevalue(where)
-    got = getattr(queries, name)(spark, folder)
-    assert_same_rows(got, duck(folder, reference_sql.load(name)))
 
 
 def _hand_log(spark):

@@ -597,3 +597,27 @@ def stream_anomaly_counts_per_minute(spark: SparkSession, tables: str) -> DataFr
     _run(scoring_stream.anomaly_counts_stream(spark, src, model, f"{run}/sink", f"{run}/checkpoint",
                                               available_now=True))
     return scoring_stream.read_minute_counts(spark, f"{run}/sink")
+
+
+# Further rollups -----------------------------------------------------------
+
+
+def protocol_volume_per_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """File-size volume of the log per hour and protocol."""
+    return rollups.protocol_volume(_log(spark, tables), "hour")
+
+
+def unknown_protocol_share_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, distinct usable outbound transfers whose protocol the stored vocabulary lacks.
+
+    A rising share means traffic the model never saw in training: time to retrain.
+    """
+    model = _model(spark, tables, ())
+    rows = _distinct_scorable(spark, tables)
+    flagged = rows.select(day_label("inserted_at").alias("day"),
+                          features.unknown_protocol(model.protocols).alias("unknown"))
+    return (
+        flagged.groupBy("day")
+        .agg(F.count(F.lit(1)).alias("scored"), F.count_if("unknown").alias("unknown_protocol"))
+        .withColumn("unknown_share", F.col("unknown_protocol") / F.col("scored"))
+    )
