@@ -78,14 +78,6 @@ def floor_rank_from_counts(
     return ranked.groupBy(*keys).agg(*picks)
 
 
-def _type6_index(p: int) -> tuple[Column, Column]:
-    """``f = floor(p * (n + 1) / 100)`` and the fraction ``pos - f``, exactly."""
-    scaled = F.expr(f"_n * {int(p)} + {int(p)}")
-    f = F.expr(f"(_n * {int(p)} + {int(p)}) div 100")
-    frac = (scaled - f * 100) / F.lit(100.0)
-    return f, frac
-
-
 def type6_position(p: int, n: int) -> tuple[int, float]:
     """``f = floor(p * (n + 1) / 100)`` and ``pos - f``, in exact integer arithmetic."""
     scaled = int(p) * (n + 1)

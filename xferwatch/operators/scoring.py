@@ -176,21 +176,42 @@ def assign(df: DataFrame, model: ScoringModel, keep: Sequence[str] | None = None
     )
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Pass a frame's rows on unchanged, as a boundary filters are not pushed across.
+
+    The optimizer moves a filter below the projections that define its columns
+    and inlines their expressions.  For a filter on the verdict that would copy
+    the whole nearest-centroid computation into the scan's predicate, several
+    times over, and a method that large is never compiled by the JVM's JIT.
+    Re-emitting each row through a one-element ``inline`` keeps the verdict a
+    computed column: distances are evaluated once per row, in generated code,
+    and the filter reads the result.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def score(df: DataFrame, model: ScoringModel, keep: Sequence[str] | None = None,
           percent: int = ANOMALY_PERCENT, round_digits: int | None = None) -> DataFrame:
-    """Add cluster, distance, threshold, is_anomaly and unknown_protocol."""
+    """Add cluster, distance, threshold, is_anomaly and unknown_protocol.
+
+    Filters that should reach the scan (time ranges, direction) belong before
+    this step; the result is fenced (see ``fence``) so that filters on the
+    verdict read computed columns.
+    """
     assigned = assign(df, model, keep, round_digits)
     out = [c for c in assigned.columns if c != "_pos"]
-    return assigned.select(
+    scored = assigned.select(
         *out, threshold_of(F.col("_pos"), model, percent).alias("threshold")
     ).withColumn("is_anomaly", is_anomalous(F.col("distance"), F.col("threshold")))
+    return fence(scored)
 
 
 def anomaly_documents(scored: DataFrame, *extra: Column) -> DataFrame:
     """One document per distinct anomalous transfer, plus any ``extra`` columns.
 
     Repeated rows of a transfer are exact copies and score the same, so the
-    de-duplication runs after the anomaly filter, over the few anomalous rows.
+    de-duplication (a hash ``distinct`` over the document's columns) runs after
+    the anomaly filter, over the few anomalous rows.
     """
     return (
         scored.where(F.col("is_anomaly"))
@@ -202,7 +223,7 @@ def anomaly_documents(scored: DataFrame, *extra: Column) -> DataFrame:
             time_label(time_bucket("inserted_at", "second")).alias("insertedat"),
             *extra,
         )
-        .dropDuplicates(["transfer_id"])
+        .distinct()
     )
 
 

@@ -282,7 +282,8 @@ def log_ingest(spark: SparkSession, source_path: str, target: str, fmt: str = "p
     the same table.
     """
     wide = spark.read.format(fmt).schema(TRANSFER_LOG_SCHEMA).load(source_path)
-    rows = typed(wide).dropDuplicates(["transfer_id"]).withColumn("insert_date", F.to_date("inserted_at"))
+    # Rows sharing a transfer_id are exact copies: distinct keeps one of each.
+    rows = typed(wide).distinct().withColumn("insert_date", F.to_date("inserted_at"))
     upsert_partitions(spark, rows, target, ["transfer_id"], "insert_date")
 
 
@@ -315,7 +316,7 @@ def split_for_scoring(log: DataFrame, model: ScoringModel) -> tuple[DataFrame, D
     tagged = rows.withColumn("_reason", quarantine_reason(model.protocols))
     valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
     bad = tagged.where(F.col("_reason").isNotNull()).select("transfer_id", F.col("_reason").alias("reason"))
-    return valid, bad.dropDuplicates(["transfer_id"])
+    return valid, bad.distinct()
 
 
 def log_validation(spark: SparkSession, log: DataFrame, model: ScoringModel, quarantine_path: str) -> DataFrame:

@@ -129,7 +129,9 @@ def feature_moments(spark: SparkSession, tables: str) -> DataFrame:
 def _distinct_scorable(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     base = ["transfer_id", "protocol", "file_size", "transfer_time", "inserted_at"]
     wanted = base + [c for c in cols if c not in base]
-    return scorable(_log(spark, tables)).select(*wanted).dropDuplicates(["transfer_id"])
+    # Rows sharing a transfer_id are exact copies, so a plain distinct keeps one
+    # per transfer and runs as a hash aggregation (no sort).
+    return scorable(_log(spark, tables)).select(*wanted).distinct()
 
 
 def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -456,7 +458,7 @@ def model_training_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct usable outbound transfer's side of a reproducible 70/30 split."""
-    rows = scorable(_log(spark, tables)).select("transfer_id").dropDuplicates(["transfer_id"])
+    rows = scorable(_log(spark, tables)).select("transfer_id").distinct()
     return rows.select("transfer_id", split.side("transfer_id").alias("side"))
 
 

@@ -42,7 +42,7 @@ def scoring_stream(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        out = batch.dropDuplicates(["transfer_id"]).select(
+        out = batch.distinct().select(
             F.lit("anomalies").alias("doc_type"),
             doc_id("anomalies", ["transfer_id"]).alias("doc_id"),
             *ANOMALY_COLUMNS,
