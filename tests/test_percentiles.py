@@ -48,12 +48,14 @@ def test_type6_matches_brute_force_with_ties_and_skew(spark):
     rows += [(1, rng.gauss(5, 2)) for _ in range(57)]
     rows += [(2, 4.2)]
     rows += [(3, float(v)) for v in (3, 1, 2, 2, 2)]
+    # A third of a group is one repeated value, right where the upper targets fall.
+    rows += [(4, float(v)) for v in range(6000)] + [(4, 5990.5)] * 3000
     df = spark.createDataFrame(rows, "g int, v double").repartition(5)
     percents = [50, 75, 90, 99, 100]
     # A coarse sketch makes brackets miss, which must widen and stay exact.
     for accuracy in (10000, 20):
         got = {r.g: r for r in type6_percentiles(df, ["g"], "v", percents, accuracy=accuracy).collect()}
-        for g in (0, 1, 2, 3):
+        for g in (0, 1, 2, 3, 4):
             xs = [v for k, v in rows if k == g]
             for p in percents:
                 assert got[g][f"p{p}"] == pytest.approx(type6(xs, p), rel=1e-12, abs=1e-12), (g, p, accuracy)

@@ -106,8 +106,9 @@ def type6_percentiles(
     1. one aggregation gives each group's size, extremes and, from a mergeable
        quantile sketch, a narrow value bracket around every target rank;
     2. one aggregation counts the rows below and up to each bracket;
-    3. only the rows inside a bracket are ranked, by a window per (group,
-       percent), and the exact rank of a row is ``below + row_number``.
+    3. only the rows inside a bracket are ranked: equal values are counted
+       first, then a running count per (group, percent) gives each distinct
+       value its exact rank range, offset by the rows below the bracket.
 
     The sketch's rank error (``n / accuracy``) is far inside the bracket, and
     each bracket is checked against the counts; one that misses widens to its
@@ -184,13 +185,21 @@ def type6_percentiles(
         inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (
             F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
         candidates = df.select(*keys, v.alias("_v")).join(bounds, keys).where(inside)
-        order = Window.partitionBy(*_cols(keys), F.col("_p")).orderBy("_v")
-        ranked = candidates.select(
-            *keys, "_p", "_v", "_f", (F.col("_below") + F.row_number().over(order)).alias("_rank")
-        )
-        for r in ranked.where((F.col("_rank") == F.col("_f")) | (F.col("_rank") == F.col("_f") + 1)).collect():
+        # Equal values are counted first (map-side), so a value repeated by a
+        # third of a group is one row here; ranks come from running counts.
+        counted = candidates.groupBy(*keys, "_p", "_v", "_below", "_f").agg(F.count(F.lit(1)).alias("_c"))
+        order = Window.partitionBy(*_cols(keys), F.col("_p")).orderBy("_v").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        ranked = counted.select(
+            *keys, "_p", "_v", "_f", (F.col("_below") + F.sum("_c").over(order)).alias("_last"), "_c"
+        ).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+        first, last, f = F.col("_first"), F.col("_last"), F.col("_f")
+        wanted = ((first <= f) & (f <= last)) | ((first <= f + 1) & (f + 1 <= last))
+        for r in ranked.where(wanted).collect():
             slot = picked.setdefault((tuple(r[k] for k in keys), int(r["_p"])), {})
-            slot[int(r["_rank"] - r["_f"])] = float(r["_v"])
+            for offset in (0, 1):
+                if r["_first"] <= r["_f"] + offset <= r["_last"]:
+                    slot[offset] = float(r["_v"])
 
     out = []
     for key, n, lo_v, hi_v, t in groups:

@@ -232,7 +232,8 @@ class FittedModel:
     training: TrainingSet
 
     def release(self) -> None:
-        """Drop the persisted training rows once the model's tables are written."""
+        """Drop the persisted training rows and distances once the tables are written."""
+        self.tables.distances.unpersist()
         self.training.release()
 
 
@@ -282,10 +283,16 @@ def fit(
             digits = None
         else:
             raise ValueError(f"unknown method {method!r}; expected 'mllib' or 'lloyd'")
-        distances = assign_rows(ts, centroids, digits).select("cluster", "distance")
+        # Every training row's distance, computed once: the cost, the score and
+        # the thresholds all read it, and it is saved as the distance history.
+        distances = assign_rows(ts, centroids, digits).select("cluster", "distance").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         tables = model_tables(ts, centroids, distances)
-        fit_cost = clustering_cost(ts, centroids, digits).collect()[0]
-        return FittedModel(tables, cluster_summary(tables), float(fit_cost.cost), float(fit_cost.score), history, ts)
+        totals = distances.agg(
+            F.sum(F.col("distance") * F.col("distance")).alias("cost"), F.avg("distance").alias("score")
+        ).collect()[0]
+        return FittedModel(tables, cluster_summary(tables), float(totals.cost), float(totals.score), history, ts)
     except BaseException:
         ts.release()
         raise
