@@ -61,3 +61,35 @@ def test_partitioning_does_not_change_rollups(spark, sf001):
     a = rollups.duration_percentiles(log).collect()
     b = rollups.duration_percentiles(log.repartition(3)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_typed_projection_converts_or_nulls(spark):
+    from xferwatch.sources.transfer_log import scorable, typed
+
+    # Made-up rows of a log whose columns all arrived as text.
+    raw = spark.createDataFrame(
+        [
+            ("1", "send", "FTP", "100", "1.5", "a", "2016-01-07 09:05:03.0"),
+            ("2", "send", "FTP", "lots", "2.0", "a", "2016-01-07 09:05:04"),
+            ("3", "send", "FTP", "300", "n/a", "b", "not a time"),
+        ],
+        "transfer_id string, direction string, protocol string, file_size string, transfer_time string, "
+        "api string, inserted_at string",
+    )
+    rows = {r.transfer_id: r for r in typed(raw).collect()}
+    assert rows[1].file_size == 100 and rows[1].transfer_time == 1.5
+    assert rows[1].inserted_at == dt.datetime(2016, 1, 7, 9, 5, 3)
+    assert rows[2].file_size is None
+    assert rows[3].transfer_time is None and rows[3].inserted_at is None
+    assert [r.transfer_id for r in scorable(typed(raw)).collect()] == [1]
+
+
+def test_day_grain_rollup_of_hand_rows(spark):
+    log = _hand_log(spark)
+    stats = {(r.insertedat, r.protocol, r.filesize): (r.percentile50, r.percentile90, r.percentile99)
+             for r in rollups.duration_percentiles(log, "day").collect()}
+    assert stats == {
+        ("2016-1-7 0:0:0", "FTP", 100): (3.0, 4.0, 4.0),
+        ("2016-1-7 0:0:0", "FTP", 500): (9.0, 9.0, 9.0),
+        ("2016-1-7 0:0:0", "HTTP", 200): (0.5, 0.5, 0.5),
+    }
