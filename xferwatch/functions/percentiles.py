@@ -233,10 +233,14 @@ def approx_percentiles(
 ) -> DataFrame:
     """Approximate percentiles per group from one mergeable sketch per group.
 
-    The rank error is at most ``n / accuracy``; every answer is one of the
-    group's values.  Output: ``keys``, exact ``n`` and ``{prefix}{P}``.
+    The target is the floor-rank element, 1-based rank ``floor(n * P / 100) + 1``.
+    A sketch answers fraction ``q`` with the element of rank ``ceil(q * n)``,
+    so each fraction is nudged up by ``RANK_NUDGE``: small groups (kept whole by
+    the sketch) then get exactly the floor-rank element, and large ones are
+    within the sketch's rank error of ``n / accuracy``.  Every answer is one of
+    the group's values.  Output: ``keys``, exact ``n`` and ``{prefix}{P}``.
     """
-    qs = [p / 100.0 for p in percents]
+    qs = [min(1.0, p / 100.0 + RANK_NUDGE) for p in percents]
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, qs, accuracy).alias("_q"),
@@ -244,3 +248,8 @@ def approx_percentiles(
     return agg.select(
         *keys, "n", *[F.col("_q")[i].alias(f"{prefix}{p}") for i, p in enumerate(percents)]
     )
+
+
+# Added to a sketch's fraction so that ceil(q * n) lands on floor(n * P / 100) + 1
+# for every group smaller than a billion rows.
+RANK_NUDGE = 1e-9
