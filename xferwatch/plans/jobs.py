@@ -51,14 +51,18 @@ ROLLUP_KEYS = {
 
 
 def rollup_documents_job(spark: SparkSession, log: DataFrame, out_root: str, grain: str = "second",
-                         fmt: str = "json") -> dict[str, str]:
+                         fmt: str = "json", persist_input: bool = False) -> dict[str, str]:
     """Write the three rollup views of a log as document sets, one per view.
 
-    The outbound slice of the log (only the columns the views use) is
-    persisted once and feeds all three aggregations.
+    Each view is its own aggregation over the outbound rows.  A columnar file
+    source is cheaper to scan again (six columns, filters pushed down) than to
+    cache at scale; set ``persist_input`` when the log comes from a slow source
+    such as a database, so that it is read only once.
     """
     base = outbound(log).select("direction", "protocol", "api", "file_size", "transfer_time", "inserted_at")
-    base = base.where(F.col("inserted_at").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    base = base.where(F.col("inserted_at").isNotNull())
+    if persist_input:
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         views = {
             "transferstats": rollups.duration_percentiles(base, grain),
@@ -70,7 +74,8 @@ def rollup_documents_job(spark: SparkSession, log: DataFrame, out_root: str, gra
             for name, df in views.items()
         }
     finally:
-        base.unpersist()
+        if persist_input:
+            base.unpersist()
 
 
 def read_rollup_documents(spark: SparkSession, out_root: str, fmt: str = "json") -> DataFrame:
