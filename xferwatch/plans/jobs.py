@@ -21,7 +21,7 @@ from ..operators import clustering, model_reports, rollups, scoring
 from ..settings import ANOMALY_PERCENT, K, KMEANS_RUNS, LLOYD_ROUNDS
 from ..sources import documents
 from ..sources.cursor import CursorStore, earliest_micros
-from ..sources.model_store import ModelTables, ScoringModel, inline_model, save_model, small_parts
+from ..sources.model_store import ModelTables, ScoringModel, inline_model, load_model, save_model, small_parts
 from ..sources.tables import upsert_partitions
 from ..sources.transfer_log import (
     TRANSFER_LOG_SCHEMA,
@@ -113,11 +113,13 @@ def model_training_job(spark: SparkSession, log: DataFrame, model_root: str, sta
     train = in_range(scorable(typed(log)), start, end)
     fitted = clustering.fit(train, k=k, method=method, runs=runs, rounds=rounds, seed=seed)
     try:
-        version = save_model(spark, model_root, fitted.tables)
+        metrics = spark.createDataFrame(
+            [(k, method, fitted.cost, fitted.score, [s for s, _ in fitted.runs], [c for _, c in fitted.runs])],
+            "k int, method string, cost double, score double, run_seeds array<int>, run_costs array<double>",
+        )
+        version = save_model(spark, model_root, fitted.tables, extra={"fit_metrics": metrics})
     finally:
         fitted.release()
-    from ..sources.model_store import load_model
-
     saved = load_model(spark, model_root, version)
     return TrainingReport(version, clustering.cluster_summary(saved), fitted.cost, fitted.score, fitted.runs)
 

@@ -152,12 +152,14 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def save_model(spark: SparkSession, root: str, tables: ModelTables, version: int | None = None) -> int:
+def save_model(spark: SparkSession, root: str, tables: ModelTables, version: int | None = None,
+               extra: dict[str, DataFrame] | None = None) -> int:
     """Write the four tables as a new version under ``root`` and return it.
 
     An existing version is never overwritten: every table is written in
     error-if-exists mode, and the version counts as written only once its
-    commit marker exists, after all four tables.
+    commit marker exists, after all four tables.  ``extra`` tables (such as a
+    fit's metrics) are written into the same version folder.
     """
     if version is None:
         existing = [int(n.split("=", 1)[1]) for n in list_children(spark, root) if n.startswith("version=")]
@@ -167,6 +169,8 @@ def save_model(spark: SparkSession, root: str, tables: ModelTables, version: int
         raise FileExistsError(f"model version {version} already exists under {root}")
     for part in PARTS:
         getattr(tables, part).write.mode("errorifexists").parquet(f"{folder}/{part}")
+    for name, df in (extra or {}).items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     write_marker(spark, f"{folder}/{COMMIT_MARKER}")
     return version
 
