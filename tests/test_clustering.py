@@ -136,3 +136,42 @@ def test_cost_is_squared_and_score_is_mean_distance(spark):
     ts = clustering.TrainingSet(spark, [], [0.0, 0.0], [0.0, 0.0], rows)
     r = clustering.clustering_cost(ts, [[0.0, 0.0]]).collect()[0]
     assert (r.n, r.cost, r.score) == (2, 25.0, 3.5)
+
+
+def test_reproducible_k_sweep_matches_numpy(spark, sf001):
+    got = {r.k: r for r in queries.deterministic_k_sweep(spark, sf001, ks=(5, 9)).collect()}
+    pdf = training_frame(sf001)
+    for k in (5, 9):
+        c, pos, dist = numpy_lloyd(pdf, k=k)
+        assert got[k].cost == pytest.approx(float((dist ** 2).sum()), rel=1e-9)
+        assert got[k].score == pytest.approx(float(dist.mean()), rel=1e-9)
+        assert got[k].clusters == len(set(pos.tolist()))
+
+
+def test_reproducible_train_and_score_matches_numpy(spark, sf001):
+    pdf = training_frame(sf001)
+    c, pos, dist = numpy_lloyd(pdf)
+    thresholds = {j: type6(list(dist[pos == j]), 99) for j in range(len(c))}
+    protocols = sorted(pdf.protocol.unique())
+    onehot = np.array([[1.0 if p == q else 0.0 for q in protocols] for p in pdf.protocol])
+    x = np.column_stack([onehot, pdf.file_size.astype(float), pdf.transfer_time.astype(float)])
+    means, sds = x.mean(axis=0), x.std(axis=0)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    later = con.execute(f"""
+        SELECT DISTINCT transfer_id, protocol, file_size, transfer_time
+        FROM read_parquet('{sf001}/transfer_log.parquet')
+        WHERE direction = 'send' AND protocol IS NOT NULL AND file_size IS NOT NULL
+          AND transfer_time IS NOT NULL AND inserted_at >= TIMESTAMPTZ '2026-03-22 00:00:00+00'
+    """).fetchdf()
+    xt = np.column_stack([np.array([[1.0 if p == q else 0.0 for q in protocols] for p in later.protocol]),
+                          later.file_size.astype(float), later.transfer_time.astype(float)])
+    zt = np.where(sds > 0, (xt - means) / np.where(sds > 0, sds, 1), xt - means)
+    d2 = ((zt[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    best = np.argmin(np.round(d2, 7), axis=1)
+    d = np.sqrt(d2[np.arange(len(zt)), best])
+    want = {int(t) for t, j, dj in zip(later.transfer_id, best, d)
+            if dj > 0 and (thresholds[int(j)] is None or dj > thresholds[int(j)])}
+    got = {r.transfer_id for r in queries.deterministic_train_and_score(spark, sf001).collect()}
+    assert len(got ^ want) <= 1
+    assert len(want) > 0
