@@ -6,6 +6,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from xferwatch.functions.percentiles import approx_percentiles, floor_rank_percentiles, type6_percentiles
 
@@ -90,3 +92,26 @@ def test_approx_percentiles_within_rank_error(spark):
         target = n * p // 100 + 1
         ranks = [i + 1 for i, x in enumerate(s) if x == r[f"percentile{p}"]]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+small_groups = st.dictionaries(
+    st.integers(min_value=0, max_value=3),
+    st.lists(st.integers(min_value=-5, max_value=5).map(float), min_size=1, max_size=40),
+    min_size=1,
+    max_size=4,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(groups=small_groups)
+def test_percentiles_property(spark, groups):
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g int, v double")
+    floor_rank = {r.g: r for r in floor_rank_percentiles(df, ["g"], "v").collect()}
+    t6 = {r.g: r for r in type6_percentiles(df, ["g"], "v", [50, 99, 100]).collect()}
+    for g, vs in groups.items():
+        xs = sorted(vs)
+        for p in (50, 90, 99):
+            assert floor_rank[g][f"percentile{p}"] == xs[len(xs) * p // 100]
+        for p in (50, 99, 100):
+            assert t6[g][f"p{p}"] == pytest.approx(type6(xs, p), rel=1e-12, abs=1e-12)

@@ -17,9 +17,10 @@ stays distributed: only its k per-cluster thresholds reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.percentiles import type6_percentiles
@@ -78,13 +79,30 @@ SmallParts = tuple[list, list, list]
 
 
 def small_parts(tables: ModelTables) -> SmallParts:
-    """Vocabulary, scaler and centroid rows, each checked to be model-sized."""
-    return (
-        bounded_rows(tables.vocabulary.select("protocol", "protocol_index"), MAX_VOCABULARY, "vocabulary"),
-        bounded_rows(tables.scaler.select("feature_index", "feature", "mean", "stdev"), MAX_VOCABULARY + 2,
-                     "scaler"),
-        bounded_rows(tables.centroids.select("cluster", "centroid"), MAX_CLUSTERS, "centroids"),
-    )
+    """Vocabulary, scaler and centroid rows, each checked to be model-sized.
+
+    The three tables are read in one job: each is capped one row past its bound
+    (so an oversized table is detected without reading it whole) and shipped as
+    JSON lines, whose doubles parse back to the same values.
+    """
+    parts = {
+        "vocabulary": (tables.vocabulary, ("protocol", "protocol_index"), MAX_VOCABULARY),
+        "scaler": (tables.scaler, ("feature_index", "feature", "mean", "stdev"), MAX_VOCABULARY + 2),
+        "centroids": (tables.centroids, ("cluster", "centroid"), MAX_CLUSTERS),
+    }
+    lines = None
+    for name, (df, cols, bound) in parts.items():
+        part = df.select(F.lit(name).alias("part"), F.to_json(F.struct(*cols)).alias("row")).limit(bound + 1)
+        lines = part if lines is None else lines.unionByName(part)
+    out: dict[str, list] = {name: [] for name in parts}
+    for r in lines.collect():
+        cols = parts[r.part][1]
+        fields = json.loads(r.row)
+        out[r.part].append(Row(**{c: fields.get(c) for c in cols}))
+    for name, (_, _, bound) in parts.items():
+        if len(out[name]) > bound:
+            raise ValueError(f"{name} has more than {bound} rows; it is not model-sized")
+    return out["vocabulary"], out["scaler"], out["centroids"]
 
 
 def cluster_thresholds(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> DataFrame:
