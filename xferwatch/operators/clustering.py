@@ -40,7 +40,7 @@ from ..settings import (
 )
 from ..sources.model_store import ModelTables
 from .features import feature_names, fit_vocabulary, moments
-from .scoring import _z, d2_field, nearest_sql, numeric_parts, protocol_index
+from .scoring import d2_field, nearest_sql, numeric_parts, protocol_index, standardize_value
 
 # How many of the lowest row keys to inspect for seeds before falling back to
 # a distributed search over all distinct vectors.
@@ -72,7 +72,8 @@ class TrainingSet:
 
     def indicator_values(self, j: int) -> tuple[float, float]:
         """Standardised value of indicator ``j`` when off and when on."""
-        return _z(0.0, self.means[j], self.stdevs[j]), _z(1.0, self.means[j], self.stdevs[j])
+        return (standardize_value(0.0, self.means[j], self.stdevs[j]),
+                standardize_value(1.0, self.means[j], self.stdevs[j]))
 
     def z_columns(self) -> list[Column]:
         """The full standardised vector as columns."""

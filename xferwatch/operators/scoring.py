@@ -6,10 +6,11 @@ type-6 99th percentile of its training distances.  It is anomalous when its
 distance is positive and either the cluster has no history or the distance
 exceeds the threshold (strictly, unrounded).
 
-Scoring is one projection: the model is small and checked, so centroids,
-scaler and thresholds are literals in the expression.  There is no join and no
-shuffle, the whole step stays in generated code, and batch slices and stream
-micro-batches score identically.
+Scoring is a short chain of projections: the model is small and checked, so
+centroids, scaler and thresholds are constants in the expressions, and the
+protocol part of every centroid distance is a lookup precomputed per protocol.
+There is no join and no shuffle, every step stays in generated code, and batch
+slices and stream micro-batches score identically.
 """
 
 from __future__ import annotations
@@ -19,23 +20,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import time_bucket, time_label
 from ..functions import sqltext
+from ..functions.timefmt import time_bucket, time_label
 from ..settings import ANOMALY_PERCENT
 from ..sources.model_store import ScoringModel
 from .features import raw_feature_columns, standardized_columns
 
-DOCUMENT_SCHEMA = (
-    "transfer_id bigint, transportprotocol string, sizeoffile bigint, timetotransfer double, insertedat string"
-)
-
-
 def standardized(model: ScoringModel) -> list[Column]:
     """Standardised feature columns under a model's vocabulary and scaler."""
     return standardized_columns(raw_feature_columns(model.protocols), model.means, model.stdevs)
 
 
-def _z(x: float, mean: float, sd: float) -> float:
+def standardize_value(x: float, mean: float, sd: float) -> float:
     """One standardised value, as the column expressions compute it."""
     return (x - mean) / sd if sd > 0 else x - mean
 
@@ -54,7 +50,7 @@ def indicator_parts(protocols: Sequence[str], means: Sequence[float], stdevs: Se
     for hot in range(p + 1):
         total = None
         for j in range(p):
-            d = _z(1.0 if j == hot else 0.0, means[j], stdevs[j]) - centre[j]
+            d = standardize_value(1.0 if j == hot else 0.0, means[j], stdevs[j]) - centre[j]
             total = d * d if total is None else total + d * d
         out.append(total)
     return out
