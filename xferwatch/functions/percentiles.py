@@ -155,20 +155,31 @@ def type6_percentiles(
     def broadcast_table(rows, fields: str) -> DataFrame:
         return F.broadcast(spark.createDataFrame(rows, f"{_ddl(schema)}, {fields}"))
 
-    # 2. Counts below and up to every bracket.
-    bracket_rows = [(*key, p, lo, hi) for key, _, _, _, t in groups for p, (_, _, lo, hi) in t.items()]
+    # 2. Counts below and up to every bracket: one wide row of bounds per group,
+    #    so each value is compared once per bracket without multiplying rows.
     counts: dict[tuple, tuple[int, int]] = {}
-    if bracket_rows:
-        brackets = broadcast_table(bracket_rows, "_p int, _lo double, _hi double")
-        for r in (
+    if any(t for *_, t in groups):
+        wide_rows = []
+        for key, _, _, _, t in groups:
+            row = list(key)
+            for p in percents:
+                lo, hi = (t[p][2], t[p][3]) if p in t else (None, None)
+                row += [lo, hi]
+            wide_rows.append(tuple(row))
+        fields = ", ".join(f"_lo{p} double, _hi{p} double" for p in percents)
+        wide = broadcast_table(wide_rows, fields)
+        found = (
             df.select(*keys, v.alias("_v"))
-            .join(brackets, keys)
-            .groupBy(*keys, "_p")
-            .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                 F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
+            .join(wide, keys)
+            .groupBy(*keys)
+            .agg(*[F.count_if(F.col("_v") < F.col(f"_lo{p}")).alias(f"_below{p}") for p in percents],
+                 *[F.count_if(F.col("_v") <= F.col(f"_hi{p}")).alias(f"_upto{p}") for p in percents])
             .collect()
-        ):
-            counts[(tuple(r[k] for k in keys), int(r["_p"]))] = (int(r["_below"]), int(r["_upto"]))
+        )
+        for r in found:
+            key = tuple(r[k] for k in keys)
+            for p in percents:
+                counts[(key, p)] = (int(r[f"_below{p}"]), int(r[f"_upto{p}"]))
 
     # 3. Rank the rows inside each (checked, else widened) bracket.
     rank_rows = []
