@@ -37,11 +37,12 @@ def earliest_micros(df: DataFrame, column: str = "inserted_at") -> dt.datetime |
 
 
 class CursorStore:
-    """A versioned cursor at ``path``."""
+    """A versioned cursor at ``path``, written by one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._version: int | None = None
 
     def _versions(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
@@ -55,10 +56,11 @@ class CursorStore:
             return None
         row = (
             log.orderBy(F.col("version").desc())
-            .select(F.unix_micros("insertedtime").alias("m"))
+            .select("version", F.unix_micros("insertedtime").alias("m"))
             .limit(1)
             .collect()
         )
+        self._version = int(row[0].version) if row else 0
         return to_utc(row[0].m) if row else None
 
     def table(self) -> DataFrame:
@@ -71,10 +73,11 @@ class CursorStore:
 
     def write(self, value: dt.datetime) -> None:
         """Insert the cursor when none exists, otherwise replace it."""
-        log = self._versions()
-        version = 1
-        if log is not None:
-            top = log.agg(F.max("version").alias("v")).collect()[0].v
-            version = (top or 0) + 1
+        if self._version is None:
+            log = self._versions()
+            top = log.agg(F.max("version").alias("v")).collect()[0].v if log is not None else None
+            self._version = top or 0
+        version = self._version + 1
         row = self.spark.createDataFrame([(version, value)], "version bigint, insertedtime timestamp")
         row.coalesce(1).write.mode("append").parquet(self.path)
+        self._version = version
