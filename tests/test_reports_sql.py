@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from xferwatch.plans import queries, reference_sql
+from xferwatch.plans import queries, sql_statements
 
-NAMES = [n for n in reference_sql.names() if hasattr(queries, n)]
+NAMES = [n for n in sql_statements.names() if hasattr(queries, n)]
 
 # Reports whose result equals another statement's: streams end equal to batch.
 SAME_AS = {
@@ -29,10 +29,10 @@ def test_every_statement_has_a_report():
 def test_report_matches_sql(spark, request, name, where):
     folder = request.getfixturevalue(where)
     got = getattr(queries, name)(spark, folder)
-    assert_same_rows(got, duck(folder, reference_sql.load(name)))
+    assert_same_rows(got, duck(folder, sql_statements.load(name)))
 
 
 @pytest.mark.parametrize("name", sorted(SAME_AS))
 def test_report_matches_equivalent_sql(spark, sf001, name):
     got = getattr(queries, name)(spark, sf001)
-    assert_same_rows(got, duck(sf001, reference_sql.load(SAME_AS[name])))
+    assert_same_rows(got, duck(sf001, sql_statements.load(SAME_AS[name])))
