@@ -93,3 +93,15 @@ def test_day_grain_rollup_of_hand_rows(spark):
         ("2016-1-7 0:0:0", "FTP", 500): (9.0, 9.0, 9.0),
         ("2016-1-7 0:0:0", "HTTP", 200): (0.5, 0.5, 0.5),
     }
+
+
+def test_read_log_with_declared_schema(spark, sf001):
+    from xferwatch.sources.transfer_log import TRANSFER_LOG_SCHEMA, read_log
+
+    log = read_log(spark, f"{sf001}/transfer_log.parquet", schema=TRANSFER_LOG_SCHEMA)
+    assert log.schema == TRANSFER_LOG_SCHEMA
+    plan = rollups.protocol_volume(log)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    # Only the named columns are read, and the direction test reaches the scan.
+    assert "comment" not in scan and "file_name" not in scan
+    assert "EqualTo(direction,send)" in scan

@@ -28,8 +28,3 @@ def time_label(ts: Column | str) -> Column:
 def day_label(ts: Column | str) -> Column:
     """Write the date of a timestamp without zero padding."""
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, DAY_PATTERN)
-
-
-def bucket_label(ts: Column | str, grain: str = "second") -> Column:
-    """Label of the bucket a timestamp falls in."""
-    return time_label(time_bucket(ts, grain))

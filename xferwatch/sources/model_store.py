@@ -16,7 +16,6 @@ stays distributed: only its k per-cluster thresholds reach the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 from dataclasses import dataclass, field
 
@@ -67,14 +66,6 @@ def read_model_tables(spark: SparkSession, folder: str, prefix: str = "model_")
     return ModelTables(*(table(spark, folder, f"{prefix}{part}") for part in PARTS))
 
 
-def bounded_rows(df: DataFrame, bound: int, what: str) -> list:
-    """All rows of a table that must be model-sized; more than ``bound`` is an error."""
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"{what} has more than {bound} rows; it is not model-sized")
-    return rows
-
-
 SmallParts = tuple[list, list, list]
 
 
@@ -204,8 +195,3 @@ def load_model(spark: SparkSession, root: str, version: int | None = None) -> Mo
         raise FileNotFoundError(f"model version {version} under {root} is missing or incomplete")
     folder = f"{root.rstrip('/')}/{_version_name(version)}"
     return ModelTables(*(spark.read.parquet(f"{folder}/{part}") for part in PARTS))
-
-
-def model_version_stamp() -> str:
-    """A UTC stamp to record alongside a saved version."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .transfer_log import TRANSFER_LOG_SCHEMA
@@ -97,8 +96,3 @@ def upsert_partitions(
         .partitionBy(partition_by)
         .parquet(path)
     )
-
-
-def with_partition_day(df: DataFrame, ts: str, name: str = "day") -> DataFrame:
-    """Add the UTC date of a timestamp column as a partition column."""
-    return df.withColumn(name, F.to_date(F.col(ts)))
