@@ -105,3 +105,13 @@ def test_read_log_with_declared_schema(spark, sf001):
     # Only the named columns are read, and the direction test reaches the scan.
     assert "comment" not in scan and "file_name" not in scan
     assert "EqualTo(direction,send)" in scan
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    import pytest
+
+    from xferwatch.sources.transfer_log import read_log_jdbc
+
+    with pytest.raises(ValueError):
+        read_log_jdbc(spark, "jdbc:unused://host/db", "transfer_log", partition_column="transfer_id",
+                      num_partitions=8)
