@@ -115,3 +115,40 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         read_log_jdbc(spark, "jdbc:unused://host/db", "transfer_log", partition_column="transfer_id",
                       num_partitions=8)
+
+
+def test_buckets_and_labels_ignore_the_session_time_zone(spark, sf001):
+    from xferwatch.functions.timefmt import day_label, time_bucket, time_label, utc_date
+
+    log = spark.read.parquet(f"{sf001}/spike_log.parquet")
+    probe = spark.createDataFrame(
+        [(dt.datetime(2016, 1, 7, 9, 5, 3, 999000, tzinfo=dt.timezone.utc),),
+         (dt.datetime(2016, 3, 13, 7, 30, 0, tzinfo=dt.timezone.utc),),
+         (dt.datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=dt.timezone.utc),)],
+        "t timestamp",
+    )
+
+    def labels():
+        return [
+            (r.s, r.h, r.d, str(r.u))
+            for r in probe.select(
+                time_label(time_bucket("t", "second")).alias("s"),
+                time_label(time_bucket("t", "hour")).alias("h"),
+                day_label("t").alias("d"),
+                utc_date("t").alias("u"),
+            ).collect()
+        ]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = (labels(), sorted(rollups.duration_percentiles(log, "day").collect()))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        elsewhere = (labels(), sorted(rollups.duration_percentiles(log, "day").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == elsewhere
+    assert utc[0] == [
+        ("2016-1-7 9:5:3", "2016-1-7 9:0:0", "2016-1-7", "2016-01-07"),
+        ("2016-3-13 7:30:0", "2016-3-13 7:0:0", "2016-3-13", "2016-03-13"),
+        ("1969-12-31 23:59:59", "1969-12-31 23:0:0", "1969-12-31", "1969-12-31"),
+    ]

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import LABEL_PATTERN
+from ..functions.timefmt import label_date, utc_date
 from ..operators import clustering, model_reports, rollups, scoring
 from ..settings import ANOMALY_PERCENT, K, KMEANS_RUNS, LLOYD_ROUNDS
 from ..sources import documents
@@ -269,7 +269,7 @@ def merge_anomaly_documents(spark: SparkSession, docs: DataFrame, path: str) ->
     A transfer's day comes from its own second label, so a key always lands in
     the same partition and only the days in ``docs`` are rewritten.
     """
-    day = F.to_date(F.to_timestamp("insertedat", LABEL_PATTERN))
+    day = label_date("insertedat")
     documents.upsert_documents(spark, docs.withColumn("day", day), path, ANOMALY_TYPE, ["transfer_id"], "day")
 
 
@@ -290,7 +290,7 @@ def log_ingest(spark: SparkSession, source_path: str, target: str, fmt: str = "p
     """
     wide = spark.read.format(fmt).schema(TRANSFER_LOG_SCHEMA).load(source_path)
     # Rows sharing a transfer_id are exact copies: distinct keeps one of each.
-    rows = typed(wide).distinct().withColumn("insert_date", F.to_date("inserted_at"))
+    rows = typed(wide).distinct().withColumn("insert_date", utc_date("inserted_at"))
     upsert_partitions(spark, rows, target, ["transfer_id"], "insert_date")
 
 
@@ -349,12 +349,12 @@ def refresh_volume_days(spark: SparkSession, log: DataFrame, arrived: DataFrame,
     """
     view = "protocolview" if by == "protocol" else "apiview"
     days = [r.day for r in arrived.where(F.col("inserted_at").isNotNull())
-            .select(F.to_date("inserted_at").alias("day")).distinct().collect()]
+            .select(utc_date("inserted_at").alias("day")).distinct().collect()]
     if not days:
         return []
-    touched = log.where(F.to_date("inserted_at").isin(days))
+    touched = log.where(utc_date("inserted_at").isin(days))
     vol = rollups.size_volume(touched, by, grain)
-    docs = vol.withColumn("day", F.to_date(F.to_timestamp("insertedat", LABEL_PATTERN)))
+    docs = vol.withColumn("day", label_date("insertedat"))
     documents.upsert_documents(spark, docs, docs_path, view, ["insertedat", by], "day")
     return sorted(days)
 
@@ -364,7 +364,7 @@ def write_volume_days(spark: SparkSession, log: DataFrame, docs_path: str, by: s
     """Write per-``grain`` volume documents of a log as a day-partitioned document set."""
     view = "protocolview" if by == "protocol" else "apiview"
     vol = rollups.size_volume(log, by, grain)
-    docs = vol.withColumn("day", F.to_date(F.to_timestamp("insertedat", LABEL_PATTERN)))
+    docs = vol.withColumn("day", label_date("insertedat"))
     documents.upsert_documents(spark, docs, docs_path, view, ["insertedat", by], "day")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.percentiles import floor_rank_from_counts
-from ..functions.timefmt import time_bucket, time_label
+from ..functions.timefmt import time_bucket, time_label, utc_date
 from ..settings import POLL_INTERVAL, ROLLUP_PERCENTS
 from ..sources.documents import doc_id
 from ..sources.tables import path_exists, upsert_partitions
@@ -59,7 +59,7 @@ def volume_stream(
             "totaltransfer",
             "mintransfer",
             "maxtransfer",
-            F.to_date("bucket").alias("day"),
+            utc_date("bucket").alias("day"),
         ).withColumn("doc_id", doc_id(view, ["insertedat", by]))
         upsert_partitions(spark, docs, sink, ["doc_id"], "day")
 
@@ -94,7 +94,7 @@ def percentile_stream(
     group = ["bucket", "protocol", "filesize"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("day", F.to_date("bucket")).persist()
+        fresh = batch.withColumn("day", utc_date("bucket")).persist()
         try:
             upsert_partitions(spark, fresh, counts_path, [*group, "transfer_time"], "day")
             touched = fresh.select(*group, "day").distinct()
@@ -108,7 +108,7 @@ def percentile_stream(
                 "protocol",
                 "filesize",
                 *[f"percentile{p}" for p in percents],
-                F.to_date("bucket").alias("day"),
+                utc_date("bucket").alias("day"),
             ).withColumn("doc_id", doc_id("transferstats", ["insertedat", "protocol", "filesize"]))
             upsert_partitions(spark, docs, docs_path, ["doc_id"], "day")
         finally:

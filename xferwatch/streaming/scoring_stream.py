@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timefmt import LABEL_PATTERN, time_bucket
+from ..functions.timefmt import label_date, time_bucket, time_label, utc_date
 from ..operators import scoring
 from ..settings import POLL_INTERVAL
 from ..sources.documents import doc_id
@@ -46,7 +46,7 @@ def scoring_stream(
             F.lit("anomalies").alias("doc_type"),
             doc_id("anomalies", ["transfer_id"]).alias("doc_id"),
             *ANOMALY_COLUMNS,
-            F.to_date(F.to_timestamp("insertedat", LABEL_PATTERN)).alias("day"),
+            label_date("insertedat").alias("day"),
         )
         upsert_partitions(spark, out, sink, ["doc_id"], "day")
 
@@ -63,7 +63,7 @@ def _anomaly_rows(rows: DataFrame, model: ScoringModel) -> DataFrame:
         F.col("protocol").alias("transportprotocol"),
         F.col("file_size").alias("sizeoffile"),
         F.col("transfer_time").alias("timetotransfer"),
-        F.date_format(time_bucket("inserted_at", "second"), LABEL_PATTERN).alias("insertedat"),
+        time_label(time_bucket("inserted_at", "second")).alias("insertedat"),
     )
 
 
@@ -92,7 +92,7 @@ def anomaly_counts_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch.withColumn("day", F.to_date("minute_start")), sink, ["minute_start"], "day")
+        upsert_partitions(spark, batch.withColumn("day", utc_date("minute_start")), sink, ["minute_start"], "day")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
