@@ -623,3 +623,13 @@ def unknown_protocol_share_per_day(spark: SparkSession, tables: str) -> DataFram
         .agg(F.count(F.lit(1)).alias("scored"), F.count_if("unknown").alias("unknown_protocol"))
         .withColumn("unknown_share", F.col("unknown_protocol") / F.col("scored"))
     )
+
+
+def spike_log_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomaly documents of the peak-traffic copy under the stored model.
+
+    Bursts put many transfers of one size and protocol into the same second;
+    scoring them shows whether the model calls burst traffic anomalous.
+    """
+    model = jobs.load_checked_model(read_model_tables(spark, tables))
+    return jobs.anomaly_documents_of(_log(spark, tables, "spike_log"), model)
