@@ -40,7 +40,7 @@ from ..settings import (
 )
 from ..sources.model_store import ModelTables
 from .features import feature_names, fit_vocabulary, moments
-from .scoring import d2_field, nearest_sql, numeric_parts, protocol_index, standardize_value
+from .scoring import numeric_parts, protocol_index, standardize_value, with_nearest
 
 # How many of the lowest row keys to inspect for seeds before falling back to
 # a distributed search over all distinct vectors.
@@ -91,10 +91,10 @@ class TrainingSet:
             out.append(on if j == pidx else off)
         return out + [zs, zt]
 
-    def nearest(self, centroids: Sequence[Sequence[float]], digits: int | None) -> Column:
-        """Struct of the nearest centroid's position and squared distance."""
-        best = F.expr(nearest_sql(self.protocols, self.means, self.stdevs, centroids, digits))
-        return F.struct(best["pos"].alias("pos"), best[d2_field(digits)].alias("d2"))
+    def with_nearest(self, keep: Sequence[str], centroids: Sequence[Sequence[float]],
+                     digits: int | None) -> DataFrame:
+        """Training rows with ``_pos`` and ``_d2`` of their nearest centroid."""
+        return with_nearest(self.rows, keep, self.protocols, self.means, self.stdevs, centroids, digits)
 
     def release(self) -> None:
         self.rows.unpersist()
@@ -143,10 +143,6 @@ def first_distinct_vectors(ts: TrainingSet, k: int) -> list[list[float]]:
     return [ts.vector(r._pidx, r._zs, r._zt) for r in firsts.collect()]
 
 
-def _nearest(ts: TrainingSet, centroids: Sequence[Sequence[float]], digits: int | None) -> Column:
-    return ts.nearest(centroids, digits)
-
-
 def lloyd(
     ts: TrainingSet,
     seeds: Sequence[Sequence[float]],
@@ -158,9 +154,8 @@ def lloyd(
     centroids = [list(c) for c in seeds]
     zcols = ts.z_columns()
     for _ in range(rounds):
-        assigned = ts.rows.select(_nearest(ts, centroids, assign_digits)["pos"].alias("pos"), *[
-            z.alias(f"z{j}") for j, z in enumerate(zcols)
-        ])
+        nearest = ts.with_nearest(["_zs", "_zt"], centroids, assign_digits)
+        assigned = nearest.select(F.col("_pos").alias("pos"), *[z.alias(f"z{j}") for j, z in enumerate(zcols)])
         means = assigned.groupBy("pos").agg(
             *[F.round(F.avg(f"z{j}"), centroid_digits).alias(f"c{j}") for j in range(ts.dims)]
         )
@@ -205,9 +200,8 @@ def mllib_kmeans(
 
 def assign_rows(ts: TrainingSet, centroids: Sequence[Sequence[float]], digits: int | None = None) -> DataFrame:
     """Each training row's cluster (by position) and Euclidean distance."""
-    best = _nearest(ts, centroids, digits)
-    return ts.rows.select("transfer_id", best.alias("_b")).select(
-        "transfer_id", F.col("_b.pos").alias("cluster"), F.sqrt(F.col("_b.d2")).alias("distance")
+    return ts.with_nearest(["transfer_id"], centroids, digits).select(
+        "transfer_id", F.col("_pos").alias("cluster"), F.sqrt(F.col("_d2")).alias("distance")
     )
 
 
