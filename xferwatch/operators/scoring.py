@@ -124,47 +124,16 @@ def with_nearest(df: DataFrame, keep: Sequence[str], protocols: Sequence[str], m
     """Add ``_pos`` and ``_d2``: the nearest centroid's position and squared distance.
 
     ``df`` holds ``_pidx``, ``_zs`` and ``_zt``; ``keep`` and ``_pidx`` are
-    carried along.  Without rounding, the nearest centroid is the least
-    (distance, position) pair.  With rounding, positions compare by the
-    distance rounded to ``round_digits``; as rounding never reorders values,
-    the winner is the lowest position whose rounded distance equals the rounded
-    minimum.  Only distances within one rounding unit of the minimum can tie
-    with it, so a row with a single such distance is decided without rounding;
-    the rest round only the close candidates.
+    carried along.  The nearest centroid is the least (key, position) pair,
+    where the key is the squared distance, rounded to ``round_digits`` when
+    given; ``_d2`` is always the unrounded distance.  One compact expression
+    per row keeps planning and code generation cheap, which matters for fits
+    that re-plan with new centres every round.
     """
     keep = list(keep)
-    if round_digits is None:
-        best = F.expr(nearest_sql(protocols, means, stdevs, centroids, None))
-        return df.select(*keep, "_pidx", best.alias("_best")).select(
-            *keep, "_pidx", F.col("_best.pos").alias("_pos"), F.col("_best.k").alias("_d2")
-        )
-    names = [f"_d{i}" for i in range(len(centroids))]
-    digits = int(round_digits)
-    dists = [F.expr(squared_distance_sql(protocols, means, stdevs, c)).alias(n) for n, c in zip(names, centroids)]
-    smallest = F.least(*names) if len(names) > 1 else F.col(names[0])
-    # Values that round to the same place differ by less than one unit of it,
-    # so only distances this close to the minimum can tie with it once rounded.
-    hair = F.col("_m") + F.lit(2.0 * 10.0 ** (-digits))
-    near = None
-    for n in names:
-        term = F.when(F.col(n) <= hair, F.lit(1)).otherwise(F.lit(0))
-        near = term if near is None else near + term
-    step = df.select(*keep, "_pidx", *dists).select(*keep, "_pidx", *names, smallest.alias("_m"))
-    exact = F.lit(None)
-    for i in reversed(range(len(names))):
-        exact = F.when(F.col(names[i]) == F.col("_m"), F.lit(i)).otherwise(exact)
-    rounded = exact
-    for i in reversed(range(len(names))):
-        d = F.col(names[i])
-        ties = (d <= hair) & (F.round(d, digits) == F.round(F.col("_m"), digits))
-        rounded = F.when(ties, F.lit(i)).otherwise(rounded)
-    # Rounding runs only on rows where a second centroid is that close.
-    pos = F.when(near == F.lit(1), exact).otherwise(rounded)
-    chosen = F.col(names[-1])
-    for i in reversed(range(len(names) - 1)):
-        chosen = F.when(F.col("_pos") == F.lit(i), F.col(names[i])).otherwise(chosen)
-    return step.select(*keep, "_pidx", *names, pos.alias("_pos")).select(
-        *keep, "_pidx", "_pos", chosen.alias("_d2")
+    best = F.expr(nearest_sql(protocols, means, stdevs, centroids, round_digits))
+    return df.select(*keep, "_pidx", best.alias("_best")).select(
+        *keep, "_pidx", F.col("_best.pos").alias("_pos"), F.col(f"_best.{d2_field(round_digits)}").alias("_d2")
     )
 
 
