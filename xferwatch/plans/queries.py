@@ -633,3 +633,23 @@ def spike_log_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """
     model = jobs.load_checked_model(read_model_tables(spark, tables))
     return jobs.anomaly_documents_of(_log(spark, tables, "spike_log"), model)
+
+
+def cluster_drift_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and cluster: scored transfers, their mean distance, and the training mean.
+
+    ``drift`` is the day's mean distance over the cluster's mean training
+    distance; values well above 1 mean traffic has moved away from what the
+    model learned.  Clusters without training history have null drift.
+    """
+    scored = _scored(spark, tables)
+    daily = scored.groupBy(day_label("inserted_at").alias("day"), "cluster").agg(
+        F.count(F.lit(1)).alias("scored"), F.avg("distance").alias("mean_distance")
+    )
+    trained = read_model_tables(spark, tables).distances.groupBy("cluster").agg(
+        F.avg("distance").alias("training_mean")
+    )
+    return daily.join(trained, "cluster", "left").select(
+        "day", "cluster", "scored", "mean_distance", "training_mean",
+        (F.col("mean_distance") / F.col("training_mean")).alias("drift"),
+    )
