@@ -71,7 +71,8 @@ CHECKS = (
 BLOCKING_CHECKS = CHECKS[:4]
 
 
-def check_model(m: ModelTables, parts: SmallParts | None = None) -> list[tuple[str, bool, int]]:
+def check_model(m: ModelTables, parts: SmallParts | None = None,
+                history_rows: dict[int, int] | None = None) -> list[tuple[str, bool, int]]:
     """Five named checks that the four model tables fit together.
 
     * ``vocabulary_indices_dense``: protocol_index is exactly 0..P-1 once each;
@@ -123,19 +124,25 @@ def check_model(m: ModelTables, parts: SmallParts | None = None) -> list[tuple[s
         cent_bad += 1 if bad else 0
 
     known = sorted({r.cluster for r in cents if r.cluster is not None})
-    spark = m.distances.sparkSession
-    centroid_clusters = spark.createDataFrame([(c, True) for c in known], "cluster int, known boolean")
-    history = (
-        m.distances.groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
-        .join(F.broadcast(centroid_clusters), "cluster", "left")
-        .agg(
-            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias("unknown_rows"),
-            F.collect_set(F.when(F.col("known"), F.col("cluster"))).alias("with_history"),
+    if history_rows is not None:
+        # Per-cluster history sizes already counted by the caller.
+        unknown_rows = sum(n for c, n in history_rows.items() if c not in set(known))
+        with_history = {c for c, n in history_rows.items() if n > 0}
+    else:
+        spark = m.distances.sparkSession
+        centroid_clusters = spark.createDataFrame([(c, True) for c in known], "cluster int, known boolean")
+        history = (
+            m.distances.groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
+            .join(F.broadcast(centroid_clusters), "cluster", "left")
+            .agg(
+                F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias("unknown_rows"),
+                F.collect_set(F.when(F.col("known"), F.col("cluster"))).alias("with_history"),
+            )
+            .collect()[0]
         )
-        .collect()[0]
-    )
-    no_history = len(set(known) - set(history.with_history))
-    failing = [vocab_bad, scaler_bad, cent_bad, int(history.unknown_rows), no_history]
+        unknown_rows, with_history = int(history.unknown_rows), set(history.with_history)
+    no_history = len(set(known) - with_history)
+    failing = [vocab_bad, scaler_bad, cent_bad, int(unknown_rows), no_history]
     return [(name, f == 0, int(f)) for name, f in zip(CHECKS, failing)]
 
 
@@ -145,8 +152,9 @@ def artifact_checks(m: ModelTables) -> DataFrame:
     return m.distances.sparkSession.createDataFrame(rows, "check string, ok boolean, failing bigint")
 
 
-def require_usable(m: ModelTables, parts: SmallParts | None = None) -> None:
+def require_usable(m: ModelTables, parts: SmallParts | None = None,
+                   history_rows: dict[int, int] | None = None) -> None:
     """Stop before scoring when one of the first four checks fails."""
-    bad = [name for name, ok, _ in check_model(m, parts) if name in BLOCKING_CHECKS and not ok]
+    bad = [name for name, ok, _ in check_model(m, parts, history_rows) if name in BLOCKING_CHECKS and not ok]
     if bad:
         raise ValueError(f"model tables do not fit together: {', '.join(bad)}")

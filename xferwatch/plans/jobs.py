@@ -21,7 +21,15 @@ from ..operators import clustering, model_reports, rollups, scoring
 from ..settings import ANOMALY_PERCENT, K, KMEANS_RUNS, LLOYD_ROUNDS
 from ..sources import documents
 from ..sources.cursor import CursorStore, earliest_micros
-from ..sources.model_store import ModelTables, ScoringModel, inline_model, load_model, save_model, small_parts
+from ..sources.model_store import (
+    ModelTables,
+    ScoringModel,
+    history_percentiles,
+    inline_model,
+    load_model,
+    save_model,
+    small_parts,
+)
 from ..sources.tables import upsert_partitions
 from ..sources.transfer_log import (
     TRANSFER_LOG_SCHEMA,
@@ -137,8 +145,10 @@ class ScoringReport:
 def load_checked_model(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> ScoringModel:
     """Check that the model tables fit together, then inline the model."""
     parts = small_parts(tables)
-    model_reports.require_usable(tables, parts)
-    return inline_model(tables, percents, parts)
+    history = history_percentiles(tables, percents) if percents else None
+    counts = {int(r.cluster): int(r.n) for r in history} if history is not None else None
+    model_reports.require_usable(tables, parts, counts)
+    return inline_model(tables, percents, parts, history)
 
 
 def anomaly_documents_of(log: DataFrame, model: ScoringModel, start=None, end=None) -> DataFrame:

@@ -110,7 +110,14 @@ def cluster_thresholds(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> Data
     )
 
 
-def inline_model(tables: ModelTables, percents=(ANOMALY_PERCENT,), parts: SmallParts | None = None) -> ScoringModel:
+def history_percentiles(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> list:
+    """Per history cluster: row count and type-6 percentiles (one row each)."""
+    return type6_percentiles(tables.distances.select("cluster", "distance"), ["cluster"], "distance",
+                             percents).collect()
+
+
+def inline_model(tables: ModelTables, percents=(ANOMALY_PERCENT,), parts: SmallParts | None = None,
+                 history: list | None = None) -> ScoringModel:
     """Check and gather the model-sized parts, and the per-cluster thresholds."""
     vocab, scaler, cents = parts or small_parts(tables)
     protocols_by_index = sorted((int(r.protocol_index), r.protocol) for r in vocab)
@@ -129,10 +136,15 @@ def inline_model(tables: ModelTables, percents=(ANOMALY_PERCENT,), parts: SmallP
             raise ValueError(f"centroid of cluster {r.cluster} does not have {p + 2} values")
 
     thresholds: dict[int, dict[int, float | None]] = {q: {} for q in percents}
-    for r in (cluster_thresholds(tables, percents).collect() if percents else []):
-        for q in percents:
-            v = r[f"p{q}"]
-            thresholds[q][int(r.cluster)] = None if v is None else float(v)
+    if percents:
+        rows = history if history is not None else history_percentiles(tables, percents)
+        clusters = {int(r.cluster) for r in cents}
+        for r in rows:
+            if r.cluster is None or int(r.cluster) not in clusters:
+                continue
+            for q in percents:
+                v = r[f"p{q}"]
+                thresholds[q][int(r.cluster)] = None if v is None else float(v)
 
     return ScoringModel(
         protocols=protocols,
