@@ -70,27 +70,37 @@ def _terms(line: Column) -> Column:
 
 
 def revealing_terms(texts: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:
-    """Terms (term, disclosure) that give a protected value of a corpus (``text``) away.
+    """Terms that give a protected value of the corpus away, in each row that has any.
 
-    The unit of counting is the distinct line, so that copies of a text are no evidence.
+    ``texts`` has ``key`` and ``text``; the result has ``key`` and ``terms``.  The unit
+    of counting is the distinct line, so that copies of a text are no evidence.
     """
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    marked = (once(lines, spans=personal_spans(F.col("line"))).where(F.size("spans") > 0)
-              .groupBy("line").agg(F.first("spans").alias("spans"))
-              .select("line", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value")).checkpoint())
+    lines = lambda rows: rows.withColumn("line", F.explode(F.split("text", "\n")))
+    holders = once(texts, spans=personal_spans(F.col("text"))).where(F.size("spans") > 0)
+    marked = (lines(holders).select("line", F.explode(F.transform("spans", lambda s: s["value"])).alias("value"))
+              .where(F.contains("line", "value")).distinct().checkpoint())
     often = marked.groupBy("value").agg(F.count("*").alias("value_lines")).where(F.col("value_lines") >= rule.min_lines)
     both = (marked.join(often, "value").select("value", "value_lines", F.explode(F.array_distinct(_terms(F.col("line")))).alias("term"))
             .where(~F.contains(F.lower("value"), F.col("term")))
             .groupBy("term", "value", "value_lines").agg(F.count("*").alias("both"))
             .where(F.col("both") >= rule.min_lines).checkpoint())
-    wanted = _small(both.select("term").distinct(), 64, rule)
-    everywhere = (lines.select(F.xxhash64("line").alias("line"), F.explode(_terms(F.col("line"))).alias("term"))
-                  .join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("term_lines")))
+    candidates = _small(both.select("term").distinct(), 64, rule)
+    rows = (texts.select("key", F.explode(_terms(F.col("text"))).alias("term")).join(candidates, "term", "left_semi")
+            .distinct().checkpoint())
+    within = lines(texts.join(_small(rows.select("key").distinct(), 16, rule), "key", "left_semi")).select("line").distinct()
+    everywhere = (within.select("line", F.explode(F.array_distinct(_terms(F.col("line")))).alias("term"))
+                  .join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_lines")))
     total = F.lit(texts.select(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1).cast("double")
     shared = F.log(total * F.col("both") / (F.col("term_lines") * F.col("value_lines")))
     disclosure = F.try_divide(shared, F.log(total / F.col("value_lines")))
-    return (both.join(everywhere, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
-            .where(F.col("disclosure") >= rule.min_disclosure))
+    revealing = (both.join(everywhere, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+                 .where(F.col("disclosure") >= rule.min_disclosure))
+    return rows.join(revealing, "term").groupBy("key").agg(F.collect_set("term").alias("terms"))
+
+
+def _small(df: DataFrame, row_bytes: int, rule: DisclosureRule) -> DataFrame:
+    """Send a table to every executor if its counted rows are few enough; else join it as it is."""
+    return F.broadcast(df) if df.count() * row_bytes <= rule.broadcast_bytes else df
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -102,10 +112,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    terms = revealing_terms(docs.select(text.alias("text")), rule).select("term").checkpoint()
+    terms = revealing_terms(docs.select(F.col(id_column).alias("key"), text.alias("text")), rule).checkpoint()
+    terms = _small(terms.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), 256, rule)
     found = once(docs, known_spans=ordered_spans(personal_spans(text), KINDS, kind_first=True))
-    by_row = _terms_by_row(docs, id_column, text, terms, rule)
-    has_terms = found.join(by_row, F.col(id_column).eqNullSafe(F.col("_key")), "left").drop("_key")
+    has_terms = found.join(terms, F.col(id_column) == F.col("_key"), "left").drop("_key")
     words = find_spans(F.lower(text), _WORD, "term")
     reveal = F.when(F.size("_terms") > 0, F.filter(words, lambda w: F.array_contains("_terms", w["value"])))
     free = F.filter("_words", lambda w: ~F.exists("known_spans", lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"])))
@@ -114,15 +124,3 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     by_start = F.array_sort("personal_spans")
     clean = replace_spans(text, by_start, lambda s: F.when(s["kind"] == "term", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]"))))
     return every.withColumn("clean_text", F.when(F.col(text_column).isNotNull(), clean)).drop("_terms", "_words")
-
-
-def _terms_by_row(docs: DataFrame, key: str, text: Column, terms: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """The revealing terms in each row's text: (_key, _terms), for rows that have any."""
-    found = (docs.select(F.col(key).alias("_key"), F.explode(_terms(text)).alias("term")).join(_small(terms, 64, rule), "term", "left_semi")
-             .groupBy("_key").agg(F.collect_set("term").alias("_terms")).checkpoint())
-    return _small(found, 256, rule)
-
-
-def _small(df: DataFrame, row_bytes: int, rule: DisclosureRule) -> DataFrame:
-    """Send a table to every executor if its counted rows are few enough; else join it as it is."""
-    return F.broadcast(df) if df.count() * row_bytes <= rule.broadcast_bytes else df
