@@ -116,8 +116,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     terms = _small(terms.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), 256, rule)
     found = once(docs, known_spans=ordered_spans(personal_spans(text), KINDS, kind_first=True))
     has_terms = found.join(terms, F.col(id_column) == F.col("_key"), "left").drop("_key")
-    words = find_spans(F.lower(text), _WORD, "term")
-    reveal = F.when(F.size("_terms") > 0, F.filter(words, lambda w: F.array_contains("_terms", w["value"])))
+    any_term = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    reveal = F.when(F.size("_terms") > 0, find_spans(F.lower(text), any_term, "term"))
     free = F.filter("_words", lambda w: ~F.exists("known_spans", lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"])))
     every = once(has_terms, _words=reveal)
     every = once(every, personal_spans=F.coalesce(F.concat("known_spans", free), F.col("known_spans")))

@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BLOCK = 100
+
 SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
@@ -25,27 +27,39 @@ def once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def find_spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column] | None = None,
+def find_spans(text: Column, pattern: str | Column, kind: str, keep: Callable[[Column], Column] | None = None,
                needs: Sequence[str] = ()) -> Column:
     """Leftmost non-overlapping matches of a pattern; ``keep`` judges each matched string.
 
-    ``needs`` lists characters or words one of which every match holds: a text without
+    The pattern may differ by row.  ``needs`` lists characters or words one of which every match holds: a text without
     any of them is not searched.
 
     The text is split at the matches, and the lengths of the pieces add up to the offsets.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("value"))
+    none = F.array().cast(SPANS)
 
-    def step(done: Column, part: Column) -> Column:
+    def add_part(done: Column, part: Column) -> Column:
         start = done["at"] + F.char_length(part["before"])
-        end = start + F.char_length(part["value"])
+        end = start + F.coalesce(F.char_length(part["value"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
         keeps = part["value"].isNotNull() if keep is None else part["value"].isNotNull() & keep(part["value"])
         return F.struct(end.alias("at"), F.when(keeps, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    none = F.array().cast(SPANS)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["kind"].alias("kind"), s["value"].alias("value")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    # Appending copies an array, so spans are gathered in blocks: the work grows with their number.
+    in_blocks = lambda all_parts: F.transform(F.sequence(F.lit(0), ((F.size(all_parts) - 1) / _BLOCK).cast("int")), lambda b: F.aggregate(
+        F.slice(all_parts, b * _BLOCK + 1, _BLOCK), F.struct(F.lit(0).alias("at"), none.alias("spans")), add_part))
+    # The one-element array binds the parts to a name, so that they are computed once.
+    blocks = F.get(F.transform(F.array(parts), in_blocks), F.lit(0))
+    spans = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks")), add_block,
+                        lambda done: F.flatten(done["blocks"]))
     # Only texts with a match are split; most have none.
     matches = reduce(or_, (F.contains(text, F.lit(x)) for x in needs), F.lit(not needs)) & (F.size(found) > 0)
     return F.when(matches, spans).otherwise(none)
