@@ -84,13 +84,19 @@ def revealing_terms(texts: DataFrame, rule: DisclosureRule = DisclosureRule()) -
             .where(~F.contains(F.lower("value"), F.col("term")))
             .groupBy("term", "value", "value_lines").agg(F.count("*").alias("both"))
             .where(F.col("both") >= rule.min_lines).checkpoint())
-    candidates = _small(both.select("term").distinct(), 64, rule)
+    total = F.lit(texts.select(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1).cast("double")
+    # A term in more lines than this cannot reach the disclosure; a sketch finds most of those.
+    most = F.col("both") * F.pow(total / F.col("value_lines"), F.lit(1 - rule.min_disclosure))
+    bounds = both.groupBy("term").agg(F.max(most).alias("most"))
+    sketched = (lines(texts).select(F.xxhash64("line").alias("line"), F.explode(_terms(F.col("line"))).alias("term"))
+                .join(_small(bounds, 64, rule), "term").groupBy("term", "most")
+                .agg(F.approx_count_distinct("line", 0.05).alias("about")))
+    candidates = _small(sketched.where("about <= 1.4 * most + 1").select("term").checkpoint(), 64, rule)
     rows = (texts.select("key", F.explode(_terms(F.col("text"))).alias("term")).join(candidates, "term", "left_semi")
             .distinct().checkpoint())
     within = lines(texts.join(_small(rows.select("key").distinct(), 16, rule), "key", "left_semi")).select("line").distinct()
     everywhere = (within.select("line", F.explode(F.array_distinct(_terms(F.col("line")))).alias("term"))
                   .join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_lines")))
-    total = F.lit(texts.select(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1).cast("double")
     shared = F.log(total * F.col("both") / (F.col("term_lines") * F.col("value_lines")))
     disclosure = F.try_divide(shared, F.log(total / F.col("value_lines")))
     revealing = (both.join(everywhere, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
