@@ -49,14 +49,15 @@ def known_secrets(text: Column) -> Column:
 
 def labelled_tokens(texts: DataFrame, text: str, rule: RandomStringRule = RandomStringRule()) -> DataFrame:
     """Samples (token, secret, times) from a corpus: a token in a known format is a
-    secret, every other one is an ordinary identifier."""
+    secret, and every other one that recurs is an ordinary identifier.  A token that
+    occurs once and has no known format may be either, and teaches nothing."""
     runs = lambda of: F.regexp_extract_all(of, F.lit(_TOKEN % rule.learn_length), F.lit(0))
     counted = texts.select(F.explode(runs(F.col(text))).alias("token")).groupBy("token").agg(F.count("*").alias("times"))
     values = F.regexp_extract_all(F.col(text), F.lit(f"{ASSIGN}({ASSIGN_VALUE})"), F.lit(1))
     assigned = (texts.where(F.contains(F.col(text), F.lit("=")) | F.contains(F.col(text), F.lit(":"))).select(F.explode(values).alias("value")).where(F.char_length("value") >= 8)
                 .select(F.explode(runs(F.col("value"))).alias("token")).distinct().withColumn("assigned", F.lit(True)))
     secret = F.col("assigned").isNotNull() | F.col("token").rlike(f"{ACCESS}|{HEX}")
-    return counted.join(assigned, "token", "left").select("token", secret.alias("secret"), "times")
+    return counted.join(assigned, "token", "left").select("token", secret.alias("secret"), "times").where("secret or times > 1")
 
 
 def transition_evidence(samples: DataFrame) -> list[float]:
