@@ -74,10 +74,10 @@ def test_holdout_matches_numpy(spark, sf001):
 
 def test_kmeans_fit_rows_and_thresholds_recompute(spark, sf0001):
     fitted = {r.cluster: r for r in queries.kmeans_fit(spark, sf0001).collect()}
-    train = queries._training_rows(spark, sf0001).toPandas()
+    train = queries._training_rows(spark, sf0001, None).toPandas()
     from xferwatch.operators.features import fit_vocabulary
 
-    protocols = [p for p, _ in fit_vocabulary(queries._training_rows(spark, sf0001))]
+    protocols = [p for p, _ in fit_vocabulary(queries._training_rows(spark, sf0001, None))]
     onehot = np.array([[1.0 if p == q else 0.0 for q in protocols] for p in train.protocol])
     x = np.column_stack([onehot, train.file_size.astype(float), train.transfer_time.astype(float)])
     means, sds = x.mean(axis=0), x.std(axis=0)

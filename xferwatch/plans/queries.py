@@ -423,9 +423,10 @@ def deterministic_k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17)) -
         ts.release()
 
 
-def kmeans_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """MLlib k-means, k = 13, best of 10 seeded runs by cost, on the training window."""
-    fitted = clustering.fit(_training_rows(spark, tables), k=K, method="mllib", runs=KMEANS_RUNS)
+def kmeans_fit(spark: SparkSession, tables: str, end: dt.datetime | None = None) -> DataFrame:
+    """MLlib k-means, k = 13, best of 10 seeded runs by cost, on all usable outbound
+    transfers (inserted before ``end``, if given)."""
+    fitted = clustering.fit(_training_rows(spark, tables, end), k=K, method="mllib", runs=KMEANS_RUNS)
     try:
         best_seed = min(fitted.runs, key=lambda t: t[1])[0]
         return _fitted_summary(spark, fitted).select(
@@ -436,9 +437,10 @@ def kmeans_fit(spark: SparkSession, tables: str) -> DataFrame:
         fitted.release()
 
 
-def k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17), runs: int = KMEANS_RUNS) -> DataFrame:
+def k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17), runs: int = KMEANS_RUNS,
+            end: dt.datetime | None = None) -> DataFrame:
     """MLlib fits for several k on one persisted training set: cost and mean distance."""
-    ts = clustering.prepare(_training_rows(spark, tables))
+    ts = clustering.prepare(_training_rows(spark, tables, end))
     try:
         out = []
         for k in ks:
@@ -527,7 +529,8 @@ def late_row_report(spark: SparkSession, tables: str, lag=dt.timedelta(minutes=1
 
 def _stream_source(spark: SparkSession, tables: str, name: str):
     use_utc(spark)
-    return read_log_stream(spark, tables, f"{name}.parquet")
+    # The glob keeps the stream on this table, whether it is one file or a folder of files.
+    return read_log_stream(spark, f"{tables.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(query) -> None:

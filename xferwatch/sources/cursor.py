@@ -47,7 +47,7 @@ class CursorStore:
     def _versions(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema("version bigint, insertedtime timestamp").parquet(self.path)
 
     def read(self) -> dt.datetime | None:
         """The current cursor, or None when none was ever written."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .transfer_log import TRANSFER_LOG_SCHEMA
@@ -75,24 +76,29 @@ def upsert_partitions(
 
     Only partitions that receive an update are rewritten: their existing rows
     whose key is not updated are kept, updated keys take the new row, and
-    nothing is deleted.  Applying the same updates twice leaves the same table.
+    nothing is deleted.  Rows without a partition value form a partition too.  Applying the same updates twice leaves the same table.
     The merged partitions are checkpointed before the overwrite, so the table is
     never read and written by the same plan.
     """
     keys = list(keys)
-    if not path_exists(spark, path):
-        updates.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-        return
-    existing = spark.read.parquet(path)
-    touched = updates.select(partition_by).distinct()
-    kept = (
-        existing.join(touched, partition_by, "left_semi")
-        .join(updates.select(*keys).distinct(), keys, "left_anti")
-    )
-    merged = kept.unionByName(updates.select(*existing.columns)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    updates = updates.persist()
+    try:
+        if not path_exists(spark, path):
+            updates.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+            return
+        # A first write without rows leaves a folder without data files: declare the schema.
+        existing = spark.read.schema(updates.schema).parquet(path)
+        touched = updates.select(F.col(partition_by).alias("_touched")).distinct()
+        kept = (
+            existing.join(touched, F.col(partition_by).eqNullSafe(F.col("_touched")), "left_semi")
+            .join(updates.select(*keys).distinct(), keys, "left_anti")
+        )
+        merged = kept.select(*updates.columns).unionByName(updates).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by)
+            .parquet(path)
+        )
+    finally:
+        updates.unpersist()
