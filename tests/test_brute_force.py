@@ -22,13 +22,14 @@ def frame(folder, sql):
 def test_late_rows_match_a_walk_in_arrival_order(spark, sf001):
     pdf = frame(sf001, "SELECT transfer_id, direction, protocol, file_size, transfer_time, inserted_at, "
                        "file_row_number FROM LOG ORDER BY file_row_number")
+    cursor = duckdb.sql(f"SELECT insertedtime::TIMESTAMP FROM read_parquet('{sf001}/scan_cursor.parquet')").fetchall()[0][0]
     newest, seen, late = None, set(), {}
     for r in pdf.itertuples():
         usable = (r.direction == "send" and r.protocol is not None and not _isnull(r.file_size)
                   and not _isnull(r.transfer_time) and not _isnull(r.inserted_at))
         if usable and r.transfer_id not in seen:
             seen.add(r.transfer_id)
-            if newest is not None and r.inserted_at < newest:
+            if newest is not None and _naive(r.inserted_at) < cursor <= _naive(newest):
                 late[r.transfer_id] = (newest - r.inserted_at).total_seconds()
         if not _isnull(r.inserted_at) and (newest is None or r.inserted_at > newest):
             newest = r.inserted_at
@@ -38,6 +39,10 @@ def test_late_rows_match_a_walk_in_arrival_order(spark, sf001):
         assert got[k] == pytest.approx(v, abs=1e-6)
 
 
+def _naive(t):
+    return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+
+
 def _isnull(v):
     return v is None or (isinstance(v, float) and math.isnan(v)) or str(v) == "NaT"
 

@@ -13,11 +13,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import label_date, utc_date
-from ..operators import clustering, model_reports, rollups, scoring
+from ..operators import clustering, investigation, model_reports, rollups, scoring
 from ..settings import ANOMALY_PERCENT, K, KMEANS_RUNS, LLOYD_ROUNDS
 from ..sources import documents
 from ..sources.cursor import CursorStore, earliest_micros
@@ -38,8 +38,12 @@ from ..sources.transfer_log import (
     outbound,
     scorable,
     typed,
+    usable_between,
 )
 
+# Slices that a catch-up scores together before it writes them one by one.
+SLICES_PER_PASS = 24
+
 ANOMALY_TYPE = "anomalies"
 ANOMALY_FIELDS = "transfer_id bigint, transportprotocol string, sizeoffile bigint, timetotransfer double, insertedat string"
 ROLLUP_FIELDS = {
@@ -153,8 +157,7 @@ def load_checked_model(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> Scor
 
 def anomaly_documents_of(log: DataFrame, model: ScoringModel, start=None, end=None) -> DataFrame:
     """Anomaly documents of the usable outbound rows inserted in ``[start, end)``."""
-    rows = in_range(scorable(typed(log)), start, end)
-    return scoring.anomaly_documents(scoring.score(rows, model))
+    return scoring.anomaly_documents(scoring.score(usable_between(log, start, end), model))
 
 
 def anomaly_scoring_job(spark: SparkSession, log: DataFrame, tables: ModelTables, out_root: str,
@@ -165,7 +168,7 @@ def anomaly_scoring_job(spark: SparkSession, log: DataFrame, tables: ModelTables
     the scorer, so the log is read once; anomalies are the distinct documents.
     """
     model = load_checked_model(tables)
-    rows = in_range(scorable(typed(log)), start, end)
+    rows = usable_between(log, start, end)
     seen = Observation("rows_checked")
     scored = scoring.score(rows.observe(seen, F.count(F.lit(1)).alias("rows")), model)
     docs = scoring.anomaly_documents(scored)
@@ -238,41 +241,127 @@ def backfill_scoring(spark: SparkSession, log: DataFrame, model: ScoringModel, c
                      on_slice: Callable[[dt.datetime, dt.datetime], None] | None = None) -> list[RunReport]:
     """Catch up from the cursor to ``end`` in cursor-advancing slices of ``step``.
 
-    The whole range is scored in one pass and its (few) anomaly documents are
-    checkpointed with their slice.  Slices are then written in order, each
-    followed by a cursor move, so a stop leaves the cursor at the last written
-    slice and a rerun resumes there.  Slices without anomalies write nothing;
-    the cursor moves past them with the next written slice, or at the end.
+    ``SLICES_PER_PASS`` slices are scored together and then written in order,
+    so a stop leaves the cursor at the last written slice, a rerun resumes
+    there, and at most one pass of scoring is repeated.
     """
-    start = cursor.read()
-    if start is None:
-        start = earliest_micros(log)
-        if start is None or start >= end:
-            return []
-    if start >= end:
-        return []
-    step_us = int(step.total_seconds() * 1_000_000)
-    start_us = int((start - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds() * 1_000_000)
-    rows = in_range(scorable(typed(log)), start, end)
-    position = F.floor((F.unix_micros("inserted_at") - F.lit(start_us)) / F.lit(step_us)).alias("_slice")
-    tagged = scoring.anomaly_documents(scoring.score(rows, model), position).checkpoint(eager=True)
-    busy = sorted(int(r._slice) for r in tagged.select("_slice").distinct().collect())
+    start = _scan_start(cursor, log)
     reports = []
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    for n in busy:
-        s = epoch + dt.timedelta(microseconds=start_us + n * step_us)
-        e = min(s + step, end)
+    while start is not None and start < end:
+        stop = min(start + SLICES_PER_PASS * step, end)
+        scored = scoring.score(usable_between(log, start, stop), model)
+        tagged = scoring.anomaly_documents(scored, _slice_number(start, step)).checkpoint()
+        reports += _write_slices(tagged, cursor, docs_root, start, stop, step, fmt, on_slice)
+        start = stop
+    return reports
+
+
+def _scan_start(cursor: CursorStore, log: DataFrame) -> dt.datetime | None:
+    """The stored cursor, or else the earliest insert time of the log."""
+    return cursor.read() or earliest_micros(log)
+
+
+def _slice_number(start: dt.datetime, step: dt.timedelta) -> Column:
+    """Number of the slice of ``step`` from ``start`` on that a row's insert time is in."""
+    since = F.unix_micros("inserted_at") - F.unix_micros(F.lit(start))
+    return F.floor(since / F.lit(step // dt.timedelta(microseconds=1))).alias("_slice")
+
+
+def _write_slices(tagged: DataFrame, cursor: CursorStore, docs_root: str, start: dt.datetime, end: dt.datetime,
+                  step: dt.timedelta, fmt: str, on_slice=None) -> list[RunReport]:
+    """Write documents slice by slice, moving the cursor to each slice's end after it.
+
+    Slices without documents are passed over, except the first.  The cursor stands
+    at a slice's start while that slice is written.  So whatever a stopped run left
+    behind lies at the cursor, where the next run of any kind replaces it.
+    """
+    busy = {int(r._slice) for r in tagged.select("_slice").distinct().collect()}
+    reports, reached = [], start
+    for n in sorted(busy | {0}):
+        s, e = start + n * step, min(start + (n + 1) * step, end)
+        if s != reached:
+            cursor.write(s)
         folder = _slice_folder(docs_root, s)
         tagged.where(F.col("_slice") == n).drop("_slice").write.mode("overwrite").format(fmt).save(folder)
         cursor.write(e)
+        reached = e
         reports.append(RunReport(s, e, folder))
         if on_slice is not None:
             on_slice(s, e)
-    if cursor.read() != end:
+    if reached != end:
         cursor.write(end)
     return reports
 
 
+class UnseenProtocolError(ValueError):
+    """The log has protocols that the model was not trained on."""
+
+
+@dataclass
+class SliceReport:
+    slice_start: dt.datetime
+    slice_end: dt.datetime
+    status: str
+    rows_checked: int
+    anomalies: int | None
+    unseen_protocols: list[str]
+
+
+SLICE_REPORT_FIELDS = ("slice_start timestamp, slice_end timestamp, status string, rows_checked bigint, "
+                       "anomalies bigint, unseen_protocols array<string>")
+
+
+def strict_catch_up(spark: SparkSession, log: DataFrame, model: ScoringModel, cursor: CursorStore, docs_root: str,
+                    end: dt.datetime, step: dt.timedelta = dt.timedelta(hours=1), fmt: str = "parquet",
+                    raise_on_unseen: bool = False) -> list[SliceReport]:
+    """Catch up as ``backfill_scoring`` does, but stop at the first slice with an unseen protocol.
+
+    Nothing of that slice is written and the cursor stays at its start, so that the
+    model can be retrained first.  Reports every slice taken, empty ones included;
+    with ``raise_on_unseen`` the stop is an error that names the protocols.
+    """
+    start = _scan_start(cursor, log)
+    reports = []
+    while start is not None and start < end:
+        stop = min(start + SLICES_PER_PASS * step, end)
+        columns = ["transfer_id", "protocol", "file_size", "transfer_time", "inserted_at"]
+        rows = usable_between(log, start, stop).select(*columns).distinct().withColumn("_slice", _slice_number(start, step))
+        scored = scoring.score(rows, model)
+        counts = {int(r._slice): r for r in scored.groupBy("_slice").agg(
+            F.count("*").alias("rows"), F.count_if("is_anomaly").alias("anomalies"),
+            F.bool_or("unknown_protocol").alias("unseen")).collect()}
+        unseen = min((n for n, r in counts.items() if r.unseen), default=None)
+        until = stop if unseen is None else start + unseen * step
+        if until > start:
+            tagged = scoring.anomaly_documents(scored.where(F.col("inserted_at") < F.lit(until)), F.col("_slice")).checkpoint()
+            _write_slices(tagged, cursor, docs_root, start, until, step, fmt)
+        for n in range(-((start - until) // step)):
+            found = counts.get(n)
+            reports.append(SliceReport(start + n * step, min(start + (n + 1) * step, end), "scored",
+                                       found.rows if found else 0, found.anomalies if found else 0, []))
+        if unseen is not None:
+            named = scored.where((F.col("_slice") == unseen) & F.col("unknown_protocol")).select("protocol").distinct()
+            protocols = sorted(r.protocol for r in named.collect())
+            if raise_on_unseen:
+                raise UnseenProtocolError(f"protocols unknown to the model from {until}: {', '.join(protocols)}")
+            reports.append(SliceReport(until, min(until + step, end), "stopped", counts[unseen].rows, None, protocols))
+            break
+        start = stop
+    return reports
+
+
+def rescore_missed(spark: SparkSession, log: DataFrame, arrivals: DataFrame, runs: DataFrame, model: ScoringModel,
+                   docs_path: str) -> DataFrame:
+    """Score the transfers that past runs missed, and merge their anomalies into a document set.
+
+    One row per missed transfer with its verdict.  No cursor is read or moved, and a
+    rerun leaves the same documents.
+    """
+    scored = scoring.score(investigation.missed_transfers(log, arrivals, runs), model).checkpoint()
+    merge_anomaly_documents(spark, scoring.anomaly_documents(scored), docs_path)
+    return scored.select("transfer_id", "missed_by", "inserted_at", "arrived_at", "is_anomaly")
+
+
 def merge_anomaly_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
     """Merge anomaly documents into a day-partitioned set, keyed by transfer_id.
 
@@ -346,6 +435,15 @@ def log_validation(spark: SparkSession, log: DataFrame, model: ScoringModel, qua
 # Rollup refresh by day -----------------------------------------------------
 
 
+def log_of_days(log: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows inserted on the given UTC days; a log stored by insert date is read only there."""
+    first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(max(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    if "insert_date" in log.columns:
+        log = log.where(F.col("insert_date").isin(days))
+    return in_range(log, first, end).where(utc_date("inserted_at").isin(days))
+
+
 def refresh_volume_days(spark: SparkSession, log: DataFrame, arrived: DataFrame, docs_path: str,
                         by: str = "protocol", grain: str = "second") -> list:
     """Recompute per-``grain`` volume documents for the days newly arrived rows touch.
@@ -362,8 +460,7 @@ def refresh_volume_days(spark: SparkSession, log: DataFrame, arrived: DataFrame,
             .select(utc_date("inserted_at").alias("day")).distinct().collect()]
     if not days:
         return []
-    touched = log.where(utc_date("inserted_at").isin(days))
-    vol = rollups.size_volume(touched, by, grain)
+    vol = rollups.size_volume(log_of_days(log, days), by, grain)
     docs = vol.withColumn("day", label_date("insertedat"))
     documents.upsert_documents(spark, docs, docs_path, view, ["insertedat", by], "day")
     return sorted(days)

@@ -496,11 +496,12 @@ def log_validation_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_row_report(spark: SparkSession, tables: str, lag=dt.timedelta(minutes=10)) -> DataFrame:
-    """Usable outbound transfers that arrived after a newer row, so a cursor had passed them.
+    """Usable outbound transfers that reached the log after the cursor had passed their insert time.
 
-    For each transfer's first arrival: the newest insert time already in the log,
-    how late it was, whether it lies before the stored cursor, and whether a
-    scoring lag of ``lag`` would still have caught it.
+    The log had already grown to the stored cursor when they arrived, so they lie
+    before it and were never scored.  For each transfer's first arrival: the newest
+    insert time already in the log, how late it was, and whether a scoring lag of
+    ``lag`` would still have missed it.
     """
     log = _log(spark, tables)
     marked = arrival.newest_before(log)
@@ -511,15 +512,14 @@ def late_row_report(spark: SparkSession, tables: str, lag=dt.timedelta(minutes=1
                  F.struct("_file_time", "_file", "_row")).alias("a")
     )
     late_by = F.unix_micros("a.newest_before") - F.unix_micros("a.inserted_at")
-    return first.where(F.col("a.newest_before") > F.col("a.inserted_at")).select(
+    passed = F.lit(stored_cursor).cast("timestamp")
+    return first.where((F.col("a.inserted_at") < passed) & (F.col("a.newest_before") >= passed)).select(
         "transfer_id",
         F.col("a.inserted_at").alias("inserted_at"),
         F.col("a.protocol").alias("protocol"),
         F.col("a._row").alias("arrival_row"),
         F.col("a.newest_before").alias("newest_before"),
         (late_by / F.lit(1e6)).alias("late_by_seconds"),
-        (F.col("a.inserted_at") < F.lit(stored_cursor)).alias("before_cursor")
-        if stored_cursor is not None else F.lit(None).cast("boolean").alias("before_cursor"),
         (late_by > F.lit(int(lag.total_seconds() * 1e6))).alias("missed_with_lag"),
     )
 

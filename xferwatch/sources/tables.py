@@ -22,6 +22,9 @@ KNOWN_SCHEMAS: dict[str, StructType | str] = {
     "model_centroids": "cluster int, centroid array<double>",
     "model_distances": "cluster int, distance double",
     "scan_cursor": "insertedtime timestamp",
+    "scan_runs": "run_id bigint, slice_start timestamp, slice_end timestamp, ended_at timestamp",
+    "transfer_arrivals": "transfer_id bigint, arrived_at timestamp",
+    "spike_arrivals": "transfer_id bigint, arrived_at timestamp",
 }
 
 

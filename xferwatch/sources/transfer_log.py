@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.timefmt import utc_date
 from ..settings import OUTBOUND
 
 # The full 37-column layout of the log as the server writes it.
@@ -150,6 +151,26 @@ def in_range(df: DataFrame, start, end, column: str = "inserted_at") -> DataFram
     return df.where(cond)
 
 
+def on_dates_of(df: DataFrame, start, end) -> DataFrame:
+    """Of a log stored by ``insert_date``, keep the dates that ``[start, end)`` touches.
+
+    The range is a constant, so only the folders of these dates are read.  A log
+    without that column is returned as it is.
+    """
+    if "insert_date" not in df.columns:
+        return df
+    if start is not None:
+        df = df.where(F.col("insert_date") >= utc_date(F.lit(start)))
+    if end is not None:
+        df = df.where(F.col("insert_date") <= utc_date(F.lit(end)))
+    return df
+
+
+def usable_between(log: DataFrame, start, end) -> DataFrame:
+    """Typed rows that can be scored, inserted in ``[start, end)``."""
+    return in_range(scorable(typed(on_dates_of(log, start, end))), start, end)
+
+
 def non_null(df: DataFrame, *cols: str) -> DataFrame:
     """Keep rows where every named column is set."""
     cond = F.lit(True)
