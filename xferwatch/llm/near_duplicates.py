@@ -13,8 +13,9 @@ signature distance.  With the defaults (10 chunks of 6 symbols, one error each)
 pair at similarity 0.8 shares no key with probability 2e-5, less above it.
 
 Groups stay linear: equal sets are one node, and every bucket links its members to
-one centre instead of to each other.  Where a bucket's members still lie in different
-components, a prefix-filtered set join finds the links that the centres missed: two
+one centre instead of to each other.  Members that this leaves outside a bucket's largest
+component are compared with another member of it in every bucket they share.  For what
+still lies in different components, a prefix-filtered set join finds the links that the centres missed: two
 sets that are similar enough share one of their rarest shingles.  Every link is
 confirmed on the full shingle sets.
 """
@@ -160,6 +161,31 @@ def _near_in_size(n: str, m: str, percent: int) -> str:
     return f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})"
 
 
+def _edges(found: DataFrame) -> DataFrame:
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members, with their component, of the buckets that hold more than one component."""
+    placed = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
+              .select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
+    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
+    return placed.join(split, "key")
+
+
+def _pairs_with_largest(apart: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pair the members outside a bucket's largest component with one member of it.
+
+    Each bucket picks its own, by hash.  A text shares many buckets with a large group,
+    so it meets many of the group, and the pairs grow with the members.
+    """
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    chosen = (apart.join(sizes, "component", "left").groupBy("key")
+              .agg(F.max_by(F.struct("id", "n_shingles", "component"), F.struct("size", F.xxhash64("id", "key"))).alias("other")))
+    return (apart.join(chosen, "key").where("component != other.component").where(_near_in_size("n_shingles", "other.n_shingles", percent))
+            .select(F.col("other.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(),
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Size of each document's shingle set and its class.
@@ -189,12 +215,12 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicateRule = NearDuplic
                  .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
     found = components(_linked(to_centre, sets, percent))
 
-    placed = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    apart = placed.join(split, "key").select("id", "component", "n_shingles").distinct()
+    # Texts that only their bucket's centre is too far from meet another member in each bucket.
+    missed = _linked(_pairs_with_largest(_apart(members, found), found, percent), sets, percent)
+    found = components(_edges(found).unionByName(missed))
+    apart = _apart(members, found).select("id", "component", "n_shingles").distinct()
     missed = _linked(_rare_shingle_pairs(apart, sets, percent), sets, percent)
-    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed))
+    found = components(_edges(found).unionByName(missed))
 
     classes = equal_sets.select("digest", F.col("first.id").alias("node")).join(found, "node", "left")
     return (prints.drop("keys").join(classes, "digest", "left")
