@@ -5,14 +5,17 @@ All texts, keys and addresses are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from xferwatch.llm import (decontamination, exact_dedup, line_dedup, near_duplicates, packing, personal_data, secrets,
                            sharding, toxicity, url_reputation)
 from xferwatch.llm.shingles import blank_separated_words, plain_words, shingle_set
+from xferwatch.llm.tokens import encoder
 
 DOCS = "doc_id long, text string, source string, id string, key string"
 
@@ -146,3 +149,10 @@ def test_packing_is_a_round_trip(corpus):
         assert filled.get(p.sequence_id, 0) == p.offset
         filled[p.sequence_id] = p.offset + p.length
     assert max(filled.values()) <= 1024 and sum(n < 1024 for n in filled.values()) <= 1
+
+
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "x\n <|endoftext|>\n\n y", " two  blanks ", "it's 's", "", "é b"])
+def test_token_ids_equal_those_of_the_tokenizers_library(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert encoder(folder).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids

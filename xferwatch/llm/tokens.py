@@ -11,6 +11,9 @@ import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# The vocabulary's only special token, which a text may spell out.
+_SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A blank before more white space or the end belongs to a longer run of white space.
@@ -24,14 +27,14 @@ class WordEncoder(dict):
     """Ids of a text, put together from the remembered ids of its words.
 
     The vocabulary never merges across a single blank, so a text without runs of blanks
-    is encoded word by word.  Strings of special tokens are ordinary text.
+    is encoded word by word.  A text that spells out a special token gets that token's id.
     """
 
     def __init__(self, folder: str):
         super().__init__()
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=_SPECIAL_TOKENS)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
@@ -40,7 +43,7 @@ class WordEncoder(dict):
         return ids
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u2").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), "<u2").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 16-bit numbers."""
