@@ -14,20 +14,22 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b`` (any order, repeats allowed, nulls and
     self-loops ignored).  The result has ``node`` and ``component``.  Each step moves
     every node's neighbours to the smallest node in sight, so that a chain halves and
-    a star is settled at once; only sums reach the driver.
+    a star is settled at once; only whether all are settled reaches the driver.
     """
     checkpoint_root(edges.sparkSession)
     links = (edges.where("a != b")
-             .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct())
-    before = None
-    while True:
+             .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct().checkpoint())
+    while not _settled(links):
         links = _small_star(_large_star(links)).checkpoint()
-        state = links.agg(F.count("*"), F.sum(F.hash("node", "to").cast("long")),
-                          F.sum(F.hash("to", "node").cast("long"))).first()
-        if state == before:
-            return links.select("node", F.col("to").alias("component")).unionByName(
-                links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
-        before = state
+    return links.select("node", F.col("to").alias("component")).unionByName(
+        links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none: each component is a star."""
+    ends = (links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(links.select(F.col("to").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
