@@ -96,6 +96,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert got[3] == "own 3\nend 3" and got[50] == "a\nb\nc" and got[99] is None and got[98] == ""
 
 
+def test_boilerplate_blocks_and_first_lines_go_from_every_page(spark):
+    rows = [(i, f"home\nabout us and our terms\n\nown {i}\n\nfollow us\nall rights reserved", "site") for i in range(20)]
+    # Many copies of one page make the others no rarer.
+    docs = spark.createDataFrame(rows + [(100 + i, "a\nb", "site") for i in range(500)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs, rule=line_dedup.BoilerplateRule(max_share=0.2)).collect()}
+    assert all(got[i] == f"\nown {i}\n" for i in range(20)) and got[100] == "a\nb"
+
+
 def test_severity_on_held_out_texts(spark):
     def text(i: int) -> tuple[str, int]:
         grade = i % 3

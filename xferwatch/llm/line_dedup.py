@@ -1,8 +1,8 @@
 """Remove boilerplate lines by how large a share of a site's pages repeats them.
 
-A line counts once for each page of its site, and once for all copies of a page: pages
-in which the same line comes before it are taken for copies of each other.  A line is
-boilerplate when these pages exceed a share of the site's pages.
+A line counts once for each page of its site that holds it, and copies of a page count
+as one: pages are copies when their lines are the same, apart from blank lines and blanks
+around a line.  A line is boilerplate when these pages exceed a share of the site's pages.
 """
 
 from __future__ import annotations
@@ -34,12 +34,11 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, rule: BoilerplateRu
 
     Blank lines never count.  Rows without a site form a site of their own.
     """
-    pages = docs.select(F.coalesce(F.col(site), F.lit("")).alias("site"), F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1).alias("lines"))
-    keys = pages.select("site", F.transform("lines", lambda x: F.when(F.trim(x) != "", _line_key(x))).alias("keys"))
-    placed = F.transform("keys", lambda key, i: F.struct(key.alias("line"), F.when(i > 0, F.get("keys", i - 1)).alias("above")))
-    lines = keys.select("site", F.inline(F.array_distinct(placed))).where("line is not null")
+    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1), lambda x: F.trim(x) != "")
+    pages = docs.select(F.coalesce(F.col(site), F.lit("")).alias("site"), F.transform(lines, _line_key).alias("lines")).distinct()
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    counts = (lines.groupBy("site", "line", "above").agg(F.lit(1).alias("one"))
+    # The outer form keeps both uses of the distinct pages alike, so that they are found once.
+    counts = (pages.select("site", F.explode_outer(F.array_distinct("lines")).alias("line")).where("line is not null")
               .groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= rule.min_pages))
     return counts.join(totals, "site").where(F.col("pages") > rule.max_share * F.col("site_pages"))
 
