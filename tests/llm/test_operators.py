@@ -126,6 +126,18 @@ def test_secrets_in_known_formats_and_random_strings(spark):
     assert got[0] == [("assign", 2, 42)] and got[5000] == [("random", 4, 36)] and got[5001] == got[5002] == []
 
 
+def test_a_random_string_is_found_however_often_it_is_copied(spark):
+    # The secrets are random letters, made up for the test; identifiers consist of syllables.
+    pick = random.Random(6)
+    secret = lambda: "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=32))
+    names = ["".join(pick.choices("KA ZU MIN TOR VEX QUI WAL PY GRO DEF HAB JUC LYX SON".split(), k=6)) for _ in range(2000)]
+    rows = [f"token = {secret()} then {' '.join(pick.choices(names, k=10))}" for _ in range(1500)]
+    copied = secret()
+    docs = spark.createDataFrame(list(enumerate(rows + [f"see {copied} here"] * 3000)), "doc_id long, text string")
+    got = {r.doc_id: [s.kind for s in r.secret_spans] for r in secrets.find_secrets(docs).collect()}
+    assert all(got[i] == ["assign"] for i in range(1500)) and all(got[i] == ["random"] for i in range(1500, 4500))
+
+
 def test_personal_data_and_a_revealing_name(spark):
     rows = [(i, f"{w} write to Zebulon at zz@mail.example or {w}") for i, w in enumerate(words(1, 6))]
     rows += [(100 + i, " write to someone at noon or " + " ".join(words(i, 9))) for i in range(400)]

@@ -48,29 +48,29 @@ def known_secrets(text: Column) -> Column:
 
 
 def labelled_tokens(texts: DataFrame, text: str, rule: RandomStringRule = RandomStringRule()) -> DataFrame:
-    """Samples (token, secret, times) from a corpus: a token in a known format is a
-    secret, and every other one that recurs is an ordinary identifier.  A token that
-    occurs once and has no known format may be either, and teaches nothing."""
+    """Samples (token, secret) from a corpus, each distinct token once: one in a known
+    format is a secret, and every other one that recurs is an ordinary identifier.  A
+    token that occurs once and has no known format may be either, and teaches nothing."""
     runs = lambda of: F.regexp_extract_all(of, F.lit(_TOKEN % rule.learn_length), F.lit(0))
     counted = texts.select(F.explode(runs(F.col(text))).alias("token")).groupBy("token").agg(F.count("*").alias("times"))
     values = F.regexp_extract_all(F.col(text), F.lit(f"{ASSIGN}({ASSIGN_VALUE})"), F.lit(1))
     assigned = (texts.where(F.contains(F.col(text), F.lit("=")) | F.contains(F.col(text), F.lit(":"))).select(F.explode(values).alias("value")).where(F.char_length("value") >= 8)
                 .select(F.explode(runs(F.col("value"))).alias("token")).distinct().withColumn("assigned", F.lit(True)))
     secret = F.col("assigned").isNotNull() | F.col("token").rlike(f"{ACCESS}|{HEX}")
-    return counted.join(assigned, "token", "left").select("token", secret.alias("secret"), "times").where("secret or times > 1")
+    return counted.join(assigned, "token", "left").select("token", secret.alias("secret"), "times").where("secret or times > 1").drop("times")
 
 
 def transition_evidence(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of ASCII characters, random over ordinary.
 
-    ``samples`` has ``token``, ``secret`` and ``times``.  Unseen transitions count as
-    one, so without samples of a class its model is uniform.  At most 128 x 128 sums
-    reach the driver.
+    ``samples`` has ``token`` and ``secret``.  Each sample has the same weight, however
+    often it occurs, so that a secret in many copies does not pass for an identifier.
+    Unseen transitions count as one, so without samples of a class its model is uniform.
+    At most 128 x 128 sums reach the driver.
     """
     steps = F.transform(F.sequence(F.lit(1), F.char_length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))
-    pairs = (samples.where(F.char_length("token") > 1).select("secret", "times", F.explode(steps).alias("pair"))
-             .groupBy("pair").agg(F.sum(F.when(F.col("secret"), F.col("times")).otherwise(0)).alias("random"),
-                                  F.sum(F.when(F.col("secret"), 0).otherwise(F.col("times"))).alias("ordinary")))
+    pairs = (samples.where(F.char_length("token") > 1).select("secret", F.explode(steps).alias("pair"))
+             .groupBy("pair").agg(F.count_if("secret").alias("random"), F.count_if(~F.col("secret")).alias("ordinary")))
     return _ratios([(r["pair"], r["random"], r["ordinary"]) for r in pairs.collect()])
 
 
