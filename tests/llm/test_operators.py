@@ -171,6 +171,18 @@ def test_packing_is_a_round_trip(corpus):
     assert max(filled.values()) <= 1024 and sum(n < 1024 for n in filled.values()) <= 1
 
 
+def test_the_end_of_a_long_document_joins_documents_on_its_subject(spark):
+    subjects = "music river castle doctor engine garden winter soldier market planet kitchen library".split()
+    # The subject stands in the first window only; the last 32 tokens of all long documents are alike.
+    long = [(i, f" {w}" * 30 + " the" * 65) for i, w in enumerate(subjects)]
+    short = [(100 + i, f" {w}" * 31) for i, w in enumerate(subjects)]
+    docs = spark.createDataFrame(long + short, "doc_id long, text string")
+    windows = {}
+    for p in packing.pack(docs, rule=packing.PackingRule(window=64)).collect():
+        windows.setdefault(p.sequence_id, set()).add(p.doc_id)
+    assert all(any({i, 100 + i} <= docs for docs in windows.values()) for i in range(len(subjects)))
+
+
 @pytest.mark.parametrize("text", ["a <|endoftext|> b", "x\n <|endoftext|>\n\n y", " two  blanks ", "it's 's", "", "é b"])
 def test_token_ids_equal_those_of_the_tokenizers_library(text):
     folder = os.environ["TOKENIZER_DIR"]

@@ -1,14 +1,16 @@
 """Pack documents into training windows, each with its lexically closest company.
 
 A document fills as many whole windows as it can.  What remains of it is a tail, and
-tails share windows: each shard of tails has a BM25 inverted index over token ids; a
-seed tail asks it for its neighbours, and unused ones fill the window greedily, the
-last one cut to fit.  Only the last window of a shard can be short.
-
-Token frequencies are counted over all documents; there is one for each id of the
-vocabulary, so they are bounded and travel to every task.  Tails are dealt to shards
-by their most telling tokens, which brings related ones together and splits any
-group, however large.
+tails share windows: each shard has a BM25 inverted index over the token ids of its
+documents; a seed tail asks it for its document's neighbours, and their unused tails
+fill the window greedily, the last one cut to fit.  Only the last window of a shard can
+be short.
+
+What a document is about follows from its whole text, not from its tail.  Token
+frequencies are counted over all documents; there is one for each id of the vocabulary,
+so they are bounded and travel to every task.  Documents are dealt to shards by their
+most telling tokens, which brings related ones together and splits any group, however
+large.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from .tokens import encoder
 _IDS = 1 << 16
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+_TOKENIZED = "doc_id long, doc_tokens long, sums array<long>, tail binary, tokens binary, counts binary"
+_TOKENIZED_NAMES = [field.split()[0] for field in _TOKENIZED.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -38,8 +42,10 @@ class PackingRule:
 
     window: int = 1024
     end_id: int = 0
-    # Tails in one inverted index, about.
+    # Documents in one inverted index, about.
     shard_documents: int = 4_000
+    # Distinct tokens by which the index knows a document, the most telling ones.
+    indexed_tokens: int = 1024
     # Tokens of the seed that the index is asked for, the most telling ones.
     query_tokens: int = 24
     saturation: float = 1.2
@@ -51,77 +57,84 @@ def _checksum(ids: np.ndarray) -> int:
 
 
 def _tokenized(docs: DataFrame, folder: str, rule: PackingRule) -> DataFrame:
-    """Each document's token count, checksums of its whole windows, and the ids of its tail."""
+    """Each document's token count, checksums of its whole windows, the ids of its tail, and
+    the distinct ids of its whole text with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(folder).encode
         for batch in batches:
-            sizes, sums, tails = [], [], []
+            sizes, sums, tails, tokens, counts = [], [], [], [], []
             for text in batch.column(1):
                 ids = np.append(encode(text.as_py() or ""), np.uint16(rule.end_id))
                 whole = len(ids) // rule.window * rule.window
                 sizes.append(len(ids))
                 sums.append([_checksum(ids[i : i + rule.window]) for i in range(0, whole, rule.window)])
                 tails.append(ids[whole:].tobytes())
+                distinct, times = np.unique(ids, return_counts=True)
+                tokens.append(distinct.astype("<u2").tobytes())
+                counts.append(times.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.list_(pa.int64())),
-                                              pa.array(tails, pa.binary())], names=["doc_id", "doc_tokens", "sums", "tail"])
+                                              *(pa.array(c, pa.binary()) for c in (tails, tokens, counts))], names=_TOKENIZED_NAMES)
 
-    return docs.mapInArrow(run, "doc_id long, doc_tokens long, sums array<long>, tail binary")
+    return docs.mapInArrow(run, _TOKENIZED)
 
 
 def _rarity(tokenized: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every token id over all tails."""
+    """Inverse document frequency of every token id over all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, documents = np.zeros(_IDS, np.int64), 0
         for batch in batches:
             documents += batch.num_rows
-            for tail in batch.column(0):
-                counts[np.unique(np.frombuffer(tail.as_py(), "<u2"))] += 1
+            counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2"), minlength=_IDS)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(counts[seen], documents))], names=["token", "documents"])
 
-    summed = tokenized.select("tail").mapInArrow(run, "token long, documents long").groupBy("token").agg(F.sum("documents").alias("documents"))
+    summed = tokenized.select("tokens").mapInArrow(run, "token long, documents long").groupBy("token").agg(F.sum("documents").alias("documents"))
     counts = np.zeros(_IDS + 1)
     for token, documents in summed.collect():
         counts[token] = documents
     return np.log(1 + (counts[-1] - counts[:-1] + 0.5) / (counts[:-1] + 0.5)).astype(np.float32)
 
 
-def _with_lead(tokenized: DataFrame, rarity) -> DataFrame:
-    """Add each tail's three most telling tokens, by frequency in it and rarity elsewhere."""
+def _with_lead(tokenized: DataFrame, rarity, rule: PackingRule) -> DataFrame:
+    """Add each document's three most telling tokens, by frequency in it and rarity
+    elsewhere, and keep the counts of those that the index needs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leads = []
-            for tail in batch.column("tail"):
-                tokens, counts = np.unique(np.frombuffer(tail.as_py(), "<u2"), return_counts=True)
-                best = np.argsort(-np.log1p(counts) * rarity.value[tokens], kind="stable")[:3]
-                leads.append(tokens[best].tolist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leads, pa.list_(pa.int64()))], names=[*batch.schema.names, "lead"])
-
-    return tokenized.mapInArrow(run, "doc_id long, doc_tokens long, sums array<long>, tail binary, lead array<long>")
-
-
-class TailIndex:
-    """BM25 inverted index over the tails of one shard."""
-
-    def __init__(self, tails: list[np.ndarray], rarity: np.ndarray, rule: PackingRule):
-        lengths = np.array([len(t) for t in tails])
-        owner = np.repeat(np.arange(len(tails), dtype=np.int64), lengths)
-        pairs, counts = np.unique(owner << 16 | np.concatenate(tails).astype(np.int64), return_counts=True)
-        document, token = pairs >> 16, pairs & (_IDS - 1)
+            leads, kept, kept_counts = [], [], []
+            for ids, times in zip(batch.column("tokens").to_pylist(), batch.column("counts").to_pylist()):
+                tokens, counts = np.frombuffer(ids, "<u2"), np.frombuffer(times, "<u4")
+                best = np.argsort(-np.log1p(counts) * rarity.value[tokens], kind="stable")[: rule.indexed_tokens]
+                leads.append(tokens[best[:3]].tolist())
+                kept.append(tokens[best].tobytes())
+                kept_counts.append(counts[best].tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(kept, pa.binary()), pa.array(kept_counts, pa.binary()),
+                                              pa.array(leads, pa.list_(pa.int64()))], names=[*_TOKENIZED_NAMES, "lead"])
+
+    return tokenized.mapInArrow(run, _TOKENIZED + ", lead array<long>")
+
+
+class DocumentIndex:
+    """BM25 inverted index over the documents of one shard, from each one's distinct
+    tokens, their counts, and its length."""
+
+    def __init__(self, tokens: list[np.ndarray], counts: list[np.ndarray], lengths: np.ndarray, rarity: np.ndarray, rule: PackingRule):
+        sizes = [len(t) for t in tokens]
+        document = np.repeat(np.arange(len(tokens)), sizes)
+        token, counts = np.concatenate(tokens), np.concatenate(counts)
         norm = rule.saturation * (1 - rule.length_weight + rule.length_weight * lengths / max(1.0, lengths.mean()))
         weight = rarity[token] * counts * (rule.saturation + 1) / (counts + norm[document])
         self._tokens, self._weights = token, weight
-        self._bounds = np.searchsorted(document, np.arange(len(tails) + 1))
+        self._bounds = np.append(0, np.cumsum(sizes))
         by_token = np.argsort(token, kind="stable")
-        self._starts = np.searchsorted(token[by_token], np.arange(_IDS + 1))
+        self._starts = np.append(0, np.cumsum(np.bincount(token, minlength=_IDS)))
         self._documents, self._scores = document[by_token], weight[by_token]
-        self._size, self._asked = len(tails), rule.query_tokens
+        self._size, self._asked = len(tokens), rule.query_tokens
 
     def neighbours(self, seed: int, free: np.ndarray) -> np.ndarray:
-        """Free tails that share a telling token with the seed, best first."""
+        """Free documents that share a telling token with the seed, best first."""
         own = slice(self._bounds[seed], self._bounds[seed + 1])
         asked = self._tokens[own][np.argsort(-self._weights[own], kind="stable")[: self._asked]]
         spans = [slice(self._starts[t], self._starts[t + 1]) for t in asked]
@@ -133,9 +146,8 @@ class TailIndex:
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def fill_windows(tails: list[np.ndarray], rarity: np.ndarray, rule: PackingRule) -> list[list[tuple[int, int, int]]]:
+def fill_windows(tails: list[np.ndarray], index: DocumentIndex, rule: PackingRule) -> list[list[tuple[int, int, int]]]:
     """Windows of (tail, first id, end) pieces; each id lies in exactly one piece."""
-    index = TailIndex(tails, rarity, rule)
     used, free = np.zeros(len(tails), np.int64), np.array([len(t) > 0 for t in tails])
     windows = []
     next_free = 0
@@ -196,8 +208,8 @@ def pack(docs: DataFrame, tokenizer_folder: str | None = None, rule: PackingRule
         if held:
             yield _shard(held, rarity.value, sequence, rule)[0]
 
-    return (_with_lead(tokenized, rarity).repartitionByRange(shards, *order).sortWithinPartitions(*order)
-            .select("doc_id", "doc_tokens", "sums", "tail").mapInArrow(run, PIECES))
+    return (_with_lead(tokenized, rarity, rule).repartitionByRange(shards, *order).sortWithinPartitions(*order)
+            .select(*_TOKENIZED_NAMES).mapInArrow(run, PIECES))
 
 
 def _shard(rows: list[dict], rarity: np.ndarray, sequence: int, rule: PackingRule) -> tuple[pa.RecordBatch, int]:
@@ -207,7 +219,9 @@ def _shard(rows: list[dict], rarity: np.ndarray, sequence: int, rule: PackingRul
             pieces.append((row["doc_id"], i * rule.window, rule.window, checksum, row["doc_tokens"], sequence, 0))
             sequence += 1
     tails = [np.frombuffer(row["tail"], "<u2") for row in rows]
-    for window in fill_windows(tails, rarity, rule):
+    index = DocumentIndex([np.frombuffer(row["tokens"], "<u2") for row in rows], [np.frombuffer(row["counts"], "<u4") for row in rows],
+                          np.array([row["doc_tokens"] for row in rows]), rarity, rule)
+    for window in fill_windows(tails, index, rule):
         offset = 0
         for tail, first, end in window:
             row = rows[tail]
