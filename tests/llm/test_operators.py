@@ -157,6 +157,15 @@ def test_urls_follow_rules_then_reputation(spark):
     assert got[2][2] == "org/" and got[3][:3] == ("org", "", None) and got[4][:3] == got[5][:3] == ("", "", None)
 
 
+def test_sites_below_a_suffix_of_two_labels_have_their_own_reputation(spark):
+    rows = [(f"h{i}.{site}.co.uk", site == "bad") for i in range(20) for site in ("bad", "good") for _ in range(5)]
+    rows += [("new.bad.co.uk", None), ("new.good.co.uk", None), ("co.uk", None), ("a.b.example.com", None)]
+    hosts = spark.createDataFrame(rows, "host string, bad boolean")
+    settings = url_reputation.ReputationSettings(suffixes=("co.uk",))
+    rate = {r.host: r.rate for r in url_reputation.host_reputation(hosts, settings).collect()}
+    assert rate["new.bad.co.uk"] > 0.8 and rate["new.good.co.uk"] < 0.2 and {"co.uk", "a.b.example.com"} <= set(rate)
+
+
 def test_packing_is_a_round_trip(corpus):
     docs, texts = corpus
     pieces = packing.pack(docs).collect()

@@ -9,6 +9,7 @@ is blocked when even the lower bound of its host's posterior bad rate is too hig
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,8 @@ class ReputationSettings:
     prior_pages: float = 2.0
     deviations: float = 1.645
     block_above: float = 0.5
+    # Suffixes of several labels below which domains are registered, such as "co.uk".
+    suffixes: tuple[str, ...] = ()
 
 
 def url_host(url: Column) -> Column:
@@ -58,14 +61,22 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return choice
 
 
-def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+def registered_domain(host: Column, suffixes: Sequence[str] = ()) -> Column:
+    """A host's suffix and the label before it."""
+    return _suffix_and(1, host, suffixes)
 
 
-def suffix(host: Column) -> Column:
-    """The last label of a host."""
-    return F.substring_index(host, ".", -1)
+def suffix(host: Column, suffixes: Sequence[str] = ()) -> Column:
+    """The longest listed suffix that a host ends with, else its last label."""
+    return _suffix_and(0, host, suffixes)
+
+
+def _suffix_and(more: int, host: Column, suffixes: Sequence[str]) -> Column:
+    found = F.substring_index(host, ".", -1 - more)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        listed = F.substring_index(host, ".", -labels).isin([s for s in suffixes if s.count(".") + 1 == labels])
+        found = F.when(listed, F.substring_index(host, ".", -labels - more)).otherwise(found)
+    return found
 
 
 def _summed(children: DataFrame, *keys: str) -> DataFrame:
@@ -105,7 +116,8 @@ def host_reputation(outcomes: DataFrame, settings: ReputationSettings = Reputati
     """
     hosts = (outcomes.groupBy("host").agg(F.count("bad").cast("double").alias("pages"),
                                           F.count_if("bad").cast("double").alias("bad"))
-             .withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host")), "web": F.lit("")}))
+             .withColumns({"domain": registered_domain(F.col("host"), settings.suffixes),
+                           "suffix": suffix(F.col("host"), settings.suffixes), "web": F.lit("")}))
     domains = _summed(hosts, "domain", "suffix", "web")
     suffixes = _summed(domains, "suffix", "web")
     prior = settings.prior_bad * settings.prior_pages
