@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..settings import scratch_dir
 from ..sources.tables import table
-from . import decontamination, exact_dedup, line_dedup, near_duplicates, packing, personal_data, secrets, sharding, toxicity, url_reputation
+from . import (decontamination, exact_dedup, line_dedup, merkle, near_duplicates, packing, personal_data, secrets, sharding,
+               token_files, toxicity, url_reputation, whitening)
 from .spans import count_kind, spans_text
 
 # The manual decisions about hosts, the longest of which wins.
@@ -20,6 +22,8 @@ URL_RULES = [
 
 SHARDS = 16
 
+WHITENED = ("vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of every document by near-equal word pairs; the smallest id of a class stays."""
@@ -101,3 +105,48 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training windows of 1024 tokens, with lexical neighbours."""
     return packing.pack(table(spark, folder, "documents"))
+
+
+def _hex(digest: str) -> Column:
+    return F.lower(F.hex(digest)).alias(digest)
+
+
+def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest, and whether it still leads to the root.
+
+    To show that a changed row is noticed, the length of about every seventh document is
+    altered before its proof is followed.
+    """
+    docs = table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaves = docs.select("doc_id", "lang", merkle.record_digest(*fields).alias("leaf"),
+                         F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars")).alias("n_chars"), "source", "text"
+                         ).select("doc_id", "lang", "leaf", merkle.record_digest(*fields).alias("found"))
+    proofs = merkle.build_manifest(leaves, "lang", ["doc_id", "leaf"], "leaf")
+    folded = proofs.withColumns({"proof_sha256": merkle.proof_digest("witness"), "folded_root": merkle.folded_root("found", "witness")})
+    return folded.select("doc_id", *(_hex(c) for c in ("leaf", "subroot", "root", "proof_sha256", "folded_root")),
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 16) -> DataFrame:
+    """The leading uncorrelated components of every embedding, and how well they do."""
+    vectors = whitening.of_usual_length(whitening.integer_vectors(table(spark, folder, "embeddings"), "embedding"))
+    distinct = vectors.select("x").distinct().checkpoint()
+    model = whitening.fit(distinct)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    explained = model.variances / (model.variances.sum() or float("nan"))
+    error = whitening.identity_error(distinct, model, components)
+    return (whitening.whiten(vectors, model, components, "vec_id")
+            .select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(F.lit(explained[:components].tolist()), "place").alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids lie in the packed files, with a checksum of what they hold."""
+    written = scratch_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), written)
+    return token_files.read_token_files(spark, written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
