@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 
 import numpy as np
 import tiktoken
@@ -16,48 +15,25 @@ _SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A blank before more white space or the end belongs to a longer run of white space.
-_BLANK_RUN = re.compile(r" (?=\s|\Z)")
 
-# Words whose ids a task remembers before it starts afresh.
-_REMEMBERED_WORDS = 400_000
-
-
-class WordEncoder(dict):
-    """Ids of a text, put together from the remembered ids of its words.
-
-    The vocabulary never merges across a single blank, so a text without runs of blanks
-    is encoded word by word.  A text that spells out a special token gets that token's id.
-    """
+class TextEncoder:
+    """Ids of whole texts.  A text that spells out a special token gets that token's id."""
 
     def __init__(self, folder: str):
-        super().__init__()
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=_SPECIAL_TOKENS)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = self._plain(" " + word)
-        return ids
-
-    def _plain(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u2").tobytes()
-
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 16-bit numbers."""
-        if _BLANK_RUN.search(text):
-            return np.frombuffer(self._plain(text), "<u2")
-        first, *words = text.split(" ")
-        return np.frombuffer(self._plain(first) + b"".join(map(self.__getitem__, words)), "<u2")
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u2")
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[str, TextEncoder] = {}
 
 
-def encoder(folder: str) -> WordEncoder:
+def encoder(folder: str) -> TextEncoder:
     """The encoder of a vocabulary folder, loaded once per Python worker."""
     if folder not in _encoders:
-        _encoders[folder] = WordEncoder(folder)
+        _encoders[folder] = TextEncoder(folder)
     return _encoders[folder]
