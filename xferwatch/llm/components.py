@@ -22,7 +22,7 @@ def components(edges: DataFrame) -> DataFrame:
     while not _settled(links):
         links = _small_star(_large_star(links)).checkpoint()
     return links.select("node", F.col("to").alias("component")).unionByName(
-        links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
+        links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()).checkpoint()
 
 
 def _settled(links: DataFrame) -> bool:

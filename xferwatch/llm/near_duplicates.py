@@ -136,24 +136,23 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _rare_shingle_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that may be similar, by their rare shingles.
 
-    Two sets of n and m elements can only reach the similarity if they share one of
-    the first ``n - ceil(percent * n / 100) + 1`` elements of the first set, when both
-    are sorted by one common order; sorting rare shingles first keeps the groups small.
-    Shingles that no other document here has cannot be shared, which bounds the
-    similarity of a pair before its sets are read.
+    Sets of n and m elements reach the similarity with ``common = ceil(percent * (n + m) /
+    (100 + percent))`` shared ones.  When all sets are sorted by one common order, the first
+    shared element then has rank ``n - common + 1`` at most in one set, and ``m - common + 1``
+    in the other.  Sorting rare shingles first keeps the groups small.
     """
     elements = placed.join(sets, "id").select("id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     frequent = elements.groupBy("shingle").agg(F.count("*").alias("documents"))
     by_rarity = Window.partitionBy("id").orderBy("documents", "shingle")
+    # The smallest set that can reach the similarity has ``percent`` of the elements, all of them shared.
     rare = (elements.join(frequent, "shingle").withColumn("rank", F.row_number().over(by_rarity))
-            .withColumn("elsewhere", F.count_if(F.col("documents") > 1).over(Window.partitionBy("id")))
             .where(f"rank <= n_shingles - (n_shingles * {percent} + 99) div 100 + 1 and documents > 1"))
     mixed = rare.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
-    rare = rare.join(mixed, "shingle").select("shingle", "id", "component", "n_shingles", "elsewhere").checkpoint()
-    common = "least(a.elsewhere, b.elsewhere)"
+    rare = rare.join(mixed, "shingle").select("shingle", "id", "component", "n_shingles", "rank").checkpoint()
+    common = f"({percent} * (a.n_shingles + b.n_shingles) + {99 + percent}) div {100 + percent}"
     return (rare.alias("a").join(rare.alias("b"), F.expr(
                 "a.shingle = b.shingle and a.id < b.id and a.component != b.component and "
-                f"100 * {common} >= {percent} * (a.n_shingles + b.n_shingles - {common})"))
+                f"a.rank <= a.n_shingles - {common} + 1 and b.rank <= b.n_shingles - {common} + 1"))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
@@ -218,7 +217,7 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicateRule = NearDuplic
     # Texts that only their bucket's centre is too far from meet another member in each bucket.
     missed = _linked(_pairs_with_largest(_apart(members, found), found, percent), sets, percent)
     found = components(_edges(found).unionByName(missed))
-    apart = _apart(members, found).select("id", "component", "n_shingles").distinct()
+    apart = _apart(members, found).select("id", "component", "n_shingles").distinct().checkpoint()
     missed = _linked(_rare_shingle_pairs(apart, sets, percent), sets, percent)
     found = components(_edges(found).unionByName(missed))
 
