@@ -26,35 +26,56 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
 # Text in one file, about.
-TEXT_BYTES_PER_FILE = 64 << 20
+TEXT_BYTES_PER_FILE = 32 << 20
 
 # Stands for a document without an id.
 _NO_ID = -(2**63)
 
 # Words whose ids a task remembers before it starts afresh.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 200_000
 
-_BLANKS = str.maketrans("\t\n\r", "   ")
+# Documents whose new words are encoded together.
+_TOGETHER = 500
 
+def _parts(word: str) -> list[str]:
+    """A word as the vocabulary sees it: letters apart from the mark that ends them, and small."""
+    letters, mark = (word[:-1], word[-1:]) if not word[-1:].isalnum() else (word, "")
+    if not letters.isalpha() or not mark.isascii():
+        return [word]
+    letters = letters.lower() if letters.isascii() else letters
+    return [letters, mark] if mark else [letters]
 
-class WordIds(dict):
-    """Ids of a text, put together from the remembered ids of its words.
 
-    The vocabulary drops white space and never joins anything across it.
+class WordIds:
+    """Ids of texts, put together from the remembered ids of their words.
+
+    The vocabulary ignores case, drops white space and joins nothing across it.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.translate(_BLANKS).split(" "))), "<u4")
+        self._merges = Tokenizer(self._tokenizer.model)
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # The library treats a text with the one letter that grows in lower case as a whole.
+        words = [[text] if "İ" in text else text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        new = {w: _parts(w) for w in set().union(*words).difference(self._known)}
+        self._learn(list({part for parts in new.values() for part in parts}.difference(self._known)))
+        for word, parts in new.items():
+            self._known[word] = b"".join([self._known[p] for p in parts])
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, w)), "<u4") for w in words]
+
+    def _learn(self, parts: list[str]) -> None:
+        # Small ASCII letters need none of the steps before the merges.
+        ready = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
+        for encode, some in ((self._merges.encode, ready), (self._tokenizer.encode, list(set(parts).difference(ready)))):
+            found = encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1))).tolist()
+            self._known.update((part, ids[start:end]) for part, start, end in zip(some, ends[:-1], ends[1:]))
 
 
 _word_ids: dict[str, WordIds] = {}
@@ -84,15 +105,15 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, end = None, np.array([end_id], np.uint32)
-        rows = lambda parts: pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["part"])
+        rows = lambda part: pa.RecordBatch.from_arrays([pa.array([part], pa.binary())], names=["part"])
         for batch in batches:
             writer = writer or IdFileWriter(TaskContext.get().partitionId())
-            encode = word_ids(vocabulary).encode
-            ids = [np.append(encode(text), end) for text in batch.column(1).to_pylist()]
-            for part in writer.add(batch.column(0).fill_null(_NO_ID).to_pylist(), ids):
-                yield rows([part])
+            for i in range(0, batch.num_rows, _TOGETHER):
+                some = batch.slice(i, _TOGETHER)
+                ids = [np.append(one, end) for one in word_ids(vocabulary).encode(some.column(1).to_pylist())]
+                yield from map(rows, writer.add(some.column(0).fill_null(_NO_ID).to_pylist(), ids))
         if writer:
-            yield from (rows([part]) for part in writer.close())
+            yield from map(rows, writer.close())
 
     ordered.mapInArrow(run, "part binary").select(F.col("part").cast("string")).write.text(folder)
 
