@@ -111,3 +111,19 @@ def test_minute_counts_stream_counts_each_transfer_once(spark, sf001, tmp_path):
     want = rows(scored.groupBy(rollups.time_bucket("inserted_at", "minute").alias("m"))
                 .agg(F.count(F.lit(1)), F.count_if("is_anomaly")))
     assert got == want
+
+
+def test_poll_report_counts_each_transfer_in_the_poll_of_its_first_arrival(spark, sf001, tmp_path):
+    src, files = arriving_files(sf001, "transfer_log", pieces=2)
+    model = inline_model(read_model_tables(spark, sf001))
+    arrivals = spark.read.parquet(f"{sf001}/transfer_arrivals.parquet")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for f in files:
+        arrive(src, f)
+        run(scoring_stream.poll_report_stream(spark, read_log_stream(spark, src), arrivals, model, sink, ckpt, available_now=True))
+    got = rows(scoring_stream.read_poll_report(spark, sink))
+    scored = scoring.score(queries._distinct_scorable(spark, sf001), model)
+    first = arrivals.groupBy("transfer_id").agg(F.min("arrived_at").alias("arrived_at"))
+    want = rows(scored.join(first, "transfer_id").groupBy(F.window("arrived_at", "5 seconds").start.alias("poll"))
+                .agg(F.count("*"), F.count_if("is_anomaly")))
+    assert got == want

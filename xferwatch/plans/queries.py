@@ -604,6 +604,15 @@ def stream_anomaly_counts_per_minute(spark: SparkSession, tables: str) -> DataFr
     return scoring_stream.read_minute_counts(spark, f"{run}/sink")
 
 
+def scoring_poll_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Transfers checked and found anomalous in each five-second poll, kept by a stream."""
+    run = scratch_dir(spark, "stream-poll-report")
+    model = jobs.load_checked_model(read_model_tables(spark, tables))
+    _run(scoring_stream.poll_report_stream(spark, _stream_source(spark, tables, "transfer_log"), table(spark, tables, "transfer_arrivals"),
+                                           model, f"{run}/sink", f"{run}/checkpoint", available_now=True))
+    return scoring_stream.read_poll_report(spark, f"{run}/sink")
+
+
 # Further rollups -----------------------------------------------------------
 
 

@@ -3,12 +3,12 @@
 Each view is a streaming aggregation with no watermark, so a late row is added
 to its own bucket whenever it arrives.  Spark's checkpointed state holds the
 running aggregate of every key; in update mode each micro-batch emits the keys
-it changed with their complete current values, and ``foreachBatch`` merges them
-into a day-partitioned document table by key.  Replaying a micro-batch after a
-restart writes the same values again, so nothing is lost or counted twice.
+it changed with their complete current values, and ``foreachBatch`` appends them
+to a version store.  Replaying a micro-batch after a restart appends the same
+versions again, so nothing is lost or counted twice.
 
 The percentile view keeps, per (second, protocol, size), the count of each
-distinct duration; after merging new counts it recomputes only the groups the
+distinct duration; after appending new counts it recomputes only the groups the
 micro-batch touched.
 """
 
@@ -22,11 +22,24 @@ from ..functions.percentiles import floor_rank_from_counts
 from ..functions.timefmt import time_bucket, time_label, utc_date
 from ..settings import POLL_INTERVAL, ROLLUP_PERCENTS
 from ..sources.documents import doc_id
-from ..sources.tables import path_exists, upsert_partitions
 from ..sources.transfer_log import non_null, outbound
+from ..sources.versions import VersionStore
 from .sources import use_disk_state
 
 
+def volume_store(spark: SparkSession, sink: str, by: str) -> VersionStore:
+    """The documents of a volume stream."""
+    return VersionStore(spark, sink, f"doc_type string, doc_id string, insertedat string, {by} string, totaltransfer bigint, "
+                                     "mintransfer bigint, maxtransfer bigint, day date", ["doc_id"])
+
+
+def percentile_store(spark: SparkSession, sink: str, percents=ROLLUP_PERCENTS) -> VersionStore:
+    """The documents of a percentile stream."""
+    values = ", ".join(f"percentile{p} double" for p in percents)
+    return VersionStore(spark, f"{sink.rstrip('/')}/documents",
+                        f"doc_type string, doc_id string, insertedat string, protocol string, filesize bigint, {values}, day date", ["doc_id"])
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -51,7 +64,9 @@ def volume_stream(
         F.max("file_size").alias("maxtransfer"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    store = volume_store(spark, sink, by)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
         docs = batch.select(
             F.lit(view).alias("doc_type"),
             time_label("bucket").alias("insertedat"),
@@ -61,9 +76,9 @@ def volume_stream(
             "maxtransfer",
             utc_date("bucket").alias("day"),
         ).withColumn("doc_id", doc_id(view, ["insertedat", by]))
-        upsert_partitions(spark, docs, sink, ["doc_id"], "day")
+        store.append(docs, batch_id)
 
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -89,19 +104,17 @@ def percentile_stream(
         F.col("file_size").alias("filesize"),
         "transfer_time",
     ).agg(F.count(F.lit(1)).alias("copies"))
-    counts_path = f"{sink.rstrip('/')}/counts"
-    docs_path = f"{sink.rstrip('/')}/documents"
     group = ["bucket", "protocol", "filesize"]
+    counts = VersionStore(spark, f"{sink.rstrip('/')}/counts",
+                          "bucket timestamp, protocol string, filesize bigint, transfer_time double, copies bigint, day date",
+                          [*group, "transfer_time"])
+    documents = percentile_store(spark, sink, percents)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.withColumn("day", utc_date("bucket")).persist()
         try:
-            upsert_partitions(spark, fresh, counts_path, [*group, "transfer_time"], "day")
-            touched = fresh.select(*group, "day").distinct()
-            days = touched.select("day").distinct()
-            counts = spark.read.parquet(counts_path).join(days, "day", "left_semi").join(touched, [*group, "day"],
-                                                                                          "left_semi")
-            stats = floor_rank_from_counts(counts, group, "transfer_time", "copies", percents)
+            counts.append(fresh, batch_id)
+            stats = floor_rank_from_counts(counts.newest(fresh.select(*group, "day")), group, "transfer_time", "copies", percents)
             docs = stats.select(
                 F.lit("transferstats").alias("doc_type"),
                 time_label("bucket").alias("insertedat"),
@@ -110,30 +123,20 @@ def percentile_stream(
                 *[f"percentile{p}" for p in percents],
                 utc_date("bucket").alias("day"),
             ).withColumn("doc_id", doc_id("transferstats", ["insertedat", "protocol", "filesize"]))
-            upsert_partitions(spark, docs, docs_path, ["doc_id"], "day")
+            documents.append(docs, batch_id)
         finally:
             fresh.unpersist()
 
-    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_volume(spark: SparkSession, sink: str, by: str) -> DataFrame:
     """Current per-second volume documents of a volume stream's sink."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame(
-            [], f"insertedat string, {by} string, totaltransfer bigint, mintransfer bigint, maxtransfer bigint"
-        )
-    return spark.read.parquet(sink).select("insertedat", by, "totaltransfer", "mintransfer", "maxtransfer")
+    return volume_store(spark, sink, by).newest().select("insertedat", by, "totaltransfer", "mintransfer", "maxtransfer")
 
 
 def read_percentiles(spark: SparkSession, sink: str, percents=ROLLUP_PERCENTS) -> DataFrame:
     """Current percentile documents of a percentile stream's sink."""
-    path = f"{sink.rstrip('/')}/documents"
-    cols = ["insertedat", "protocol", "filesize", *[f"percentile{p}" for p in percents]]
-    if not path_exists(spark, path):
-        return spark.createDataFrame(
-            [], "insertedat string, protocol string, filesize bigint, "
-            + ", ".join(f"percentile{p} double" for p in percents)
-        )
-    return spark.read.parquet(path).select(*cols)
+    return percentile_store(spark, sink, percents).newest().select(
+        "insertedat", "protocol", "filesize", *[f"percentile{p}" for p in percents])
