@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from test_scoring import model_tables
 from xferwatch.operators import model_reports
@@ -257,3 +259,23 @@ def test_split_is_stable_and_near_seventy_percent(spark, sf001):
     assert all(b[k] == v for k, v in a.items())
     share = sum(1 for v in a.values() if v == "train") / len(a)
     assert abs(share - 0.7) <= 0.05
+
+
+def test_scoring_with_a_saved_model_does_not_read_the_distance_history(spark, sf0001):
+    log = spark.read.parquet(f"{sf0001}/transfer_log.parquet")
+    given = read_model_tables(spark, sf0001)
+    root = fresh("models")
+    saved = load_model(spark, root, save_model(spark, root, given))
+    unreadable = given.distances.select("cluster", F.raise_error(F.lit("the history was read")).cast("double").alias("distance"))
+    with pytest.raises(Exception, match="the history was read"):
+        jobs.load_checked_model(dataclasses.replace(given, distances=unreadable))
+    model = jobs.load_checked_model(dataclasses.replace(saved, distances=unreadable))
+    assert model == jobs.load_checked_model(given)
+    found = jobs.anomaly_scoring_job(spark, log, dataclasses.replace(saved, distances=unreadable), fresh("documents"))
+    assert found.anomalies == jobs.anomaly_documents_of(log, model).count() > 0
+
+
+def test_a_version_without_stored_thresholds_still_loads(spark, sf0001):
+    given = read_model_tables(spark, sf0001)
+    assert given.thresholds is None
+    assert jobs.load_checked_model(given, (75, 99)).thresholds.keys() == {75, 99}

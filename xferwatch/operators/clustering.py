@@ -27,7 +27,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.percentiles import type6_percentiles
 from ..settings import (
     ANOMALY_PERCENT,
     ASSIGN_ROUND_DIGITS,
@@ -38,7 +37,7 @@ from ..settings import (
     KMEANS_TOL,
     LLOYD_ROUNDS,
 )
-from ..sources.model_store import ModelTables
+from ..sources.model_store import ModelTables, history_thresholds
 from .features import feature_names, fit_vocabulary, moments
 from .scoring import numeric_parts, protocol_index, standardize_value, with_nearest
 
@@ -250,7 +249,7 @@ def model_tables(ts: TrainingSet, centroids: Sequence[Sequence[float]], distance
 
 def cluster_summary(tables: ModelTables, percent: int = ANOMALY_PERCENT) -> DataFrame:
     """One row per cluster: centroid, training rows nearest to it, type-6 p-th distance."""
-    pct = type6_percentiles(tables.distances, ["cluster"], "distance", [percent], prefix="p")
+    pct = history_thresholds(tables, (percent,))
     return (
         tables.centroids.join(pct, "cluster", "left")
         .select("cluster", "centroid", F.coalesce("n", F.lit(0)).alias("rows"), F.col(f"p{percent}").alias("p99"))

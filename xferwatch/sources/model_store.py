@@ -11,7 +11,9 @@
 
 The first three are model-sized and are inlined into scoring expressions once
 their sizes are checked.  The distance history grows with the training set and
-stays distributed: only its k per-cluster thresholds reach the driver.
+stays distributed: only its k per-cluster thresholds reach the driver.  They are
+computed when a version is saved and stored in it as the table ``thresholds``, so
+that scoring with a saved model does not read the history.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.percentiles import type6_percentiles
-from ..settings import ANOMALY_PERCENT, MAX_CLUSTERS, MAX_VOCABULARY
+from ..settings import ANOMALY_PERCENT, MAX_CLUSTERS, MAX_VOCABULARY, THRESHOLD_PERCENTS
 from .tables import list_children, path_exists, table, write_marker
 
 PARTS = ("vocabulary", "scaler", "centroids", "distances")
@@ -32,12 +34,13 @@ COMMIT_MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class ModelTables:
-    """The four model tables as DataFrames."""
+    """The four model tables as DataFrames, and the thresholds of a saved version."""
 
     vocabulary: DataFrame
     scaler: DataFrame
     centroids: DataFrame
     distances: DataFrame
+    thresholds: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -96,24 +99,30 @@ def small_parts(tables: ModelTables) -> SmallParts:
     return out["vocabulary"], out["scaler"], out["centroids"]
 
 
+def history_thresholds(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> DataFrame:
+    """Row count ``n`` and type-6 percentiles of each history cluster, as stored if they are."""
+    columns = [f"p{p}" for p in percents]
+    if tables.thresholds is not None and set(columns) <= set(tables.thresholds.columns):
+        return tables.thresholds.select("cluster", "n", *columns)
+    return type6_percentiles(tables.distances.select("cluster", "distance"), ["cluster"], "distance", percents)
+
+
 def cluster_thresholds(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> DataFrame:
     """Type-6 percentiles of each centroid cluster's training distances.
 
     One row per centroid cluster; a cluster without history has n = 0 and null
     percentiles.
     """
-    pct = type6_percentiles(tables.distances.select("cluster", "distance"), ["cluster"], "distance", percents)
     return (
         tables.centroids.select("cluster")
-        .join(pct, "cluster", "left")
+        .join(history_thresholds(tables, percents), "cluster", "left")
         .select("cluster", F.coalesce("n", F.lit(0)).alias("n"), *[f"p{p}" for p in percents])
     )
 
 
 def history_percentiles(tables: ModelTables, percents=(ANOMALY_PERCENT,)) -> list:
     """Per history cluster: row count and type-6 percentiles (one row each)."""
-    return type6_percentiles(tables.distances.select("cluster", "distance"), ["cluster"], "distance",
-                             percents).collect()
+    return history_thresholds(tables, percents).collect()
 
 
 def inline_model(tables: ModelTables, percents=(ANOMALY_PERCENT,), parts: SmallParts | None = None,
@@ -179,8 +188,9 @@ def save_model(spark: SparkSession, root: str, tables: ModelTables, version: int
 
     An existing version is never overwritten: every table is written in
     error-if-exists mode, and the version counts as written only once its
-    commit marker exists, after all four tables.  ``extra`` tables (such as a
-    fit's metrics) are written into the same version folder.
+    commit marker exists, after all tables.  The thresholds are computed from the
+    history as it was written.  ``extra`` tables (such as a fit's metrics) are
+    written into the same version folder.
     """
     if version is None:
         existing = [int(n.split("=", 1)[1]) for n in list_children(spark, root) if n.startswith("version=")]
@@ -190,6 +200,8 @@ def save_model(spark: SparkSession, root: str, tables: ModelTables, version: int
         raise FileExistsError(f"model version {version} already exists under {root}")
     for part in PARTS:
         getattr(tables, part).write.mode("errorifexists").parquet(f"{folder}/{part}")
+    saved = ModelTables(*(spark.read.schema(getattr(tables, part).schema).parquet(f"{folder}/{part}") for part in PARTS))
+    history_thresholds(saved, THRESHOLD_PERCENTS).write.mode("errorifexists").parquet(f"{folder}/thresholds")
     for name, df in (extra or {}).items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     write_marker(spark, f"{folder}/{COMMIT_MARKER}")
@@ -206,4 +218,5 @@ def load_model(spark: SparkSession, root: str, version: int | None = None) -> Mo
     if version not in versions:
         raise FileNotFoundError(f"model version {version} under {root} is missing or incomplete")
     folder = f"{root.rstrip('/')}/{_version_name(version)}"
-    return ModelTables(*(spark.read.parquet(f"{folder}/{part}") for part in PARTS))
+    stored = [*PARTS, "thresholds"] if path_exists(spark, f"{folder}/thresholds") else PARTS
+    return ModelTables(*(spark.read.parquet(f"{folder}/{part}") for part in stored))
