@@ -30,7 +30,8 @@ from ..sources.model_store import (
     save_model,
     small_parts,
 )
-from ..sources.tables import upsert_partitions
+from ..sources.tables import path_exists, upsert_partitions
+from ..sources.text_export import DAMAGED_RECORDS, ExportLayout, read_export
 from ..sources.transfer_log import (
     TRANSFER_LOG_SCHEMA,
     TYPED_COLUMNS,
@@ -393,6 +394,21 @@ def log_ingest(spark: SparkSession, source_path: str, target: str, fmt: str = "p
     upsert_partitions(spark, rows, target, ["transfer_id"], "insert_date")
 
 
+def log_export_ingest(spark: SparkSession, source_path: str, target: str, damaged_path: str,
+                      layout: ExportLayout = ExportLayout()) -> None:
+    """Load headerless text exports of the log into the typed table that ``log_ingest`` keeps.
+
+    Records that do not have the layout's number of fields give no row; their text is
+    appended to the table ``damaged_path``, with the file it came from.  A record that was
+    set aside before is not added again.
+    """
+    intact, damaged = read_export(spark, source_path, layout)
+    upsert_partitions(spark, intact.distinct().withColumn("insert_date", utc_date("inserted_at")), target, ["transfer_id"], "insert_date")
+    if path_exists(spark, damaged_path):
+        damaged = damaged.join(spark.read.schema(DAMAGED_RECORDS).parquet(damaged_path), ["file", "record"], "left_anti")
+    damaged.write.mode("append").parquet(damaged_path)
+
+
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     cols = list(TYPED_COLUMNS) + ["insert_date"]
     return spark.read.parquet(target).select(*cols)
