@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from xferwatch.functions.percentiles import approx_percentiles, floor_rank_percentiles, type6_percentiles
+from xferwatch.functions.percentiles import (approx_percentiles, floor_rank_of_large_groups, floor_rank_percentiles,
+                                             type6_percentiles)
 
 
 def type6(xs, p):
@@ -115,3 +116,17 @@ def test_percentiles_property(spark, groups):
             assert floor_rank[g][f"percentile{p}"] == xs[len(xs) * p // 100]
         for p in (50, 99, 100):
             assert t6[g][f"p{p}"] == pytest.approx(type6(xs, p), rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("values_per_task", [0, 50, 10**6])
+def test_large_groups_are_shared_by_tasks_and_stay_exact(spark, values_per_task):
+    rng = random.Random(11)
+    values = {"large": [round(rng.gauss(5, 2), 3) for _ in range(9000)] + [5.0] * 4000, None: [float(v % 90) for v in range(300)],
+              "small": [3.0, 1.0, 2.0], "one": [7.5], "equal": [2.0] * 500}
+    df = spark.createDataFrame([(g, 1, v) for g, vs in values.items() for v in vs], "g string, h int, v double").repartition(6)
+    got = {r.g: tuple(r)[2:] for r in floor_rank_of_large_groups(df, ["g", "h"], "v", values_per_task=values_per_task).collect()}
+    assert got == {g: tuple(sorted(vs)[len(vs) * p // 100] for p in (50, 90, 99)) for g, vs in values.items()}
+
+
+def test_large_groups_of_an_empty_table(spark):
+    assert floor_rank_of_large_groups(spark.createDataFrame([], "g int, v double"), ["g"], "v").count() == 0

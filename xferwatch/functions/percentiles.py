@@ -78,6 +78,60 @@ def floor_rank_from_counts(
     return ranked.groupBy(*keys).agg(*picks)
 
 
+# Distinct values of one group that a single task ranks, about.
+VALUES_PER_TASK = 1_000_000
+
+
+def floor_rank_of_large_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int] = (50, 90, 99),
+    prefix: str = "percentile",
+    values_per_task: int = VALUES_PER_TASK,
+) -> DataFrame:
+    """``floor_rank_percentiles`` for groups that may be too large for one task.
+
+    A sketch cuts each group of more than ``values_per_task`` distinct values into ranges.
+    The ranges are counted, and each range that holds a target rank finds it on its own, so
+    one group is shared by many tasks.  The cuts only deal out the work: the result is exact
+    wherever they lie.  Smaller groups are one range.  A table without that many rows has no
+    such group and takes the shorter way.
+    """
+    if df.count() <= values_per_task:
+        return floor_rank_percentiles(df, keys, value, percents, prefix)
+    keys = list(keys)
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_copies"))
+    sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct")).where(F.col("_distinct") > values_per_task)
+    same = lambda left, right: [left[k].eqNullSafe(right[f"_{k}"]) for k in keys]
+    named = lambda frame, *extra: frame.select(*[F.col(k).alias(f"_{k}") for k in keys], *extra)
+    # Cuts at every 1/256 of the values: a group of 256 times the limit still has ranges of about the limit.
+    large = named(sizes)
+    cuts = counted.join(large, same(counted, large), "left_semi").groupBy(*keys).agg(
+        F.percentile_approx(value, [i / 256 for i in range(1, 256)], 2560).alias("_cuts"))
+    cuts = named(cuts, "_cuts")
+    place = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(value))), F.lit(0))
+    ranged = counted.join(cuts, same(counted, cuts), "left").select(
+        *keys, value, "_copies", F.when(F.col("_cuts").isNull(), 0).otherwise(place).alias("_range"))
+
+    group = Window.partitionBy(*_cols(keys))
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys, "_range").agg(F.sum("_copies").alias("_held")).select(
+        "*", F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"), F.sum("_held").over(group).alias("_n"))
+    targets = [F.expr(f"(_n * {int(p)}) div 100") for p in percents]
+    holds = F.lit(False)
+    for target in targets:
+        holds = holds | ((F.col("_before") <= target) & (target < F.col("_before") + F.col("_held")))
+    wanted = named(ranges.where(holds), F.col("_range").alias("_place"), "_before", "_n")
+
+    running = Window.partitionBy(*_cols(keys), "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (ranged.join(wanted, [*same(ranged, wanted), ranged["_range"] == wanted["_place"]])
+              .select(*keys, value, "_copies", "_n", (F.col("_before") + F.sum("_copies").over(running)).alias("_upto")))
+    hit = lambda target: (F.col("_upto") - F.col("_copies") <= target) & (target < F.col("_upto"))
+    return ranked.groupBy(*keys).agg(
+        *[F.max(F.when(hit(target), F.col(value))).alias(f"{prefix}{p}") for p, target in zip(percents, targets)])
+
+
 def type6_position(p: int, n: int) -> tuple[int, float]:
     """``f = floor(p * (n + 1) / 100)`` and ``pos - f``, in exact integer arithmetic."""
     scaled = int(p) * (n + 1)

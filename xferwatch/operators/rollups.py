@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.percentiles import approx_percentiles, floor_rank_percentiles
+from ..functions.percentiles import approx_percentiles, floor_rank_of_large_groups, floor_rank_percentiles
 from ..functions.timefmt import time_bucket, time_label
 from ..settings import ROLLUP_PERCENTS
 from ..sources.transfer_log import non_null, outbound
@@ -46,10 +46,14 @@ def _bucketed(df: DataFrame, grain: str, *extra: str) -> DataFrame:
 
 
 def duration_percentiles(log: DataFrame, grain: str = "second", percents=ROLLUP_PERCENTS) -> DataFrame:
-    """``transferstats``: floor-rank duration percentiles per bucket, protocol and size."""
+    """``transferstats``: floor-rank duration percentiles per bucket, protocol and size.
+
+    What a server sends within a minute fits one task; an hour or a day of one size may not.
+    """
     rows = non_null(outbound(log), "protocol", "file_size", "transfer_time", "inserted_at")
     keyed = _bucketed(rows, grain, "protocol", F.col("file_size").alias("filesize"), "transfer_time")
-    stats = floor_rank_percentiles(keyed, ["_bucket", "protocol", "filesize"], "transfer_time", percents)
+    ranks = floor_rank_of_large_groups if grain in ("hour", "day") else floor_rank_percentiles
+    stats = ranks(keyed, ["_bucket", "protocol", "filesize"], "transfer_time", percents)
     return stats.select(
         time_label("_bucket").alias("insertedat"),
         "protocol",
