@@ -8,6 +8,7 @@ a task that is lost or run twice leaves no half-written file.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -37,20 +38,24 @@ _REMEMBERED_WORDS = 200_000
 # Documents whose new words are encoded together.
 _TOGETHER = 500
 
-def _parts(word: str) -> list[str]:
-    """A word as the vocabulary sees it: letters apart from the mark that ends them, and small."""
-    letters, mark = (word[:-1], word[-1:]) if not word[-1:].isalnum() else (word, "")
-    if not letters.isalpha() or not mark.isascii():
-        return [word]
-    letters = letters.lower() if letters.isascii() else letters
-    return [letters, mark] if mark else [letters]
+# A mark after a letter or a digit, at the end of a word.
+_MARK = re.compile(r"(?<=[^\W_])([.,;:!?])(?=\s|\Z)")
 
+# Texts with these are not taken apart: letters whose small form depends on the rest of
+# the text or is longer, and what may be a special token.
+_WHOLE = re.compile(r"[İΣ]|<\|")
 
-class WordIds:
-    """Ids of texts, put together from the remembered ids of their words.
 
-    The vocabulary ignores case, drops white space and joins nothing across it.
-    """
+def _words(text: str) -> list[str]:
+    """A text in pieces that the vocabulary treats apart: it ignores case, drops white space,
+    joins nothing across it, and takes the mark that ends a word as a token of its own."""
+    if _WHOLE.search(text):
+        return [text]
+    return _MARK.sub(r" \1", text.lower()).replace("\n", " ").replace("\t", " ").split(" ")
+
+
+class WordIds:
+    """Ids of texts, put together from the remembered ids of their words."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
@@ -58,24 +63,21 @@ class WordIds:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        # The library treats a text with the one letter that grows in lower case as a whole.
-        words = [[text] if "İ" in text else text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
+        words = [_words(text) for text in texts]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        new = {w: _parts(w) for w in set().union(*words).difference(self._known)}
-        self._learn(list({part for parts in new.values() for part in parts}.difference(self._known)))
-        for word, parts in new.items():
-            self._known[word] = b"".join([self._known[p] for p in parts])
+        new = set().union(*words).difference(self._known)
+        # Small ASCII letters need none of the steps before the merges.
+        ready = {w for w in new if w.isascii() and w.isalpha() and w.islower()}
+        self._learn(self._merges, list(ready))
+        self._learn(self._tokenizer, list(new - ready))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, w)), "<u4") for w in words]
 
-    def _learn(self, parts: list[str]) -> None:
-        # Small ASCII letters need none of the steps before the merges.
-        ready = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
-        for encode, some in ((self._merges.encode, ready), (self._tokenizer.encode, list(set(parts).difference(ready)))):
-            found = encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1))).tolist()
-            self._known.update((part, ids[start:end]) for part, start, end in zip(some, ends[:-1], ends[1:]))
+    def _learn(self, tokenizer: Tokenizer, words: list[str]) -> None:
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
+        self._known.update(zip(words, map(ids.__getitem__, map(slice, ends[:-1], ends[1:]))))
 
 
 _word_ids: dict[str, WordIds] = {}
