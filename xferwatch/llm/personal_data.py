@@ -20,9 +20,11 @@ from .spans import find_spans, once, ordered_spans, replace_spans
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
-# The possessive quantifiers avoid backtracking; they match as plain ones do.
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"[0-9]++(?:\.[0-9]++){3}"
+# The possessive quantifiers avoid backtracking; they match as plain ones do.  A match begins
+# where a run of its first characters does, or where the last match ended: from any other
+# place in the run it would fare the same, and trying them all takes long on long runs.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
@@ -65,8 +67,13 @@ def personal_spans(text: Column) -> Column:
                     find_spans(text, CARD, "card", card), find_spans(text, PHONE, "phone", phone, needs="+"))
 
 
+def _small_letters(text: Column) -> Column:
+    """A text in lower case and of the same length: one letter would become two."""
+    return F.lower(F.translate(text, "İ", "i"))
+
+
 def _terms(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), F.lit(0))
+    return F.regexp_extract_all(_small_letters(line), F.lit(_WORD), F.lit(0))
 
 
 def revealing_terms(texts: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:
@@ -81,7 +88,7 @@ def revealing_terms(texts: DataFrame, rule: DisclosureRule = DisclosureRule()) -
               .where(F.contains("line", "value")).distinct().checkpoint())
     often = marked.groupBy("value").agg(F.count("*").alias("value_lines")).where(F.col("value_lines") >= rule.min_lines)
     both = (marked.join(often, "value").select("value", "value_lines", F.explode(F.array_distinct(_terms(F.col("line")))).alias("term"))
-            .where(~F.contains(F.lower("value"), F.col("term")))
+            .where(~F.contains(_small_letters(F.col("value")), F.col("term")))
             .groupBy("term", "value", "value_lines").agg(F.count("*").alias("both"))
             .where(F.col("both") >= rule.min_lines).checkpoint())
     total = F.lit(texts.select(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1).cast("double")
@@ -115,15 +122,17 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     In ``clean_text``, values of a known format become their kind in brackets and
     revealing terms are removed.  Null and empty texts have no spans; a null text stays null.
+    Input columns with the names of these three are replaced.
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.drop("known_spans", "personal_spans", "clean_text")
     text = F.coalesce(F.col(text_column), F.lit(""))
     terms = revealing_terms(docs.select(F.col(id_column).alias("key"), text.alias("text")), rule).checkpoint()
     terms = _small(terms.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), 256, rule)
     found = once(docs, known_spans=ordered_spans(personal_spans(text), KINDS, kind_first=True))
     has_terms = found.join(terms, F.col(id_column) == F.col("_key"), "left").drop("_key")
     any_term = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    reveal = F.when(F.size("_terms") > 0, find_spans(F.lower(text), any_term, "term"))
+    reveal = F.when(F.size("_terms") > 0, find_spans(_small_letters(text), any_term, "term"))
     free = F.filter("_words", lambda w: ~F.exists("known_spans", lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"])))
     every = once(has_terms, _words=reveal)
     every = once(every, personal_spans=F.coalesce(F.concat("known_spans", free), F.col("known_spans")))
