@@ -60,6 +60,11 @@ def labelled_tokens(texts: DataFrame, text: str, rule: RandomStringRule = Random
     return counted.join(assigned, "token", "left").select("token", secret.alias("secret"), "times").where("secret or times > 1").drop("times")
 
 
+def _characters(token: Column) -> Column:
+    """A token's characters, taken apart in one pass however long it is."""
+    return F.filter(F.split(token, ""), lambda c: c != "")
+
+
 def transition_evidence(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of ASCII characters, random over ordinary.
 
@@ -68,7 +73,8 @@ def transition_evidence(samples: DataFrame) -> list[float]:
     Unseen transitions count as one, so without samples of a class its model is uniform.
     At most 128 x 128 sums reach the driver.
     """
-    steps = F.transform(F.sequence(F.lit(1), F.char_length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))
+    characters, steps_taken = _characters(F.col("token")), F.char_length("token") - 1
+    steps = F.zip_with(F.slice(characters, 1, steps_taken), F.slice(characters, 2, steps_taken), lambda a, b: F.concat(a, b))
     pairs = (samples.where(F.char_length("token") > 1).select("secret", F.explode(steps).alias("pair"))
              .groupBy("pair").agg(F.count_if("secret").alias("random"), F.count_if(~F.col("secret")).alias("ordinary")))
     return _ratios([(r["pair"], r["random"], r["ordinary"]) for r in pairs.collect()])
@@ -87,9 +93,10 @@ def _ratios(counts: list[tuple[str, int, int]]) -> list[float]:
 def evidence(token: Column, transitions: list[float]) -> Column:
     """How much likelier an ASCII token is as a random string than as an identifier, in nats."""
     table = F.from_json(F.lit(json.dumps(transitions)), "array<double>")
-    code = lambda i: F.ascii(F.substring(token, i, F.lit(1)))
-    return F.aggregate(F.sequence(F.lit(2), F.char_length(token)), F.lit(0.0),
-                       lambda total, i: total + F.coalesce(F.get(table, code(i - 1) * 128 + code(i)), F.lit(0.0)))
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total"))
+    step = lambda done, c: F.struct(F.ascii(c).alias("last"), (
+        done["total"] + F.coalesce(F.get(table, done["last"] * 128 + F.ascii(c)), F.lit(0.0))).alias("total"))
+    return F.aggregate(_characters(token), start, step, lambda done: done["total"])
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text", rule: RandomStringRule = RandomStringRule(),
@@ -98,13 +105,15 @@ def find_secrets(docs: DataFrame, text_column: str = "text", rule: RandomStringR
 
     Without given ``transitions`` the models learn from all of ``docs``.  Null and empty
     texts have no spans.  A random string that overlaps a known secret is not repeated.
+    Input columns with the names of these two are replaced.
     """
+    docs = docs.drop("known_spans", "secret_spans")
     text = F.coalesce(F.col(text_column), F.lit(""))
     if transitions is None:
         transitions = transition_evidence(labelled_tokens(docs.select(text.alias("text")), "text", rule))
     random = find_spans(text, _TOKEN % rule.min_length, "random", lambda token: evidence(token, transitions) >= rule.min_evidence)
-    found = once(docs, known=known_secrets(text), random=random)
-    fresh = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    ordered = once(found, secret_spans=ordered_spans(F.concat("known", fresh), KINDS, kind_first=False))
+    found = once(docs, _known=known_secrets(text), _random=random)
+    fresh = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    ordered = once(found, secret_spans=ordered_spans(F.concat("_known", fresh), KINDS, kind_first=False))
     return (ordered.withColumn("known_spans", F.filter("secret_spans", lambda s: s["kind"] != "random"))
-            .drop("known", "random"))
+            .drop("_known", "_random"))
