@@ -80,9 +80,14 @@ def chunk_keys(signatures: np.ndarray, rule: NearDuplicateRule) -> np.ndarray:
     return total.reshape(len(signatures), -1).view(np.int64)
 
 
+def _symbol_type(rule: NearDuplicateRule) -> np.dtype:
+    return np.min_scalar_type((1 << rule.symbol_bits) - 1)
+
+
 def _fingerprints(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Per row of (id, text): set size, a 128-bit digest of the set, and the join keys."""
+    """Per row of (id, text): set size, a 128-bit digest of the set, and its signature's symbols as bytes."""
     symbols = rule.chunks * rule.chunk_symbols
+    narrow = _symbol_type(rule)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,16 +97,27 @@ def _fingerprints(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
                 found = shingle_set(rule.words(text.as_py()), rule.shingle_words)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                signatures.append(signature(found, symbols, rule.symbol_bits))
-            if sizes:
-                keys = chunk_keys(np.array(signatures), rule)
-                ends = np.arange(len(sizes) + 1, dtype=np.int32) * keys.shape[1]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
-                    names=["id", "n_shingles", "digest", "keys"])
+                signatures.append(signature(found, symbols, rule.symbol_bits).astype(narrow).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
+                names=["id", "n_shingles", "digest", "signature"])
+
+    return docs.mapInArrow(run, "id long, n_shingles long, digest binary, signature binary")
+
+
+def _buckets(signed: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """One row (id, n_shingles, key) for each join key of the rows (id, n_shingles, signature)."""
+    symbols, narrow = rule.chunks * rule.chunk_symbols, _symbol_type(rule)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if b.num_rows):
+            packed = b"".join(batch.column(2).to_pylist())
+            keys = chunk_keys(np.frombuffer(packed, narrow).reshape(-1, symbols).astype(np.uint64), rule)
+            row = np.repeat(np.arange(len(keys)), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(keys.ravel())],
+                                             names=["id", "n_shingles", "key"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, digest binary, keys array<long>")
+    return signed.mapInArrow(run, "id long, n_shingles long, key long")
 
 
 def _shingle_sets(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -199,9 +215,9 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicateRule = NearDuplic
     percent = rule.min_similarity_percent
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     prints = _fingerprints(texts, rule).checkpoint()
-    equal_sets = (prints.where("id is not null and digest is not null").groupBy("digest")
-                  .agg(F.min(F.struct("id", "n_shingles", "keys")).alias("first")))
-    buckets = equal_sets.select("first.id", "first.n_shingles", F.explode("first.keys").alias("key"))
+    filled = prints.where("id is not null and digest is not null")
+    equal_sets = filled.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "signature")).alias("first"))
+    buckets = _buckets(equal_sets.select("first.id", "first.n_shingles", "first.signature"), rule)
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = buckets.join(shared, "key").checkpoint()
     sets = _shingle_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), rule).checkpoint()
@@ -215,12 +231,14 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicateRule = NearDuplic
     found = components(_linked(to_centre, sets, percent))
 
     # Texts that only their bucket's centre is too far from meet another member in each bucket.
-    missed = _linked(_pairs_with_largest(_apart(members, found), found, percent), sets, percent)
+    # Components only grow, so a bucket that lies in one now needs no second look.
+    apart = _apart(members, found).checkpoint()
+    missed = _linked(_pairs_with_largest(apart, found, percent), sets, percent)
     found = components(_edges(found).unionByName(missed))
-    apart = _apart(members, found).select("id", "component", "n_shingles").distinct().checkpoint()
+    apart = _apart(apart.drop("component"), found).select("id", "component", "n_shingles").distinct().checkpoint()
     missed = _linked(_rare_shingle_pairs(apart, sets, percent), sets, percent)
     found = components(_edges(found).unionByName(missed))
 
-    classes = equal_sets.select("digest", F.col("first.id").alias("node")).join(found, "node", "left")
-    return (prints.drop("keys").join(classes, "digest", "left")
+    classes = filled.groupBy("digest").agg(F.min("id").alias("node")).join(found, "node", "left")
+    return (prints.drop("signature").join(classes, "digest", "left")
             .select("id", "n_shingles", F.coalesce("component", "node", "id").alias("component_id")))
