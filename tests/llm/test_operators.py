@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from xferwatch.llm import (decontamination, exact_dedup, line_dedup, near_duplicates, packing, personal_data, secrets,
                            sharding, toxicity, url_reputation)
+from xferwatch.llm.components import components
 from xferwatch.llm.shingles import blank_separated_words, plain_words, shingle_set
 from xferwatch.llm.tokens import encoder
 
@@ -197,3 +198,35 @@ def test_token_ids_equal_those_of_the_tokenizers_library(text):
     folder = os.environ["TOKENIZER_DIR"]
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     assert encoder(folder).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    picks = np.random.default_rng(5)
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 230)]
+    mesh = [(int(a), int(b)) for a, b in picks.integers(300, 400, (90, 2))]
+    edges = chain + star + mesh + [(5, 5), (None, 3), (141, 100), (100, 141)]
+    parent: dict[int, int] = {}
+
+    def top(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if a is not None and a != b:
+            low, high = sorted((top(a), top(b)))
+            parent[high] = low
+    found = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == sorted((x, top(x)) for x in parent)
+    assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_drop_toxic_keeps_whole_rows_that_the_scores_allow(spark):
+    model = toxicity.SeverityModel({"awful": 4.0}, (2.0, 3.0), (4,))
+    rows = [(1, "an awful text", None), (2, "a fine text", "a"), (3, None, "b"), (None, "", "c"), (2, "a fine text", "a"), (None, "awful", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, severity string")
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.schema == docs.schema
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str(r) for r in rows if "awful" not in (r[1] or ""))
+    assert toxicity.drop_toxic(docs.where("false"), model).isEmpty()

@@ -21,20 +21,18 @@ def components(edges: DataFrame) -> DataFrame:
              .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct().checkpoint())
     while not _settled(links):
         links = _small_star(_large_star(links)).checkpoint()
-    return links.select("node", F.col("to").alias("component")).unionByName(
-        links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()).checkpoint()
+    return links.selectExpr("stack(2, node, to, to, to) as (node, component)").distinct().checkpoint()
 
 
 def _settled(links: DataFrame) -> bool:
     """Whether every node has one link, to a node that has none: each component is a star."""
-    ends = (links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down"))
-            .unionByName(links.select(F.col("to").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    ends = links.selectExpr("stack(2, node, 1, 0, to, 0, 1) as (node, up, down)")
     return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Connect every node's larger neighbours to its smallest neighbour (or itself)."""
-    both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+    both = links.selectExpr("stack(2, node, to, to, node) as (node, to)")
     least = both.groupBy("node").agg(F.min("to").alias("least"))
     return (both.join(least, "node").where(F.col("to") > F.col("node"))
             .select(F.col("to").alias("node"), F.least("node", "least").alias("to")).distinct())
@@ -43,5 +41,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("node").agg(F.min("to").alias("least"))
-    moved = links.join(least, "node").where(F.col("to") != F.col("least")).select(F.col("to").alias("node"), F.col("least").alias("to"))
-    return moved.unionByName(least.select("node", F.col("least").alias("to"))).distinct()
+    moved = F.when(F.col("to") == F.col("least"), F.col("node")).otherwise(F.col("to"))
+    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("to")).distinct()

@@ -201,6 +201,20 @@ def _pairs_with_largest(apart: DataFrame, found: DataFrame, percent: int) -> Dat
             .select(F.col("other.id").alias("a"), F.col("id").alias("b")).distinct())
 
 
+def _moved(found: DataFrame, apart: DataFrame, met: DataFrame) -> DataFrame:
+    """Components of the nodes after each one that has met others moved into one of those.
+
+    This takes one step and not as many as the longest chain.  Nodes of equal component
+    are linked, while linked ones may still differ, which costs the next search some work
+    and no results.
+    """
+    placed = apart.select("id", "component").distinct()
+    moves = (met.join(placed.select(F.col("id").alias("a"), F.col("component").alias("into")), "a")
+             .join(placed.select(F.col("id").alias("b"), "component"), "b")
+             .groupBy("component").agg(F.min("into").alias("into")))
+    return placed.join(moves, "component", "left").select(F.col("id").alias("node"), F.coalesce("into", "component").alias("component"))
+
+
 def near_duplicate_classes(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(),
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Size of each document's shingle set and its class.
@@ -231,13 +245,12 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicateRule = NearDuplic
     found = components(_linked(to_centre, sets, percent))
 
     # Texts that only their bucket's centre is too far from meet another member in each bucket.
-    # Components only grow, so a bucket that lies in one now needs no second look.
     apart = _apart(members, found).checkpoint()
-    missed = _linked(_pairs_with_largest(apart, found, percent), sets, percent)
-    found = components(_edges(found).unionByName(missed))
-    apart = _apart(apart.drop("component"), found).select("id", "component", "n_shingles").distinct().checkpoint()
+    met = _linked(_pairs_with_largest(apart, found, percent), sets, percent).checkpoint()
+    # Components only grow, so a bucket that lies in one now needs no second look.
+    apart = _apart(apart.drop("component"), _moved(found, apart, met)).select("id", "component", "n_shingles").distinct().checkpoint()
     missed = _linked(_rare_shingle_pairs(apart, sets, percent), sets, percent)
-    found = components(_edges(found).unionByName(missed))
+    found = components(_edges(found).unionByName(met).unionByName(missed))
 
     classes = filled.groupBy("digest").agg(F.min("id").alias("node")).join(found, "node", "left")
     return (prints.drop("signature").join(classes, "digest", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,7 +60,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, rule: TrainingRule = Tra
     """At most ``max_documents`` graded documents (text, grade), picked by a hash of their id."""
     graded = labels.where("grade is not null and doc_id is not null").select("doc_id", "grade")
     chosen = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rule.max_documents)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "grade")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
 
 
 def _presence(sample: DataFrame, rule: TrainingRule) -> tuple[list[set[str]], np.ndarray]:
@@ -143,6 +143,44 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarra
     return state[:features], np.sort(state[features:])
 
 
+def _grade_chances(model: SeverityModel) -> Callable[[pa.Array], np.ndarray]:
+    """A function from texts to each one's probability of exceeding each grade."""
+    weights, thresholds, prefixes = model.weights, np.array(model.thresholds), model.prefixes
+    remembered: dict[str, tuple[str, ...]] = {}
+
+    def chances(texts: pa.Array) -> np.ndarray:
+        scores = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            found: set[str] = set()
+            for word in set(_WORD.findall((text.as_py() or "").lower())):
+                features = remembered.get(word)
+                if features is None:
+                    if len(remembered) >= _REMEMBERED_WORDS:
+                        remembered.clear()
+                    features = remembered[word] = tuple(f for f in word_features(word, prefixes) if f in weights)
+                found.update(features)
+            scores[i] = sum(weights[f] for f in sorted(found))
+        return 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -700, 700)))
+
+    return chances
+
+
+def drop_toxic(docs: DataFrame, model: SeverityModel, max_probability: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose probability of being toxic at all is below the limit.
+
+    One pass over the rows, without a shuffle.  Null and empty texts are judged by the
+    thresholds alone, and repeated rows stay or go together.
+    """
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = _grade_chances(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(chances(batch.column(place))[:, 0] < max_probability))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def expected_severity(docs: DataFrame, model: SeverityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Expected grade and probability of being toxic at all: (id, severity, toxic_probability).
 
@@ -152,21 +190,9 @@ def expected_severity(docs: DataFrame, model: SeverityModel, id_column: str = "d
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, thresholds, prefixes = shared.value.weights, np.array(shared.value.thresholds), shared.value.prefixes
-        remembered: dict[str, tuple[str, ...]] = {}
+        chances = _grade_chances(shared.value)
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for i, text in enumerate(batch.column(1)):
-                found: set[str] = set()
-                for word in set(_WORD.findall((text.as_py() or "").lower())):
-                    features = remembered.get(word)
-                    if features is None:
-                        if len(remembered) >= _REMEMBERED_WORDS:
-                            remembered.clear()
-                        features = remembered[word] = tuple(f for f in word_features(word, prefixes) if f in weights)
-                    found.update(features)
-                scores[i] = sum(weights[f] for f in sorted(found))
-            above = 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -700, 700)))
+            above = chances(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, 0])],
                                              names=["id", "severity", "toxic_probability"])
 
