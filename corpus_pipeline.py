@@ -11,20 +11,30 @@ from pyspark.sql import functions as F
 
 from xferwatch.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
 from xferwatch.llm.queries import severity_labels
-from xferwatch.settings import scratch_dir
+from xferwatch.settings import checkpoint_root, scratch_dir
 from xferwatch.sources.tables import table
 
+# Rejected ids that are sent to every task; more of them are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ids; rows without an id stay."""
-    return docs.join(rejected.select(F.col("id").alias("_rejected")).distinct(), F.col("doc_id") == F.col("_rejected"), "left_anti")
+    """The documents whose id is not among the rejected ids; rows without an id stay.
+
+    Up to ``BROADCAST_IDS`` ids are sent to every task, so that the texts stay where they are.
+    """
+    checkpoint_root(docs.sparkSession)
+    ids = rejected.select(F.col("id").alias("_rejected")).distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are less likely toxic than not."""
     labels = severity_labels(table(spark, sf_dir, "labels"))
     model = toxicity.fit(toxicity.training_sample(docs, labels))
-    return _without(docs, toxicity.expected_severity(docs, model).where("toxic_probability >= 0.5"))
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
