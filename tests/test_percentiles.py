@@ -130,3 +130,21 @@ def test_large_groups_are_shared_by_tasks_and_stay_exact(spark, values_per_task)
 
 def test_large_groups_of_an_empty_table(spark):
     assert floor_rank_of_large_groups(spark.createDataFrame([], "g int, v double"), ["g"], "v").count() == 0
+
+
+@pytest.mark.parametrize("values_per_task", [20, 10_000])
+def test_type6_of_more_groups_than_are_broadcast(spark, values_per_task):
+    picks = random.Random(11)
+    groups = {g: [round(picks.expovariate(1), 2) for _ in range(1 + g % 7)] for g in range(60)}
+    groups[None] = [picks.random() for _ in range(400)] + [0.5] * 300
+    df = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs], "g int, v double")
+    percents = [1, 50, 75, 99, 100]
+    found = type6_percentiles(df, ["g"], "v", percents, max_groups=5, values_per_task=values_per_task)
+    few = type6_percentiles(df, ["g"], "v", percents)
+    assert found.dtypes == few.dtypes
+    got = {r.g: r for r in found.collect()}
+    assert got.keys() == groups.keys()
+    for g, xs in groups.items():
+        assert got[g].n == len(xs)
+        for p in percents:
+            assert got[g][f"p{p}"] == pytest.approx(type6(xs, p), rel=1e-12, abs=1e-12), (g, p)

@@ -100,6 +100,16 @@ def floor_rank_of_large_groups(
     """
     if df.count() <= values_per_task:
         return floor_rank_percentiles(df, keys, value, percents, prefix)
+    ranks = {f"{prefix}{p}": f"(_n * {int(p)}) div 100" for p in percents}
+    return _values_at_ranks(df, keys, value, ranks, values_per_task).drop("_n")
+
+
+def _values_at_ranks(df: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, str], values_per_task: int) -> DataFrame:
+    """Per group its size ``_n`` and, for each name in ``ranks``, the value of that rank.
+
+    Ranks count from 0 and are SQL expressions of ``_n``.  Groups of any size and in any
+    number are ranked by ranges of values, and nothing reaches the driver.
+    """
     keys = list(keys)
     counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_copies"))
     sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct")).where(F.col("_distinct") > values_per_task)
@@ -118,7 +128,7 @@ def floor_rank_of_large_groups(
     before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranged.groupBy(*keys, "_range").agg(F.sum("_copies").alias("_held")).select(
         "*", F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"), F.sum("_held").over(group).alias("_n"))
-    targets = [F.expr(f"(_n * {int(p)}) div 100") for p in percents]
+    targets = [F.expr(rank) for rank in ranks.values()]
     holds = F.lit(False)
     for target in targets:
         holds = holds | ((F.col("_before") <= target) & (target < F.col("_before") + F.col("_held")))
@@ -129,7 +139,7 @@ def floor_rank_of_large_groups(
               .select(*keys, value, "_copies", "_n", (F.col("_before") + F.sum("_copies").over(running)).alias("_upto")))
     hit = lambda target: (F.col("_upto") - F.col("_copies") <= target) & (target < F.col("_upto"))
     return ranked.groupBy(*keys).agg(
-        *[F.max(F.when(hit(target), F.col(value))).alias(f"{prefix}{p}") for p, target in zip(percents, targets)])
+        F.max("_n").alias("_n"), *[F.max(F.when(hit(target), F.col(value))).alias(name) for name, target in zip(ranks, targets)])
 
 
 def type6_position(p: int, n: int) -> tuple[int, float]:
@@ -138,8 +148,21 @@ def type6_position(p: int, n: int) -> tuple[int, float]:
     return scaled // 100, (scaled % 100) / 100.0
 
 
-# Most groups a per-group selection handles; their bounds travel as a small
-# broadcast table, so their number is checked.
+def _type6_of_many_groups(
+    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], prefix: str, values_per_task: int
+) -> DataFrame:
+    """``type6_percentiles`` for any number of groups, without their bounds on the driver."""
+    ranks = {}
+    for p in percents:
+        place = f"({p} * (_n + 1)) div 100"
+        ranks |= {f"_low{p}": f"greatest(0, least({place}, _n) - 1)", f"_high{p}": f"least({place}, _n - 1)"}
+    found = _values_at_ranks(df, keys, value, ranks, values_per_task)
+    between = lambda p: F.expr(f"cast(_low{p} + ({p} * (_n + 1)) % 100 / 100D * (_high{p} - _low{p}) as double)")
+    return found.select(*keys, F.col("_n").alias("n"), *[between(p).alias(f"{prefix}{p}") for p in percents])
+
+
+# Most groups whose bounds travel as a small broadcast table; more are joined and ranked
+# in the cluster.
 MAX_GROUPS = 100_000
 
 
@@ -151,11 +174,13 @@ def type6_percentiles(
     prefix: str = "p",
     accuracy: int = SKETCH_ACCURACY,
     max_groups: int = MAX_GROUPS,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """Exact type-6 percentiles of ``value`` per group, one column per percent.
 
-    Meant for a bounded number of possibly very large groups (clusters: one can
-    hold a third of all rows), so no group is ever sorted whole:
+    Groups may be very large (one cluster can hold a third of all rows), so none is
+    ever sorted whole.  Up to ``max_groups`` groups are done in three steps; with more,
+    ranges of values are counted and ranked instead, with equal results:
 
     1. one aggregation gives each group's size, extremes and, from a mergeable
        quantile sketch, a narrow value bracket around every target rank;
@@ -193,7 +218,7 @@ def type6_percentiles(
         .collect()
     )
     if len(stats) > max_groups:
-        raise ValueError(f"more than {max_groups} groups; use a per-row method instead")
+        return _type6_of_many_groups(df, keys, value, percents, prefix, values_per_task)
 
     groups = []
     for r in stats:
