@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from xferwatch.llm import (decontamination, exact_dedup, line_dedup, near_duplicates, packing, personal_data, secrets,
@@ -158,6 +159,19 @@ def test_urls_follow_rules_then_reputation(spark):
     assert got[2][2] == "org/" and got[3][:3] == ("org", "", None) and got[4][:3] == got[5][:3] == ("", "", None)
 
 
+def test_hosts_of_thin_pages_are_blocked_without_a_rule(spark):
+    full, thin = "<p>" + "some words " * 80 + "</p>", "<script>" + "x = 1; " * 200 + "</script><p>buy</p><STYLE>p{}</style>"
+    rows = [(i, f"http://{host}.net/{i}", html, "clash") for i, (host, html) in enumerate(
+        [("good", full)] * 30 + [("farm", thin)] * 30 + [("farm", full)] * 2 + [("farm", None), ("ruled", thin)])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, bad string")
+    shown = {r.html: r.n for r in pages.select("html", url_reputation.visible_characters(F.col("html")).alias("n")).collect()}
+    assert shown == {full: len("some words " * 80) - 1, thin: 3, None: None}
+    rules = [url_reputation.UrlRule("ruled.net", "/", "allow")]
+    got = url_reputation.judge_urls(pages, rules, bad=url_reputation.is_thin(F.col("html"))).collect()
+    assert {(r.host, r.verdict) for r in got} == {("good.net", "allow"), ("farm.net", "block"), ("ruled.net", "allow")}
+    assert len(got) == len(rows)
+
+
 def test_sites_below_a_suffix_of_two_labels_have_their_own_reputation(spark):
     rows = [(f"h{i}.{site}.co.uk", site == "bad") for i in range(20) for site in ("bad", "good") for _ in range(5)]
     rows += [("new.bad.co.uk", None), ("new.good.co.uk", None), ("co.uk", None), ("a.b.example.com", None)]

@@ -60,8 +60,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page's URL, by the manual rules and the hosts' reputations."""
-    return (url_reputation.judge_urls(table(spark, folder, "pages"), URL_RULES)
+    """Allow or block every page's URL, by the manual rules, else by how many of its host's pages are thin."""
+    return (url_reputation.judge_urls(table(spark, folder, "pages"), URL_RULES, bad=url_reputation.is_thin(F.col("html")))
             .select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "host_bad_rate"))
 
 

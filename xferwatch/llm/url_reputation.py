@@ -129,17 +129,33 @@ def host_reputation(outcomes: DataFrame, settings: ReputationSettings = Reputati
             .select("host", "pages", "bad", "rate", (F.col("rate") - settings.deviations * deviation).alias("surely_bad")))
 
 
+def visible_characters(html: Column) -> Column:
+    """Length of a page's text without tags, scripts and styles; white space counts once."""
+    parts = F.split(html, r"(?i)<(?:script|style)\b")
+    after = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
+                        lambda part: F.regexp_replace(part, r"(?is)^.*?</(?:script|style)", "<"))
+    text = F.regexp_replace(F.concat(parts[0], F.array_join(after, "")), "<[^<>]*>", " ")
+    return F.char_length(F.trim(F.regexp_replace(text, r"\s+", " ")))
+
+
+def is_thin(html: Column, min_characters: int = 500) -> Column:
+    """Whether a page shows next to no text; null when its content is unknown."""
+    return visible_characters(html) < min_characters
+
+
 def judge_urls(pages: DataFrame, rules: list[UrlRule], settings: ReputationSettings = ReputationSettings(),
-               id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+               id_column: str = "page_id", url_column: str = "url", bad: Column | None = None) -> DataFrame:
     """Verdict ``allow`` or ``block`` for every URL: its rule's, else its host's reputation's.
 
-    The decisions that the rules make are the labelled outcomes from which the hosts'
-    reputations follow.  A URL that is null or has no ``://`` has an empty host and path;
+    ``bad`` is each page's labelled outcome, from which the hosts' reputations follow, such
+    as ``is_thin``; null where it is unknown.  Without it, the decisions that the rules make
+    are the outcomes.  A URL that is null or has no ``://`` has an empty host and path;
     such URLs share one reputation.  Repeated rows are judged alike, each on its own row.
     """
-    urls = pages.select(F.col(id_column).alias("id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"))
+    urls = pages.select((F.lit(None).cast("boolean") if bad is None else bad).alias("bad"), F.col(id_column).alias("id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"))
     ruled = urls.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    reputation = host_reputation(ruled.select("host", (F.col("match.verdict") == "block").alias("bad")), settings)
+    outcome = F.col("match.verdict") == "block" if bad is None else F.col("bad")
+    reputation = host_reputation(ruled.select("host", outcome.alias("bad")), settings)
     judged = F.when(F.col("surely_bad") > settings.block_above, "block").otherwise("allow")
     return (ruled.join(reputation.select("host", "rate", "surely_bad"), "host")
             .select("id", "host", "path", F.col("match.rule").alias("rule"),
