@@ -9,7 +9,7 @@ import pytest
 
 from xferwatch.plans import jobs
 from xferwatch.settings import scratch_dir
-from xferwatch.sources.text_export import DAMAGED_RECORDS, ExportLayout
+from xferwatch.sources.text_export import DAMAGED_RECORDS, ExportLayout, read_export
 from xferwatch.sources.transfer_log import TRANSFER_LOG_SCHEMA
 
 UTC = dt.timezone.utc
@@ -70,3 +70,25 @@ def test_another_layout(spark):
     layout = ExportLayout(7, {name: i for i, name in enumerate(names)})
     rows, damaged = load(spark, record(ROW | {"transfer_id": "5", "api": "x"}, names), layout)
     assert damaged == [] and (rows[5].api, rows[5].file_size) == ("x", 12)
+
+
+def test_one_file_is_read_by_many_tasks_and_no_record_is_lost_between_them(spark):
+    text = 'two ""lines"",\nand\n\nmore'
+    lines = [record(ROW | {"transfer_id": str(i), "api": f'"{text}"' if i % 3 else '"one"'}) for i in range(300)]
+    long_text = "many\n" * 2000
+    lines.insert(150, record(ROW | {"transfer_id": "300", "api": f'"{long_text}"'}))
+    folder = scratch_dir(spark, "export-test").removeprefix("file:")
+    os.makedirs(folder)
+    with open(f"{folder}/export.csv", "w", newline="") as out:
+        out.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        intact, damaged = read_export(spark, folder)
+        assert intact.rdd.getNumPartitions() > 10
+        rows = {r.transfer_id: r.api for r in intact.collect()}
+        assert damaged.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert rows == {i: text.replace('""', '"') if i % 3 else "one" for i in range(300)} | {300: long_text}
