@@ -244,3 +244,9 @@ def test_drop_toxic_keeps_whole_rows_that_the_scores_allow(spark):
     assert kept.schema == docs.schema
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str(r) for r in rows if "awful" not in (r[1] or ""))
     assert toxicity.drop_toxic(docs.where("false"), model).isEmpty()
+
+
+def test_search_tables_are_as_small_as_the_items_allow():
+    factors = np.arange(1, 33, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    few = decontamination._partitions([np.arange(1, 9, dtype=np.uint64)] * 10, factors)
+    assert sum(partition.seen.nbytes for partition in few) < 2**20

@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 
 from .shingles import mix, plain_words, shingle_hashes
 
-# Bits that pick the place of a value in a quick test of membership.
+# Places in a quick test of membership: so many for each value, and at most 2 to the power of these.
+_PLACES_PER_VALUE = 1024
 _PLACE_BITS = 20
 _KNOWN_BITS = 24
 
 
+def _bits(values: int, most: int) -> int:
+    """Bits that pick a place among enough for ``values``, so that few values take little memory."""
+    return min(most, (_PLACES_PER_VALUE * max(values, 1)).bit_length())
+
+
 @dataclass(frozen=True)
 class ContainmentRule:
     """Share of an item's shingles that a document must hold, and how items are searched."""
@@ -48,9 +54,10 @@ class _SizePartition:
         self.items = np.array([index for index, _ in members])
         self.order = np.argsort(values, axis=0)
         self.values = np.take_along_axis(values, self.order, axis=0)
-        self.seen = np.zeros((len(factors), 1 << _PLACE_BITS), bool)
+        self.bits = _bits(len(members), _PLACE_BITS)
+        self.seen = np.zeros((len(factors), 1 << self.bits), bool)
         for row, column in enumerate(values.T):
-            self.seen[row, _place(column)] = True
+            self.seen[row, _place(column, self.bits)] = True
 
     def candidates(self, permuted: np.ndarray) -> set[int]:
         """Items that share a MinHash value with one of a document's windows."""
@@ -59,7 +66,7 @@ class _SizePartition:
         for shift in (1, 2):
             if parts.shape[1] > shift:
                 np.minimum(least[:, :-shift], parts[:, shift:], out=least[:, :-shift])
-        rows, columns = np.nonzero(np.take_along_axis(self.seen, _place(least), axis=1))
+        rows, columns = np.nonzero(np.take_along_axis(self.seen, _place(least, self.bits), axis=1))
         found = set()
         for row, value in set(zip(rows.tolist(), least[rows, columns].tolist())):
             column = self.values[:, row]
@@ -72,8 +79,8 @@ def _permuted(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return shingles[None, :] * factors[:, None] ^ (factors[:, None] >> np.uint64(7))
 
 
-def _place(values: np.ndarray) -> np.ndarray:
-    return (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
+def _place(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _partitions(items: list[np.ndarray], factors: np.ndarray) -> list[_SizePartition]:
@@ -121,14 +128,15 @@ def _search(block, rule: ContainmentRule):
         sets = [np.unique(shingle_hashes(plain_words(text), rule.shingle_words)) for _, text in block.value]
         partitions = _partitions(sets, factors)
         # Most documents hold no shingle of any item, and need no search.
-        known = np.zeros(1 << _KNOWN_BITS, bool)
+        unused = np.uint64(64 - _bits(sum(map(len, sets)), _KNOWN_BITS))
+        known = np.zeros(1 << (64 - int(unused)), bool)
         for shingles in sets:
-            known[shingles >> np.uint64(64 - _KNOWN_BITS)] = True
+            known[shingles >> unused] = True
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1)):
                 shingles = shingle_hashes(plain_words(text.as_py()), rule.shingle_words)
-                if not known[shingles >> np.uint64(64 - _KNOWN_BITS)].any():
+                if not known[shingles >> unused].any():
                     continue
                 candidates: set[int] = set()
                 for start in range(0, len(shingles), 50_000):
