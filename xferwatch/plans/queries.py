@@ -424,7 +424,7 @@ def deterministic_k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17)) -
 
 
 def kmeans_fit(spark: SparkSession, tables: str, end: dt.datetime | None = None) -> DataFrame:
-    """MLlib k-means, k = 13, best of 10 seeded runs by cost, on all usable outbound
+    """k-means as MLlib fits it, k = 13, best of 10 seeded runs by cost, on all usable outbound
     transfers (inserted before ``end``, if given)."""
     fitted = clustering.fit(_training_rows(spark, tables, end), k=K, method="mllib", runs=KMEANS_RUNS)
     try:
@@ -439,7 +439,7 @@ def kmeans_fit(spark: SparkSession, tables: str, end: dt.datetime | None = None)
 
 def k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17), runs: int = KMEANS_RUNS,
             end: dt.datetime | None = None) -> DataFrame:
-    """MLlib fits for several k on one persisted training set: cost and mean distance."""
+    """k-means fits for several k on one persisted training set: cost and mean distance."""
     ts = clustering.prepare(_training_rows(spark, tables, end))
     try:
         out = []
@@ -453,7 +453,7 @@ def k_sweep(spark: SparkSession, tables: str, ks=(5, 9, 13, 17), runs: int = KME
 
 
 def model_training_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Train with MLlib on the whole log, save a model version, report per-cluster rows and p99."""
+    """Train k-means on the whole log, save a model version, report per-cluster rows and p99."""
     report = jobs.model_training_job(spark, _log(spark, tables), scratch_dir(spark, "model-store"))
     return report.summary
 
