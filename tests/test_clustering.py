@@ -6,10 +6,12 @@ import datetime as dt
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from xferwatch.operators import clustering
+from xferwatch.operators import clustering, kmeans_runs
 from xferwatch.plans import queries
+from xferwatch.sources import model_store
 
 
 def training_frame(folder):
@@ -200,3 +202,33 @@ def test_all_runs_share_their_passes_and_fit_as_well_as_mllib(spark, sf0001):
     assert cost <= 1.05 * min(theirs)
     # A pass takes a few jobs; ten runs that each read the rows for themselves take hundreds.
     assert jobs < 100
+
+
+def test_most_rows_are_compared_with_the_centres_by_the_cell():
+    pick = np.random.default_rng(5)
+    off, on, n, k = np.array([-0.5, -1.0, -0.2]), np.array([2.0, 1.0, 5.0]), 60_000, 7
+    pidx, points = pick.integers(0, 3, n).astype(np.int32), pick.lognormal(size=(2, n))
+    vectors = np.column_stack([np.where(np.arange(3) == pidx[:, None], on, off), *points])
+    centres = vectors[pick.choice(n, k, replace=False)]
+    centres[-1] = centres[0]  # of two equal centres, the first takes the rows
+    batch = pa.RecordBatch.from_arrays([pa.array(pidx), *map(pa.array, points)], names=["_pidx", "_zs", "_zt"])
+    seen, single, found = 0, 0, np.zeros(k, int)
+    places = kmeans_runs._Centres(centres[:-1], off, on)
+    for cells in kmeans_runs._Cells.read(kmeans_runs._cells_of(iter([batch.slice(0, 20_000), batch.slice(20_000)]))):
+        near, rows, near_row = places.nearest(cells)
+        near = near[cells.cell]
+        near[rows] = near_row
+        found += np.bincount(near, minlength=k)
+        seen, single = seen + len(near), single + len(rows)
+        with_equal = kmeans_runs._Centres(centres, off, on).nearest(cells)
+        assert k - 1 not in with_equal[0] and k - 1 not in with_equal[2]
+    want = ((vectors[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert seen == n and found.tolist() == np.bincount(want, minlength=k).tolist()
+    assert single < n / 3
+
+
+def test_a_training_job_computes_its_thresholds_once(spark, sf0001, monkeypatch):
+    calls, percentiles = [], model_store.type6_percentiles
+    monkeypatch.setattr(model_store, "type6_percentiles", lambda *args: calls.append(args) or percentiles(*args))
+    assert queries.model_training_job(spark, sf0001).count() == 13
+    assert len(calls) == 1
