@@ -7,6 +7,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -70,6 +71,29 @@ def test_files_hold_all_texts_in_order(spark, monkeypatch):
         start += r.n_tokens
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks(monkeypatch):
+    words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    letters, others = [], []
+    for name, seen in (("_learn_letters", letters), ("_learn_others", others)):
+        monkeypatch.setattr(words, name, lambda new, learn=getattr(words, name), seen=seen: seen.extend(new) or learn(new))
+    texts = ["Haus haus, HAUS!! (haus) größe. größe$$$ größe", "haus; größe it's", ""]
+    for _ in range(2):
+        ids = words.encode(pa.array(texts))
+        assert [i.tolist() for i in ids] == [library().encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(letters) == ["größe", "haus"]
+    assert sorted(others) == ["", "!!", "$$$", "(haus)", ",", ".", ";", "it's"]
+
+
+def test_awkward_texts_get_the_ids_of_the_library():
+    # Texts made up for this test from letters with unusual small forms, marks, spaces and special tokens.
+    pieces = [*"abXYZ  \n\t\r\x0b\x1c\x85.,;:!?'_-$19éÉßÀ×÷ªµñΣσςİıǅŉﬁ中文дД\u0301\u0308\u200dÅK", "'s", " it's ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pick = random.Random(4)
+    texts = ["".join(pick.choices(pieces[: pick.choice([30, len(pieces)])], k=pick.randint(0, 30))) for _ in range(5000)]
+    words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    want = library().encode_batch(texts, add_special_tokens=False)
+    assert all(ids.tolist() == found.ids for ids, found in zip(words.encode(pa.array(texts)), want, strict=True))
+
+
 def test_an_empty_table_gives_no_documents(spark):
     folder = scratch_dir(spark, "token-files-test")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder)

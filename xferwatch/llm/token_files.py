@@ -14,10 +14,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from .packed_ids import TRAILER, IdFile, IdFileWriter, Trailer
 
@@ -32,52 +34,75 @@ TEXT_BYTES_PER_FILE = 32 << 20
 # Stands for a document without an id.
 _NO_ID = -(2**63)
 
-# Words whose ids a task remembers before it starts afresh.
+# Words whose ids a task remembers before it forgets those that it no longer meets.
 _REMEMBERED_WORDS = 200_000
 
-# Documents whose new words are encoded together.
-_TOGETHER = 500
+# Bytes of documents whose words are looked up together, about.
+_TOGETHER = 8 << 20
 
-# A mark after a letter or a digit, at the end of a word.
-_MARK = re.compile(r"(?<=[^\W_])([.,;:!?])(?=\s|\Z)")
+# Letters with or without marks after them.  The vocabulary takes either as a token's text of its
+# own, and the letters need none of its other steps: their small forms are single letters.
+_PLAIN = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 # Texts with these are not taken apart: letters whose small form depends on the rest of
 # the text or is longer, and what may be a special token.
-_WHOLE = re.compile(r"[İΣ]|<\|")
-
-
-def _words(text: str) -> list[str]:
-    """A text in pieces that the vocabulary treats apart: it ignores case, drops white space,
-    joins nothing across it, and takes the mark that ends a word as a token of its own."""
-    if _WHOLE.search(text):
-        return [text]
-    return _MARK.sub(r" \1", text.lower()).replace("\n", " ").replace("\t", " ").split(" ")
+_WHOLE = r"[İΣ]|<\|"
 
 
 class WordIds:
-    """Ids of texts, put together from the remembered ids of their words."""
+    """Ids of texts, put together from the remembered ids of their words.
+
+    The vocabulary ignores case, drops white space and joins nothing across it.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._merges = Tokenizer(self._tokenizer.model)
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [_words(text) for text in texts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        whole = pc.match_substring_regex(texts, _WHOLE)
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(whole, "", texts)))
+        used = words.values.dictionary_encode()
+        distinct = used.dictionary.to_pylist()
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = set().union(*words).difference(self._known)
-        # Small ASCII letters need none of the steps before the merges.
-        ready = {w for w in new if w.isascii() and w.isalpha() and w.islower()}
-        self._learn(self._merges, list(ready))
-        self._learn(self._tokenizer, list(new - ready))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, w)), "<u4") for w in words]
-
-    def _learn(self, tokenizer: Tokenizer, words: list[str]) -> None:
-        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, ends[:-1], ends[1:]))))
+            self._known = {w: self._known[w] for w in distinct if w in self._known}
+        self._learn([w for w in distinct if w not in self._known])
+        found = [self._known[w] for w in distinct]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        # Each word's ids are copied from where its distinct word's ids begin.
+        word = used.indices.to_numpy()
+        counts = lengths[word]
+        ends = np.append(0, np.cumsum(counts))
+        places = np.repeat((np.cumsum(lengths) - lengths)[word] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.split(np.frombuffer(b"".join(found), "<u4")[places], ends[words.offsets.to_numpy()[1:-1]])
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            ids[i] = np.array(self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        plain = {w: m.groups() for w in words if (m := _PLAIN.fullmatch(w))}
+        self._learn_letters(list({letters for letters, _ in plain.values()}.difference(self._known)))
+        others = {marks for _, marks in plain.values()}.union(w for w in words if w not in plain)
+        self._learn_others(list(others.difference(self._known)))
+        self._known.update((w, self._known[letters] + self._known[marks]) for w, (letters, marks) in plain.items() if marks)
+
+    def _learn_letters(self, words: list[str]) -> None:
+        [found] = self._letters.encode_batch_fast([" ".join(words).lower()], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        self._remember(words, ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _learn_others(self, words: list[str]) -> None:
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        self._remember(words, np.array(found.ids, "<u4"), np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)))
+
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        places = (4 * ends).tolist()
+        self._known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, places[:-1], places[1:])), strict=True))
 
 
 _word_ids: dict[str, WordIds] = {}
@@ -110,9 +135,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
         rows = lambda part: pa.RecordBatch.from_arrays([pa.array([part], pa.binary())], names=["part"])
         for batch in batches:
             writer = writer or IdFileWriter(TaskContext.get().partitionId())
-            for i in range(0, batch.num_rows, _TOGETHER):
-                some = batch.slice(i, _TOGETHER)
-                ids = [np.append(one, end) for one in word_ids(vocabulary).encode(some.column(1).to_pylist())]
+            step = max(1, _TOGETHER * batch.num_rows // max(1, batch.nbytes))
+            for i in range(0, batch.num_rows, step):
+                some = batch.slice(i, step)
+                ids = [np.append(one, end) for one in word_ids(vocabulary).encode(some.column(1))]
                 yield from map(rows, writer.add(some.column(0).fill_null(_NO_ID).to_pylist(), ids))
         if writer:
             yield from map(rows, writer.close())
