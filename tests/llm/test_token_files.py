@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -84,6 +86,29 @@ def test_words_are_encoded_once_whatever_their_case_and_marks(monkeypatch):
     assert sorted(others) == ["", "!!", "$$$", "(haus)", ",", ".", ";", "it's"]
 
 
+def test_encoding_needs_little_memory_beside_the_texts():
+    words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    texts = pa.array([" ".join(random.Random(5).choices("some other Words 12 né".split(), k=100_000))] * 2)
+    words.encode(texts)
+    tracemalloc.start()
+    try:
+        words.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < texts.nbytes
+
+
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    learned, learn = [], words._learn_letters
+    monkeypatch.setattr(words, "_learn_letters", lambda new: learned.append(len(new)) or learn(new))
+    text = " ".join("".join(letters) for letters in product("abcdefghijklmnopqrstuvwxyz", repeat=4) if letters[0] < "c")
+    [ids] = words.encode(pa.array([text]))
+    assert ids.tolist() == library().encode(text, add_special_tokens=False).ids
+    assert sum(learned) == 2 * 26**3 and max(learned) <= 10_000
+
+
 def test_awkward_texts_get_the_ids_of_the_library():
     # Texts made up for this test from letters with unusual small forms, marks, spaces and special tokens.
     pieces = [*"abXYZ  \n\t\r\x0b\x1c\x85.,;:!?'_-$19éÉßÀ×÷ªµñΣσςİıǅŉﬁ中文дД\u0301\u0308\u200dÅK", "'s", " it's ", "<|endoftext|>", "<|ENDOFTEXT|>"]

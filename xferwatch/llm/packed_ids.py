@@ -112,7 +112,7 @@ class IdFileWriter:
         self._held = np.concatenate([self._held, *ids])
         whole = len(self._held) // BLOCK * BLOCK
         yield from self._chunks(self._held[:whole])
-        self._held = self._held[whole:]
+        self._held = self._held[whole:].copy()
 
     def _chunks(self, ids: np.ndarray) -> Iterator[bytes]:
         for i in range(0, len(ids), BLOCK * _AT_ONCE):
@@ -140,7 +140,7 @@ class Trailer:
     ids: int
 
     @classmethod
-    def of(cls, end: bytes) -> Trailer:
+    def of(cls, end: bytes | memoryview) -> Trailer:
         """Read the trailer from the last bytes of a file."""
         mark, *fields = TRAILER.unpack(end[-TRAILER.size - 1 : -1])
         if mark != MARK:
@@ -151,7 +151,7 @@ class Trailer:
 class IdFile:
     """Reads any document's ids from the bytes of a file, without unpacking the others."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes | memoryview):
         self.trailer = t = Trailer.of(content)
         self._data = np.frombuffer(content, np.uint8)
         self._starts = np.frombuffer(content, "<u8", t.blocks, t.starts_at).astype(np.int64)

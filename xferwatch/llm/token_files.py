@@ -40,6 +40,9 @@ _REMEMBERED_WORDS = 200_000
 # Bytes of documents whose words are looked up together, about.
 _TOGETHER = 8 << 20
 
+# New words that are encoded at once.  The tokenizers library needs some hundred bytes for each of their tokens.
+_LEARNED_TOGETHER = 10_000
+
 # Letters with or without marks after them.  The vocabulary takes either as a token's text of its
 # own, and the letters need none of its other steps: their small forms are single letters.
 _PLAIN = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -67,19 +70,18 @@ class WordIds:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         whole = pc.match_substring_regex(texts, _WHOLE)
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(whole, "", texts)))
-        used = words.values.dictionary_encode()
+        ends, used = words.offsets.to_numpy(), words.values.dictionary_encode()
+        del words
         distinct = used.dictionary.to_pylist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known = {w: self._known[w] for w in distinct if w in self._known}
-        self._learn([w for w in distinct if w not in self._known])
-        found = [self._known[w] for w in distinct]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        # Each word's ids are copied from where its distinct word's ids begin.
-        word = used.indices.to_numpy()
-        counts = lengths[word]
-        ends = np.append(0, np.cumsum(counts))
-        places = np.repeat((np.cumsum(lengths) - lengths)[word] - ends[:-1], counts) + np.arange(ends[-1])
-        ids = np.split(np.frombuffer(b"".join(found), "<u4")[places], ends[words.offsets.to_numpy()[1:-1]])
+        new = [w for w in distinct if w not in self._known]
+        for i in range(0, len(new), _LEARNED_TOGETHER):
+            self._learn(new[i : i + _LEARNED_TOGETHER])
+        # Arrow puts the words' ids one after the other, without an index for each id.
+        found = pa.array([self._known[w] for w in distinct], pa.large_binary()).take(used.indices)
+        _, places, data = found.buffers()
+        ids = np.split(np.frombuffer(data or b"", "<u4"), np.frombuffer(places, np.int64)[ends[1:-1]] // 4)
         for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
             ids[i] = np.array(self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
         return ids
@@ -138,8 +140,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
             step = max(1, _TOGETHER * batch.num_rows // max(1, batch.nbytes))
             for i in range(0, batch.num_rows, step):
                 some = batch.slice(i, step)
-                ids = [np.append(one, end) for one in word_ids(vocabulary).encode(some.column(1))]
-                yield from map(rows, writer.add(some.column(0).fill_null(_NO_ID).to_pylist(), ids))
+                yield from map(rows, writer.add(some.column(0).fill_null(_NO_ID).to_pylist(),
+                                                [np.append(one, end) for one in word_ids(vocabulary).encode(some.column(1))]))
         if writer:
             yield from map(rows, writer.close())
 
@@ -158,7 +160,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                file = IdFile(content.as_py())
+                file = IdFile(memoryview(content.as_buffer()))
                 for a, b in file.runs():
                     firsts, counts = file.firsts[a:b], file.counts[a:b]
                     ids = file.ids(int(firsts[0]), int(firsts[-1] + counts[-1])).astype("<u4")
