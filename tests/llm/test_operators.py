@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -119,6 +120,20 @@ def test_severity_on_held_out_texts(spark):
     assert severity[1000] == severity[1001] < 0.5
 
 
+def test_severity_training_takes_little_memory_outside_the_cluster(spark):
+    known, pick = words(1, 600), random.Random(2)
+    sample = spark.createDataFrame([(" ".join(pick.sample(known, 300)), i % 2) for i in range(2000)], "text string, grade int").persist()
+    sample.count()
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(sample, toxicity.TrainingRule(steps=1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Each text has about 600 features, which take 4 bytes each to send and 8 to compute with.
+    assert len(model.weights) > 1000 and peak < 2000 * 600 * 50
+
+
 def test_secrets_in_known_formats_and_random_strings(spark):
     pick = random.Random(5)
     secret = lambda: "".join(pick.choices("ABCDEFGHJKMNPQRSTUVWXYZ0123456789xyzqw", k=32))

@@ -63,11 +63,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, rule: TrainingRule = Tra
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
 
 
-def _presence(sample: DataFrame, rule: TrainingRule) -> tuple[list[set[str]], np.ndarray]:
-    """Telling features of each sampled document, and its grade.
+def _presence(sample: DataFrame, rule: TrainingRule) -> tuple[list[str], list[bytes], np.ndarray]:
+    """The telling features in order, which of them each sampled document has, and its grade.
 
     Feature counts by clean or not are summed in the cluster; only features that are
-    told apart by grade come to the driver, then each document's share of them.
+    told apart by grade come to the driver, then the places of each document's features
+    among them, as ascending big-endian numbers.  These sort as the features do.
     """
     prefixes = rule.prefixes
 
@@ -88,15 +89,17 @@ def _presence(sample: DataFrame, rule: TrainingRule) -> tuple[list[set[str]], np
               .where(F.col("t") + F.col("c") >= rule.min_documents))
     lift = F.log((F.col("t") + 0.5) / toxic) - F.log((F.col("c") + 0.5) / clean)
     strength = F.abs(lift) / F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
-    telling = {r["feature"] for r in counts.orderBy(strength.desc(), "feature").limit(rule.max_features).collect()}
+    telling = sorted(r["feature"] for r in counts.orderBy(strength.desc(), "feature").limit(rule.max_features).collect())
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {feature: i for i, feature in enumerate(telling)}
         for batch in batches:
-            features = [sorted(telling & text_features(t.as_py(), prefixes)) for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.string())), batch.column(1)], names=["features", "grade"])
+            found = [sorted(place[f] for f in text_features(t.as_py(), prefixes) if f in place) for t in batch.column(0)]
+            features = pa.array([np.array(places, ">u4").tobytes() for places in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([features, batch.column(1)], names=["features", "grade"])
 
-    rows = sample.mapInArrow(pick, "features array<string>, grade int").collect()
-    return [set(r["features"]) for r in rows], np.array([r["grade"] for r in rows], np.int64)
+    rows = sample.mapInArrow(pick, "features binary, grade int").collect()
+    return telling, [bytes(r["features"]) for r in rows], np.array([r["grade"] for r in rows], np.int64)
 
 
 def fit(sample: DataFrame, rule: TrainingRule = TrainingRule()) -> SeverityModel:
@@ -107,18 +110,16 @@ def fit(sample: DataFrame, rule: TrainingRule = TrainingRule()) -> SeverityModel
     """
     sample = sample.select("text", F.col("grade").cast("int").alias("grade")).persist()
     try:
-        documents, grades = _presence(sample, rule)
+        names, documents, grades = _presence(sample, rule)
     finally:
         sample.unpersist()
-    names = sorted(set().union(*documents)) if documents else []
     top = int(grades.max()) if len(grades) else 0
     if top == 0 or grades.min() == top:
         return SeverityModel({}, (np.inf,), rule.prefixes)
-    place = {name: i for i, name in enumerate(names)}
-    order = sorted(range(len(documents)), key=lambda i: (grades[i], sorted(documents[i])))
+    order = sorted(range(len(documents)), key=lambda i: (grades[i], documents[i]))
     documents, grades = [documents[i] for i in order], grades[order]
-    rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    columns = np.array([place[f] for d in documents for f in sorted(d)], np.int64)
+    rows = np.repeat(np.arange(len(documents)), [len(d) // 4 for d in documents])
+    columns = np.frombuffer(b"".join(documents), ">u4").astype(np.int64)
     weights, thresholds = fit_cumulative_link(rows, columns, grades, len(names), top, rule)
     return SeverityModel(dict(zip(names, weights.tolist())), tuple(thresholds.tolist()), rule.prefixes)
 
