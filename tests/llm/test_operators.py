@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 import random
 import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,6 +70,28 @@ def test_contained_items_match_exact_containment(spark, corpus):
     assert (9, 0) in want and (7, 5) in want
 
 
+def test_contained_items_start_no_workers_for_python_rows(spark):
+    docs = spark.sql("select 1L as doc_id, 'one two three four five six' as text")
+    items = spark.sql("select 7L as item_id, 'Two three four, five six' as text")
+    found = decontamination.contained_items(docs, items)
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 1, 1)]
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+    none = decontamination.contained_items(docs, items.where("false"))
+    assert none.schema == found.schema and none.isEmpty()
+
+
+def test_feature_counts_come_in_bounded_parts():
+    texts, grades = [" ".join(words(i, 50)) for i in range(40)], [i % 3 for i in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(grades)], names=["text", "grade"])
+    parts = [part.to_pylist() for part in toxicity.count_features(iter([batch]), (4,), most=300)]
+    assert len(parts) > 5 and max(map(len, parts)) < 300 + 100
+    want = Counter((f, int(g > 0)) for t, g in zip(texts, grades) for f in toxicity.text_features(t, (4,)))
+    got = Counter()
+    for row in (row for part in parts for row in part):
+        got[row["feature"], row["toxic"]] += row["documents"]
+    assert got == want
+
+
 def test_exact_dedup_keeps_history_and_groups_the_rest(spark):
     rows = lambda pairs: spark.createDataFrame(pairs, "id long, text string").select("id", exact_dedup.text_digest("text").alias("digest"))
     index = exact_dedup.build_index(rows([(i, f"text {i % 700}") for i in range(1000)] + [(5000, None)]))

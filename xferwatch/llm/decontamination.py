@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import released
 from .shingles import mix, plain_words, shingle_hashes
 
 # Places in a quick test of membership: so many for each value, and at most 2 to the power of these.
@@ -116,7 +117,8 @@ def contained_items(docs: DataFrame, items: DataFrame, rule: ContainmentRule = C
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long"), F.col(doc_text))
     schema = "doc_id long, item_id long, shared long, item_shingles long"
-    found = spark.createDataFrame([], schema)
+    # An empty frame from Python rows would start a second set of Python workers on every executor.
+    found = texts.limit(0).select(*(F.lit(None).cast("long").alias(field.split()[0]) for field in schema.split(", ")))
     for block in _blocks(items, item_id, item_text, rule.block_chars):
         found = found.unionByName(texts.mapInArrow(_search(spark.sparkContext.broadcast(block), rule), schema))
     return found
@@ -132,7 +134,7 @@ def _search(block, rule: ContainmentRule):
         known = np.zeros(1 << (64 - int(unused)), bool)
         for shingles in sets:
             known[shingles >> unused] = True
-        for batch in batches:
+        for batch in released(batches):
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1)):
                 shingles = shingle_hashes(plain_words(text.as_py()), rule.shingle_words)

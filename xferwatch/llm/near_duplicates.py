@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..settings import checkpoint_root
+from .batches import released
 from .components import components
 from .shingles import blank_separated_words, mix, shingle_set
 
@@ -90,7 +91,7 @@ def _fingerprints(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     narrow = _symbol_type(rule)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             texts = batch.column(1)
             sizes, digests, signatures = [], [], []
             for text in texts:
@@ -110,7 +111,7 @@ def _buckets(signed: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     symbols, narrow = rule.chunks * rule.chunk_symbols, _symbol_type(rule)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for b in batches if b.num_rows):
+        for batch in (b for b in released(batches) if b.num_rows):
             packed = b"".join(batch.column(2).to_pylist())
             keys = chunk_keys(np.frombuffer(packed, narrow).reshape(-1, symbols).astype(np.uint64), rule)
             row = np.repeat(np.arange(len(keys)), keys.shape[1])
@@ -122,7 +123,7 @@ def _buckets(signed: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             sets = [shingle_set(rule.words(t.as_py()), rule.shingle_words).view(np.int64) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
@@ -136,7 +137,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "sa", "sb"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = x.values, y.values

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Words whose hashes a task remembers before it starts afresh.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 100_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

@@ -18,10 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import released
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Words whose features a task remembers before it starts afresh.
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 100_000
+
+# Features that a task counts before it hands the counts on.
+_COUNTED_FEATURES = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,32 @@ def training_sample(docs: DataFrame, labels: DataFrame, rule: TrainingRule = Tra
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
 
 
+def count_features(batches: Iterator[pa.RecordBatch], prefixes: tuple[int, ...], most: int = _COUNTED_FEATURES) -> Iterator[pa.RecordBatch]:
+    """In how many of the (text, grade) rows each feature is, apart for clean and toxic ones.
+
+    The counts come in parts of about ``most`` features, to be summed, so that a task's
+    memory does not grow with the words of its texts.
+    """
+    found: tuple[Counter, Counter] = (Counter(), Counter())
+
+    def part(toxic: bool) -> pa.RecordBatch:
+        counter = found[toxic]
+        counts = pa.RecordBatch.from_arrays([pa.array(counter.keys(), pa.string()), pa.array([int(toxic)] * len(counter), pa.int32()),
+                                             pa.array(counter.values(), pa.int64())], names=["feature", "toxic", "documents"])
+        counter.clear()
+        return counts
+
+    for batch in released(batches):
+        for text, grade in zip(batch.column(0), batch.column(1)):
+            toxic = grade.as_py() > 0
+            found[toxic].update(text_features(text.as_py(), prefixes))
+            if len(found[toxic]) >= most:
+                yield part(toxic)
+    for toxic in (False, True):
+        if found[toxic]:
+            yield part(toxic)
+
+
 def _presence(sample: DataFrame, rule: TrainingRule) -> tuple[list[str], list[bytes], np.ndarray]:
     """The telling features in order, which of them each sampled document has, and its grade.
 
@@ -73,14 +104,7 @@ def _presence(sample: DataFrame, rule: TrainingRule) -> tuple[list[str], list[by
     prefixes = rule.prefixes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: tuple[Counter, Counter] = (Counter(), Counter())
-        for batch in batches:
-            for text, grade in zip(batch.column(0), batch.column(1)):
-                found[grade.as_py() > 0].update(text_features(text.as_py(), prefixes))
-        for toxic, counter in enumerate(found):
-            if counter:
-                yield pa.RecordBatch.from_arrays([pa.array(counter.keys(), pa.string()), pa.array([toxic] * len(counter), pa.int32()),
-                                                  pa.array(counter.values(), pa.int64())], names=["feature", "toxic", "documents"])
+        return count_features(batches, prefixes)
 
     sizes = {bool(r["toxic"]): r["count"] for r in sample.groupBy((F.col("grade") > 0).alias("toxic")).count().collect()}
     clean, toxic = sizes.get(False, 0) + 1, sizes.get(True, 0) + 1
@@ -93,7 +117,7 @@ def _presence(sample: DataFrame, rule: TrainingRule) -> tuple[list[str], list[by
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {feature: i for i, feature in enumerate(telling)}
-        for batch in batches:
+        for batch in released(batches):
             found = [sorted(place[f] for f in text_features(t.as_py(), prefixes) if f in place) for t in batch.column(0)]
             features = pa.array([np.array(places, ">u4").tobytes() for places in found], pa.binary())
             yield pa.RecordBatch.from_arrays([features, batch.column(1)], names=["features", "grade"])
@@ -176,7 +200,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, max_probability: float = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chances = _grade_chances(shared.value)
-        for batch in batches:
+        for batch in released(batches):
             yield batch.filter(pa.array(chances(batch.column(place))[:, 0] < max_probability))
 
     return docs.mapInArrow(run, docs.schema)
@@ -192,7 +216,7 @@ def expected_severity(docs: DataFrame, model: SeverityModel, id_column: str = "d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chances = _grade_chances(shared.value)
-        for batch in batches:
+        for batch in released(batches):
             above = chances(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, 0])],
                                              names=["id", "severity", "toxic_probability"])
